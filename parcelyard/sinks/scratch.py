@@ -1,0 +1,40 @@
+"""Working space in the folder that the cluster shares, so that losing an executor loses nothing."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelyard.filesystem import make_temporary_folder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``."""
+    return f"{_shared_folder(spark).rstrip('/')}/parcelyard/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """The same rows, read from a scratch table that lasts until the application ends.
+
+    This cuts the lineage, and tells the optimizer their true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "staged")
+    make_temporary_folder(spark, path)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelyard-"))
+    return context.getCheckpointDir()
