@@ -92,6 +92,36 @@ def orphan_labels(returned_labels: DataFrame, order_lines: DataFrame) -> DataFra
     )
 
 
+def mangled_id_matches(returned_labels: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Labels that match no order as written, but exactly one of their day once the id is mended.
+
+    A spreadsheet that takes an id for a number drops its leading zeros and outer spaces and may add
+    ``.0``, so ids are compared without those.
+    """
+    bare_id = F.regexp_replace(F.trim("order_id"), r"\A0*(\d+?)(\.0+)?\z", "$1")
+    orders = order_lines.where(all_filled("order_id")).select(*ORDER).distinct()
+    labels = returned_labels.where(all_filled("order_id", "tracking_number"))
+    labels = labels.select(*ORDER, "broker", "tracking_number").withColumn("bare_id", bare_id)
+    candidates = orders.groupBy("batch_date", bare_id.alias("bare_id")).agg(
+        F.count("*").alias("orders"), F.min("order_id").alias("matched_order_id")
+    )
+    unmatched = attach(labels, orders, ORDER, "left_anti").distinct()
+    matched = attach(unmatched, candidates.where("orders = 1"), ["batch_date", "bare_id"], "inner")
+    return matched.select("batch_date", "broker", "tracking_number", "order_id", "matched_order_id")
+
+
+def labels_to_void(changes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Live labels of orders that a corrected sheet removed or changed.
+
+    A label from a merchant's own folder answers only to that merchant's corrections.
+    """
+    withdrawn = changes.where(F.col("change") != "added").select(*SHEET, "order_id", "change")
+    candidates = attach(labels.withColumnRenamed("merchant", "folder"), withdrawn, ORDER, "inner")
+    return candidates.where(F.coalesce("folder", "merchant") == F.col("merchant")).select(
+        "tracking_number", *SHEET, "order_id", "change", F.col("cost").cast("double")
+    )
+
+
 def repeat_purchases(label_feed: DataFrame) -> DataFrame:
     """Live labels bought after another one for the same order id, weight and ZIP."""
     parcel = ["order_id", "weight_oz", "zip5"]

@@ -52,7 +52,7 @@ class Predictor:
     weight: Column | None = None
 
     def train(self, rows: DataFrame, path: str) -> PipelineModel:
-        """Fit the model and store it at ``path``, from where ``PipelineModel.load`` gets it back."""
+        """Fit the model, store it at ``path``, and return it as ``PipelineModel.load`` does later."""
         examples = self._described(rows).select(
             "_traits",
             *self._measure_names,
@@ -62,7 +62,7 @@ class Predictor:
         with persisted(examples):
             model = Pipeline(stages=[] if examples.isEmpty() else self._stages()).fit(examples)
         model.save(path)
-        return model
+        return PipelineModel.load(path)
 
     def score(self, model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction, which is never null or negative. A model that saw nothing says 0."""

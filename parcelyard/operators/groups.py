@@ -76,6 +76,11 @@ class OversizedGroups(Groups):
         )
 
 
+def all_groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether no group has more rows than one task should handle."""
+    return _oversized(rows, keys).isEmpty()
+
+
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
 ) -> list[tuple[DataFrame, Groups]]:
@@ -84,16 +89,13 @@ def split_by_size(
     Measuring reads only the keys. ``sized_like`` is measured instead where it is cheaper to compute
     and its groups are at least as large.
     """
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
     measured = rows if sized_like is None else sized_like
-    sizes = measured.groupBy(*keys).agg(F.count("*").alias("_size"))
-    oversized = sizes.where(F.col("_size") > limit)
-    oversized_rows = oversized.agg(F.sum("_size")).first()[0]
-    if not oversized_rows:
+    if all_groups_fit(measured, keys):
         return [(rows, Groups(keys))]
-    oversized = broadcast_if_small(staged(oversized.select(*keys)))
+    oversized = staged(_oversized(measured, keys))
     # Slices aim at half the limit, because range bounds are only estimated.
-    slices = math.ceil(2 * oversized_rows / limit)
+    slices = math.ceil(2 * oversized.agg(F.sum("_size")).first()[0] / _rows_per_task(rows))
+    oversized = broadcast_if_small(oversized.select(*keys))
     return [
         (attach(rows, oversized, keys, "left_anti"), Groups(keys)),
         (attach(rows, oversized, keys, "left_semi"), OversizedGroups(keys, slices)),
@@ -141,3 +143,12 @@ def sole_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("_copies"), F.first(F.struct(*others)).alias("_row")
     )
     return groups.where(F.col("_copies") == 1).select(*keys, "_row.*").select(*rows.columns)
+
+
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > _rows_per_task(rows))

@@ -6,7 +6,7 @@ never split, shuffled or put together again. That also lets the same code run on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from parcelyard.functions.text import zip5
 from parcelyard.operators.joins import look_up
 from parcelyard.profiles import (
+    ALL_MERCHANTS,
     PRIORITY_STATES,
+    SHEET,
     SPECIAL_BROKER,
     SPECIAL_STATES,
     HandMarks,
@@ -67,8 +69,8 @@ def special_eligible(rules: RuleLists) -> Column:
 def special_by_rule(rules: RuleLists) -> Column:
     """Some products go to the special broker everywhere, others only in a few states."""
     sku = F.col("sku")
-    in_state = F.coalesce(F.col("state").isin(*SPECIAL_STATES), F.lit(False))
-    return rules.names("always_special_sku", sku) | (rules.names("state_bound_sku", sku) & in_state)
+    state_bound = rules.names("state_bound_sku", sku) & _bound_for(SPECIAL_STATES)
+    return rules.names("always_special_sku", sku) | state_bound
 
 
 def marked_by_hand() -> Column:
@@ -95,7 +97,7 @@ def is_signature_sku(rules: RuleLists, profile: Profile) -> Column:
 
 
 def is_priority(rules: RuleLists, profile: Profile) -> Column:
-    return is_signature_sku(rules, profile) & F.col("state").isin(*PRIORITY_STATES)
+    return is_signature_sku(rules, profile) & _bound_for(PRIORITY_STATES)
 
 
 def lane(rules: RuleLists, profile: Profile) -> Column:
@@ -145,6 +147,28 @@ def route(
     return stamp_carrier(known.select(*lines.columns, lane(rules, profile).alias("lane")), profile)
 
 
+def routing_reasons(
+    lines: DataFrame, surcharge_zips: DataFrame, rules: RuleLists, sheet_rows: DataFrame
+) -> DataFrame:
+    """Each line's lane in a shared run, beside the outcome of every test that led to it."""
+    tests = {
+        "special_eligible": special_eligible(rules),
+        "special_by_rule": special_by_rule(rules),
+        "marked_by_hand": marked_by_hand(),
+        "override_day": F.col("override_day"),
+        "is_signature_sku": is_signature_sku(rules, ALL_MERCHANTS),
+        "is_priority": is_priority(rules, ALL_MERCHANTS),
+        "remote": F.col("remote"),
+        "lane": lane(rules, ALL_MERCHANTS),
+    }
+    known = with_override_day(with_zip_lists(lines, surcharge_zips), sheet_rows)
+    return known.withColumns(tests).select("row_id", *SHEET, *tests)
+
+
 def remaining_orders(lines: DataFrame, taken: DataFrame) -> DataFrame:
     """The lines that are not among ``taken``. Equal lines are told apart by ``row_id``."""
     return lines.join(taken.select("row_id"), "row_id", "left_anti")
+
+
+def _bound_for(states: Sequence[str]) -> Column:
+    return F.coalesce(F.col("state").isin(*states), F.lit(False))

@@ -6,3 +6,25 @@ stored there. To choose the folder, the days or the merchants, call the job in `
 Where a result can be stated exactly, the constant after the query states it a second time, in plain
 DuckDB SQL over views named like the tables. The tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of this package's modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "tables"]
+    }

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.analytics import catalog, reconciliation
+from parcelyard.operators.revisions import revision_changes
 from parcelyard.plans.catalog_store import catalog_table, insert_missing_skus
-from parcelyard.queries.orders import BOTH_FEEDS_SQL, CLEAN_ORDER_LINES_SQL, folded_sql
+from parcelyard.queries.orders import (
+    BOTH_FEEDS_SQL,
+    CLEAN_ORDER_LINES_SQL,
+    RESENT_SHEET_CHANGES_SQL,
+    folded_sql,
+)
 from parcelyard.queries.tracking import (
     CONFORM_TRACKING_FEEDS_SQL,
     LIVE_LABELS_SQL,
@@ -73,6 +79,44 @@ ORPHAN_LABELS_SQL = f"""
 """
 
 
+def mangled_label_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Labels whose order id a spreadsheet mangled, such as ``123.0``, with the order that is meant."""
+    warehouse = Warehouse(spark, tables)
+    return reconciliation.mangled_id_matches(warehouse.returned_labels(), warehouse.order_lines)
+
+
+_BARE_ID_SQL = """
+    if(regexp_full_match(trim(order_id, ' '), '[0-9]+([.]0+)?'),
+        coalesce(nullif(ltrim(split_part(trim(order_id, ' '), '.', 1), '0'), ''), '0'),
+        trim(order_id, ' '))
+"""
+MANGLED_LABEL_IDS_SQL = f"""
+    SELECT batch_date, f.broker, tracking_number, f.order_id, min(o.order_id) AS matched_order_id
+    FROM (
+        SELECT *, {_BARE_ID_SQL} AS bare_id
+        FROM ({CONFORM_TRACKING_FEEDS_SQL}) ANTI JOIN order_lines USING (batch_date, order_id)
+        WHERE tracking_number IS NOT NULL) f
+    JOIN (SELECT *, {_BARE_ID_SQL} AS bare_id FROM order_lines) o USING (batch_date, bare_id)
+    GROUP BY ALL HAVING count(DISTINCT o.order_id) = 1
+"""
+
+
+def labels_to_void(spark: SparkSession, tables: str) -> DataFrame:
+    """Paid labels of orders that a corrected sheet removed or changed, to ask for their refund."""
+    warehouse = Warehouse(spark, tables)
+    return reconciliation.labels_to_void(
+        revision_changes(warehouse.order_lines, warehouse.resent_lines),
+        warehouse.live_labels("batch_date", "merchant", "order_id", "cost"),
+    )
+
+
+LABELS_TO_VOID_SQL = f"""
+    SELECT tracking_number, batch_date, c.merchant, order_id, change, cost::DOUBLE AS cost
+    FROM ({LIVE_LABELS_SQL}) l JOIN ({RESENT_SHEET_CHANGES_SQL}) c USING (batch_date, order_id)
+    WHERE change IN ('removed', 'changed') AND (l.merchant IS NULL OR l.merchant = c.merchant)
+"""
+
+
 def repeat_label_purchases(spark: SparkSession, tables: str) -> DataFrame:
     """Labels that seem to have been bought again for the same parcel, as candidates for a refund."""
     return reconciliation.repeat_purchases(Warehouse(spark, tables).label_tracking)

@@ -46,7 +46,7 @@ def _measures() -> list[Column]:
     return [F.col(name).cast("double") for name in ("pounds", *DIMENSIONS)]
 
 
-def _parcels_sql(routes: str) -> str:
+def parcels_sql(routes: str) -> str:
     return f"""
         SELECT r.*, if(quantity >= 2, sku || ' x' || quantity, sku) AS item_label,
             (quantity * weight)::DOUBLE AS pounds,
@@ -104,7 +104,7 @@ SPECIAL_UPLOAD_FILES_SQL = f"""
         recipient AS name, address1 AS address, address2, city, zip AS postal_code,
         state AS abbreviation, pounds AS weight, '' AS phone_num1, order_id AS order_num,
         item_label AS item_sku, '' AS item_sku2
-    FROM ({_parcels_sql(SHARED_ROUTES_SQL)}) WHERE lane = 'special'
+    FROM ({parcels_sql(SHARED_ROUTES_SQL)}) WHERE lane = 'special'
 """
 
 
@@ -133,7 +133,7 @@ LABEL_UPLOAD_BATCHES_SQL = f"""
         SELECT *, if(state IN (
             'AB', 'BC', 'MB', 'NB', 'NL', 'NS', 'NT', 'NU', 'ON', 'PE', 'QC', 'SK', 'YT'),
             'CA', 'US') AS country
-        FROM ({_parcels_sql(SHARED_ROUTES_SQL)}) WHERE lane <> 'special' AND sku IS NOT NULL)
+        FROM ({parcels_sql(SHARED_ROUTES_SQL)}) WHERE lane <> 'special' AND sku IS NOT NULL)
 """
 
 
@@ -158,7 +158,7 @@ SINGLE_LABEL_UPLOAD_BATCHES_SQL = f"""
             || ' - Tracking Numbers.xlsx' AS reply_name,
         dense_rank() OVER (PARTITION BY batch_date, merchant ORDER BY carrier, item_label)
             AS manifest_line
-    FROM ({_parcels_sql(SINGLE_ROUTES_SQL)}) WHERE lane <> 'special' AND sku IS NOT NULL
+    FROM ({parcels_sql(SINGLE_ROUTES_SQL)}) WHERE lane <> 'special' AND sku IS NOT NULL
 """
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A write that costs by the file, not by the byte, must not be merged into one task for being small.
+MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def build_session(
     name: str = "parcelyard", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +33,16 @@ def build_session(
     """Start or join a session. The results are the same in any other session, only slower."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Tune one step with those of the settings that the session has not chosen itself."""
+    ours = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in ours:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in ours:
+            spark.conf.unset(name)

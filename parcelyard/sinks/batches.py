@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from parcelyard.filesystem import exists
 from parcelyard.functions.paths import partition_folder, partition_value, path_segment
-from parcelyard.sinks.files import Files, write_files
+from parcelyard.operators.groups import all_groups_fit
+from parcelyard.sinks.files import Files, FileTree
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.sources.csv_files import read_csv
 from parcelyard.sources.folders import FileSet, Schema, as_struct, no_rows
@@ -73,15 +74,16 @@ class BatchOutput:
         batches = batches.select(*self.batch).distinct()
         batches.write.parquet(f"{run}/state=started")
         batches = self.spark.read.schema(batches.schema).parquet(f"{run}/state=started")
-
-        @inheritable_thread_target(self.spark)
-        def write(kind: str) -> None:
-            progress(kind)
-            folders = [*map(partition_folder, self.batch), F.lit(f"_files/{kind}")]
-            write_files(files[kind], self.folder, folders)
-
+        tree = FileTree(self.spark, self.folder, [partition_folder(key) for key in self.batch])
         with persisted(rows), ThreadPoolExecutor() as pool:
             self.table.replace(rows, covering=batches)
+            small_batches = all_groups_fit(rows, self.batch)
+
+            @inheritable_thread_target(self.spark)
+            def write(kind: str) -> None:
+                progress(kind)
+                tree.write(files[kind], f"_files/{kind}", known_to_fit=small_batches)
+
             list(pool.map(write, files))
         batches.write.parquet(f"{run}/state=finished")
 

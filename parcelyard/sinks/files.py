@@ -17,12 +17,13 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.filesystem import qualified
 from parcelyard.functions.paths import PART_MARK, safe_name
-from parcelyard.operators.groups import Order, OversizedGroups, split_by_size
+from parcelyard.operators.groups import Groups, Order, OversizedGroups, split_by_size
+from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sinks.file_task import store_lines
 
 _CSV_OPTIONS = {
@@ -62,25 +63,34 @@ def csv_files(
     return Files(rows, keys, stem, order, line, header.getvalue(), ".csv")
 
 
-def write_files(
-    files: Files, root: str, folders: Sequence[Column] = (), sized_like: DataFrame | None = None
-) -> None:
-    """Write the files into ``root/<folders>``, over any of the same name.
+class FileTree:
+    """A folder to write files into, each under ``root/<subfolders>``, over any of the same name.
 
-    Like the stem, the folders may depend on the keys only.
+    Like a file's stem, its ``subfolders`` may depend only on its keys.
     """
-    root_uri = quote(qualified(files.rows.sparkSession, root), safe=":/@")
-    task = partial(store_lines, root_uri, files.header.encode())
-    stem = F.concat_ws("/", *folders, safe_name(files.stem))
-    for rows, groups in split_by_size(files.rows, files.keys, sized_like):
-        if isinstance(groups, OversizedGroups):
-            rows = groups.sliced(rows, files.order)
-            part = F.format_string(f"{PART_MARK}%07d", "_slice")
-        else:
-            rows = rows.repartition(*files.keys).sortWithinPartitions(*files.keys, *files.order)
-            part = F.lit("")
-        lines = rows.select(
-            F.concat(stem, part, F.lit(files.extension)).alias("path"),
-            F.concat(files.line, F.lit("\n")).alias("line"),
-        )
-        lines.mapInArrow(task, "files bigint").write.format("noop").mode("append").save()
+
+    def __init__(self, spark: SparkSession, root: str, subfolders: Sequence[Column] = ()):
+        self._root_uri = quote(qualified(spark, root), safe=":/@")
+        self._subfolders = subfolders
+        self._safe_stem = safe_name(F.col("_stem"))
+
+    def write(self, files: Files, leaf: str | None = None, known_to_fit: bool = False) -> None:
+        """Write the files, in a last folder ``leaf`` if given.
+
+        ``known_to_fit`` spares measuring them, where the caller knows that none needs parts.
+        """
+        task = partial(store_lines, self._root_uri, files.header.encode())
+        stem = F.concat_ws("/", *self._subfolders, F.lit(leaf), self._safe_stem)
+        whole = [(files.rows, Groups(files.keys))]
+        for rows, groups in whole if known_to_fit else split_by_size(files.rows, files.keys):
+            if isinstance(groups, OversizedGroups):
+                rows = groups.sliced(rows, files.order)
+                ending = F.format_string(f"{PART_MARK}%07d{files.extension}", "_slice")
+            else:
+                rows = rows.repartition(*files.keys).sortWithinPartitions(*files.keys, *files.order)
+                ending = F.lit(files.extension)
+            lines = rows.withColumn("_stem", files.stem).select(
+                F.concat(stem, ending).alias("path"), F.concat(files.line, F.lit("\n")).alias("line")
+            )
+            with preferring(rows.sparkSession, MANY_SMALL_FILES):
+                lines.mapInArrow(task, "files bigint").write.format("noop").mode("append").save()

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.filesystem import exists, read_flag, write_flag
+from parcelyard.filesystem import exists, expand, read_flag, write_flag
 from parcelyard.functions.paths import partition_folder
 from parcelyard.operators.joins import attach
+from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sources.folders import Schema, as_struct, no_rows, quick_listing
 
 
@@ -29,7 +30,8 @@ class PartitionedTable:
     partition_by: Sequence[str]
 
     def exists(self) -> bool:
-        return exists(self.spark, self.path)
+        """Whether any partition was ever written."""
+        return bool(expand(self.spark, f"{self.path}/{self.partition_by[0]}=*"))
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
@@ -52,13 +54,9 @@ class PartitionedTable:
             for folder in self._folders_left_empty(rows, covering):
                 rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
         # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        (
-            rows.hint("rebalance", *self.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
+        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        with preferring(self.spark, MANY_SMALL_FILES):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def merge(self, rewritten: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace partitions by what ``rewritten`` makes of the stored rows; return the new rows.

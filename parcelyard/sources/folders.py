@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelyard.filesystem import expand
+from parcelyard.session import preferring
 
 Schema = StructType | str
 
@@ -20,7 +20,6 @@ Schema = StructType | str
 FILE_URI = "_metadata.file_path"
 
 _FOLDERS_LISTED_IN_PLACE = 256
-_listing_lock = threading.RLock()
 
 
 def as_struct(schema: Schema) -> StructType:
@@ -34,26 +33,14 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).limit(0).select(row).select("row.*")
 
 
-@contextmanager
-def quick_listing(spark: SparkSession) -> Iterator[None]:
-    """Open folders without a job for each day's few dozen merchants, or a task for each folder.
-
-    Wide levels are still listed by the cluster, and a session's own settings are respected.
-    """
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Open folders without a job for each day's few dozen merchants, or a task for each folder."""
     prefix = "spark.sql.sources.parallelPartitionDiscovery"
-    wanted = {
+    settings = {
         f"{prefix}.threshold": _FOLDERS_LISTED_IN_PLACE,
         f"{prefix}.parallelism": spark.sparkContext.defaultParallelism,
     }
-    with _listing_lock:
-        ours = [name for name in wanted if spark.conf.get(name, None) is None]
-        for name in ours:
-            spark.conf.set(name, wanted[name])
-        try:
-            yield
-        finally:
-            for name in ours:
-                spark.conf.unset(name)
+    return preferring(spark, settings)
 
 
 def day_folders(root: str, days: Sequence[date] | None = None) -> str:
