@@ -27,7 +27,10 @@ def is_blank(rows: DataFrame) -> Column:
 
 
 def drop_blank_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(~is_blank(rows))
+    # Not a filter, which the optimizer would restate for every mix of the sixteen cells' old and
+    # new names. For renamed columns, planning would never end.
+    once_unless_blank = F.explode(F.when(~is_blank(rows), F.lit([True])))
+    return rows.withColumn("_kept", once_unless_blank).drop("_kept")
 
 
 def normalize_skus(lines: DataFrame, sku_aliases: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 INLINE_ENTRIES = 2_000
 
+# Every fragment is searched for in every row, so a longer list of them is taken for a mistake.
+MOST_FRAGMENTS = 10_000
+
 
 class RuleLists:
     """Tests of a column against the ``(list_name, entry)`` rows of the rule table.
@@ -29,9 +32,10 @@ class RuleLists:
         """How many entries of the list occur literally in ``text``. Null contains none."""
         entries = self._entries(list_name)
         if isinstance(entries, DataFrame):
-            fragments = entries.agg(F.collect_set("entry")).scalar()
-        else:
-            fragments = F.lit(entries).cast("array<string>")
+            entries = [entry for (entry,) in entries.distinct().take(MOST_FRAGMENTS + 1)]
+        if len(entries) > MOST_FRAGMENTS:
+            raise ValueError(f"The list {list_name} has more than {MOST_FRAGMENTS} fragments.")
+        fragments = F.lit(entries).cast("array<string>")
         return F.size(F.filter(fragments, lambda fragment: text.contains(fragment)))
 
     def _entries(self, list_name: str) -> list[str] | DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelyard import schemas
 from parcelyard.functions.text import folded, phone_key
 from parcelyard.operators.cleaning import clean_orders, union_merchants
+from parcelyard.sinks.scratch import staged
 from tests.support import frame, sheet_rows, values
 
 BLANK = dict.fromkeys(schemas.CELLS)
@@ -56,6 +57,13 @@ def test_frames_with_different_columns_and_types_stack_as_text(spark):
     ]
 
 
+def test_a_frame_with_every_cell_renamed_is_cleaned(spark):
+    columns = ", ".join(f"`{header}` string" for header in schemas.SHEET_HEADERS.values())
+    rows = union_merchants({"Alder": staged(frame(spark, columns, [{"型号": "a"}, {}]))})
+    aliases = frame(spark, schemas.SKU_ALIASES, [("a", "b")])
+    assert values(clean_orders(rows, aliases), "sku", by="sku") == ["b"]
+
+
 def test_comparison_keys(spark):
     # The phone numbers are made up.
     texts = ["  große   Str ", "a  b", "(000) 111-2222", "000-000-0000", "1 000 111 2222"]
