@@ -14,11 +14,9 @@ from parcelyard.operators.groups import Groups, within_groups
 from parcelyard.operators.joins import attach
 from parcelyard.operators.labels import PURCHASED, REFUNDED
 from parcelyard.operators.totals import total
-from parcelyard.profiles import SHEET
+from parcelyard.profiles import ORDER, SHEET
 from parcelyard.rules import RuleLists
 
-ORDER = ["batch_date", "order_id"]
-
 
 def order_postage(returned_labels: DataFrame) -> DataFrame:
     """Per order, ``order_cents``: the sum over its distinct labels of each one's highest cost."""

@@ -10,13 +10,12 @@ from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.groups import sole_rows
 from parcelyard.operators.joins import look_up
 from parcelyard.operators.percentiles import exact_percentiles
-from parcelyard.operators.similarity import MAX_EDITS, near_candidates
+from parcelyard.operators.similarity import MAX_EDITS, near_pairs
 from parcelyard.operators.totals import units
 from parcelyard.operators.uploads import as_parcels
+from parcelyard.profiles import ORDER
 from parcelyard.sinks.scratch import staged
 
-ORDER = ["batch_date", "order_id"]
-
 
 def catalog_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ordered SKUs that the catalog lacks, each with the nearest catalog spelling within two edits.
@@ -37,7 +36,7 @@ def catalog_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
     distance = F.levenshtein(F.upper(F.trim("probe_id")), F.upper(F.trim("target_id")), MAX_EDITS)
     nearest = (
-        near_candidates(spellings(gaps), spellings(catalog))
+        near_pairs(spellings(gaps), spellings(catalog))
         .withColumn("distance", distance)
         .where(F.col("distance") >= 0)
         .groupBy(F.col("probe_id").alias("sku"))
@@ -54,7 +53,8 @@ def single_parcels(lines: DataFrame, live_labels: DataFrame) -> DataFrame:
     lines = lines.select(*ORDER, "row_id", "merchant", "sku", "quantity")
     labels = live_labels.select(*ORDER, "tracking_number", "weight_oz")
     with_id = all_filled("order_id")
-    return sole_rows(lines.where(with_id), ORDER).join(sole_rows(labels.where(with_id), ORDER), ORDER)
+    lines, labels = (sole_rows(rows.where(with_id), ORDER) for rows in (lines, labels))
+    return attach(lines, labels, ORDER, "inner")
 
 
 def weight_discrepancies(lines: DataFrame, live_labels: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.text import folded, is_us_zip, zip3, zip5
 from parcelyard.operators.cleaning import all_filled
-from parcelyard.operators.joins import attach
+from parcelyard.operators.joins import attach, key_hash
 from parcelyard.operators.uploads import as_parcels
-from parcelyard.profiles import SHEET
+from parcelyard.profiles import ORDER, SHEET
+
+
+def first_line_of_order(lines: DataFrame, *columns: str) -> DataFrame:
+    """Per day and order id, these columns of the line with the least ``row_id``, as ``line``."""
+    orders = lines.where(all_filled("order_id")).groupBy(key_hash(ORDER), *ORDER)
+    return orders.agg(F.min_by(F.struct(*columns), "row_id").alias("line")).select(*ORDER, "line")
 
 
 def cross_day_repeats(

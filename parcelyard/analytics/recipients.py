@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.text import folded, phone_key, zip5
-from parcelyard.operators.cleaning import all_filled
+from parcelyard.operators.cleaning import all_filled, is_blank
 from parcelyard.operators.components import link_rows
 from parcelyard.operators.groups import first_rows
 from parcelyard.operators.joins import attach
-from parcelyard.operators.similarity import MAX_EDITS, near_candidates
+from parcelyard.operators.similarity import MAX_EDITS, near_pairs
 from parcelyard.operators.validation import RECIPIENT_KEY
 from parcelyard.sinks.scratch import staged
 
 
-def review_groups(lines: DataFrame) -> DataFrame:
+def review_groups(order_lines: DataFrame) -> DataFrame:
     """The lines of a day that chains of equal order ids or equal recipients tie together."""
-    keyed = lines.select(
+    keyed = order_lines.select(
         "row_id",
         "batch_date",
         "order_id",
@@ -34,17 +34,18 @@ def review_groups(lines: DataFrame) -> DataFrame:
     return attach(linked, tangles, ["component"], "inner").drop("order_id", "component")
 
 
-def households(lines: DataFrame) -> DataFrame:
+def households(order_lines: DataFrame) -> DataFrame:
     """Every line's household: all lines that chains of equal phones or addresses tie together."""
     street, code = folded("address1"), zip5("zip")
     address = F.struct(street, folded(F.coalesce("address2", F.lit(""))), code)
-    keyed = lines.select(
+    keyed = order_lines.select(
         "row_id",
         "merchant",
+        is_blank(order_lines).alias("blank"),
         phone_key("phone").alias("by_phone"),
         F.when((F.trim("address1") != "") & (code != ""), address).alias("by_address"),
     )
-    linked = link_rows(keyed, "by_phone", "by_address")
+    linked = link_rows(keyed, "by_phone", "by_address").where("NOT blank").drop("blank")
     sizes = linked.groupBy("component").agg(
         F.min("row_id").alias("household_id"),
         F.count("*").alias("household_lines"),
@@ -62,11 +63,21 @@ def near_duplicates(order_lines: DataFrame) -> DataFrame:
     Lines are never paired. Distinct spellings are, and each offers only the few earliest of its
     lines that can be anyone's answer.
     """
-    lines = _contested_lines(order_lines)
+    lines = order_lines.where(all_filled("order_id", *RECIPIENT_KEY)).select(
+        "row_id",
+        "batch_date",
+        "order_id",
+        F.struct("batch_date", "store", zip5("zip").alias("zip5")).alias("block"),
+        folded("recipient").alias("name"),
+        folded("address1").alias("street"),
+        F.struct("recipient", "address1", "zip").alias("typed"),
+    )
+    shared_blocks = lines.groupBy("block").count().where(F.col("count") > 1)
+    lines = staged(attach(lines, shared_blocks, ["block"], "left_semi"))
     spelling = ["block", "name", "street"]
     spellings = staged(lines.groupBy(*spelling).agg(F.min("row_id").alias("spelling")))
-    lines = attach(lines, spellings, spelling).drop(*spelling)
-    own = _earliest_lines(lines)
+    lines = staged(attach(lines, spellings, spelling).drop(*spelling))
+    own = staged(_earliest_lines(lines))
     neighbours = (
         _near_spellings(spellings)
         .join(own.withColumnRenamed("spelling", "neighbour"), "neighbour")
@@ -89,24 +100,6 @@ def near_duplicates(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def _contested_lines(order_lines: DataFrame) -> DataFrame:
-    """The complete lines that share their day, store and ZIP with some other line."""
-    lines = order_lines.where(all_filled("order_id", *RECIPIENT_KEY)).withColumn("zip5", zip5("zip"))
-    block = ["batch_date", "store", "zip5"]
-    shared = lines.groupBy(*block).count().where(F.col("count") > 1)
-    return staged(
-        attach(lines, shared, block, "left_semi").select(
-            "row_id",
-            "batch_date",
-            "order_id",
-            F.struct(*block).alias("block"),
-            folded("recipient").alias("name"),
-            folded("address1").alias("street"),
-            F.struct("recipient", "address1", "zip").alias("typed"),
-        )
-    )
-
-
 def _earliest_lines(lines: DataFrame) -> DataFrame:
     """At most five lines per spelling, among them the earliest that avoids any one order and typing.
 
@@ -129,7 +122,7 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
     names = F.levenshtein("name", "other_name", MAX_EDITS)
     streets = F.levenshtein("street", "other_street", MAX_EDITS)
     return (
-        near_candidates(texts, texts)
+        near_pairs(texts)
         .toDF("spelling", "neighbour")
         .join(fields, "spelling")
         .join(fields.toDF("neighbour", "other_name", "other_street"), "neighbour")

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelyard.analytics.orders import first_line_of_order
 from parcelyard.functions.dates import days_between
 from parcelyard.functions.text import folded, zip5
 from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.groups import Groups, within_groups
 from parcelyard.operators.joins import attach, broadcast_if_small
 from parcelyard.operators.labels import live_labels
-from parcelyard.profiles import SHEET
-
-FILE = ["batch_date", "file_name"]
-ORDER = ["batch_date", "order_id"]
+from parcelyard.profiles import FILE, ORDER, SHEET
 
 
 def reconcile_manifests(manifests: DataFrame, label_feed: DataFrame) -> DataFrame:
@@ -151,9 +149,7 @@ def address_mismatches(labels: DataFrame, order_lines: DataFrame) -> DataFrame:
     labels = labels.where(all_filled("order_id")).withColumns(compared)
     destination = [*ORDER, *compared]
     astray = attach(labels, lines.select(*destination).distinct(), destination, "left_anti")
-    first_lines = lines.groupBy(*ORDER).agg(
-        F.min_by(F.struct("row_id", "merchant", *compared), "row_id").alias("line")
-    )
+    first_lines = first_line_of_order(lines, "row_id", "merchant", *compared)
     differences = [
         (~F.col(name).eqNullSafe(F.col("line")[name])).alias(f"{name}_differs") for name in compared
     ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelyard.analytics.orders import first_line_of_order
 from parcelyard.functions.dates import days_between
 from parcelyard.functions.text import or_unknown
 from parcelyard.operators.calendar import with_calendar
@@ -13,7 +14,7 @@ from parcelyard.operators.joins import attach
 from parcelyard.operators.labels import DELIVERED
 from parcelyard.operators.percentiles import exact_percentiles
 from parcelyard.operators.totals import total
-from parcelyard.profiles import SHEET
+from parcelyard.profiles import ORDER, SHEET
 
 UNDER_WAY = ("Not Scanned", "In Transit")
 STALLED_AFTER_DAYS = 5
@@ -100,15 +101,10 @@ def delivery_performance(labels: DataFrame) -> DataFrame:
 
 def stalled_parcels(labels: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Parcels under way whose last scan was days old at the last download, with their merchant."""
-    order = ["batch_date", "order_id"]
     stalled = labels.withColumn("silent_days", days_between("tracking_at", "received_at")).where(
         F.col("tracking_status").isin(*UNDER_WAY) & (F.col("silent_days") >= STALLED_AFTER_DAYS)
     )
-    owners = (
-        order_lines.where(all_filled("order_id"))
-        .groupBy(*order)
-        .agg(F.min_by("merchant", "row_id").alias("merchant"))
-    )
-    return attach(stalled, owners, order).select(
-        "tracking_number", *order, "merchant", "carrier", "tracking_status", "tracking_at", "silent_days"
+    owners = first_line_of_order(order_lines, "merchant")
+    return attach(stalled, owners, ORDER).select(
+        "tracking_number", *ORDER, "line.merchant", "carrier", "tracking_status", "tracking_at", "silent_days"
     )

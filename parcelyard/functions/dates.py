@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def on_days(days: Iterable[date], column: str = "batch_date") -> Column:
+    """Whether the row is of one of these days, as literals by which a scan skips partitions."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({literals})" if literals else "false")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.date_sub(day, F.weekday(day))

@@ -11,6 +11,7 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 _ESCAPED_IN_NAMES = _ESCAPED_BY_SPARK + r"\x00<>|}"
 _LONGEST_NAME_BYTES = 220
+_PLAIN_NAME = r"\A\p{Alnum}[\w .-]{0,199}\z"
 
 # Set between a file's stem and its number when it is written in parts. No escaped name holds it.
 PART_MARK = ".part="
@@ -38,7 +39,11 @@ def safe_name(text: Column) -> Column:
     name = _escaped(text, _ESCAPED_IN_NAMES)
     name = F.regexp_replace(F.regexp_replace(name, r"\A\.", "%2E"), r"\A_", "%5F")
     shortened = F.concat(F.substring(name, 1, 36), F.lit("="), F.sha2(text, 256))
-    return F.when(F.octet_length(name).between(1, _LONGEST_NAME_BYTES), name).otherwise(shortened)
+    return (
+        F.when(text.rlike(_PLAIN_NAME), text)
+        .when(F.octet_length(name).between(1, _LONGEST_NAME_BYTES), name)
+        .otherwise(shortened)
+    )
 
 
 def unescaped(name: Column) -> Column:

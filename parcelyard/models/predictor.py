@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.sinks.batches import persisted
+from parcelyard.sinks.scratch import persisted
 
 HELD_OUT_DAYS = 7
 

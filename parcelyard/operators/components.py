@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = staged(_distinct_edges(edges))
     while not edges.isEmpty():
-        merge = staged(_merge_targets(edges, seed=len(merges)))
+        merge = _merge_targets(edges, seed=len(merges))
         merges.append(merge)
         edges = staged(_distinct_edges(_follow(_follow(edges, "a", merge), "b", merge)))
     if not merges:

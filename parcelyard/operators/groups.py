@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelyard.operators.joins import attach, broadcast_if_small
+from parcelyard.operators.joins import attach, broadcast_if_small, key_hash
 from parcelyard.sinks.scratch import staged
 
 ROWS_PER_TASK = "spark.parcelyard.rowsPerTask"
@@ -31,12 +32,16 @@ class Groups:
 
     def total(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
         """Give every row its group's aggregate."""
-        return rows.withColumn(name, aggregate.over(Window.partitionBy(*self.keys)))
+        return rows.withColumn(name, aggregate.over(self._window))
 
     def number(self, rows: DataFrame, name: str, order: Order) -> DataFrame:
         """Count each group's rows from 1. ``order`` must leave no ties."""
-        window = Window.partitionBy(*self.keys).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
+        number = F.row_number().over(self._window.orderBy(*order))
+        return rows.withColumn(name, number.cast("bigint"))
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy("_hash", *self.keys)
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,7 @@ class OversizedGroups(Groups):
         )
 
     def total(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
+        rows = staged(rows)
         totals = staged(rows.groupBy(*self.keys).agg(aggregate.alias(name)))
         return attach(rows, broadcast_if_small(totals), self.keys)
 
@@ -109,8 +115,8 @@ def within_groups(
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``work``, written once in terms of :class:`Groups`, to groups of every size."""
-    ordinary, *oversized = (work(*part) for part in split_by_size(rows, keys, sized_like))
-    return ordinary.unionByName(*oversized) if oversized else ordinary
+    parts = split_by_size(rows.withColumn("_hash", key_hash(keys)), keys, sized_like)
+    return reduce(DataFrame.unionByName, (work(*part) for part in parts)).drop("_hash")
 
 
 def number_rows(
@@ -132,14 +138,14 @@ def first_rows(
     Spark applies the limit within every task before the shuffle as well, so a hot group sends
     only ``count`` rows per task.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
+    window = Window.partitionBy(key_hash(keys), *keys).orderBy(*order)
     return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= count)
 
 
 def sole_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share their key with no other row. No copy of a repeated key remains."""
     others = [name for name in rows.columns if name not in keys]
-    groups = rows.groupBy(*keys).agg(
+    groups = rows.groupBy(key_hash(keys), *keys).agg(
         F.count("*").alias("_copies"), F.first(F.struct(*others)).alias("_row")
     )
     return groups.where(F.col("_copies") == 1).select(*keys, "_row.*").select(*rows.columns)

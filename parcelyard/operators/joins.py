@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = "spark.parcelyard.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
+def key_hash(keys: Iterable[str]) -> Column:
+    """A hash to put before the keys in a sort. It changes no result.
+
+    Spark sorts quickly as far as the first eight bytes of the first key tell rows apart. Days do
+    not, and neither do order ids and tracking numbers, which share long prefixes.
+    """
+    return F.xxhash64(*keys)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which comes from the sizes of files and is huge when unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Ask for a broadcast only if the table's size, known from its files, is within the limit.
 
@@ -18,8 +32,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     the hot keys.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if estimated_bytes(table) <= limit else table
 
 
 def attach(
@@ -32,10 +45,14 @@ def attach(
     of the join. It splits only a join whose sides both come straight from a shuffle. A plain
     equality would reuse the aggregate's partitioning and forfeit that; the null-safe one does not.
 
-    Where a null key must match nothing, leave it out of ``summary``.
+    The keys must have the same types on both sides. Where a null key must match nothing, leave it
+    out of ``summary``.
     """
     theirs = {key: f"_attached_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    same_key = [
+        key_hash(keys) == key_hash(theirs.values()),
+        *(F.expr(f"{key} <=> {other}") for key, other in theirs.items()),
+    ]
     return rows.join(summary.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.cleaning import all_filled
+from parcelyard.operators.joins import key_hash
 
 PURCHASED = "Purchased"
 REFUNDED = "Refunded"
@@ -22,7 +23,7 @@ def current_labels(label_feed: DataFrame, *columns: str, **aggregates: Column) -
     newest = F.max_by(F.struct(*columns), F.struct("received_at", "feed_row_id"))
     return (
         label_feed.where(all_filled("tracking_number"))
-        .groupBy("tracking_number")
+        .groupBy(key_hash(["tracking_number"]), "tracking_number")
         .agg(newest.alias("_newest"), *(value.alias(name) for name, value in aggregates.items()))
         .select("tracking_number", "_newest.*", *aggregates)
     )

@@ -114,7 +114,7 @@ def lane(rules: RuleLists, profile: Profile) -> Column:
 
 
 def stamp_carrier(lines: DataFrame, profile: Profile) -> DataFrame:
-    """Set broker and carrier from the lane, and leave an empty cell for the tracking number."""
+    """Set broker, carrier and ``lane_rank`` from the lane, and leave the tracking number empty."""
 
     def by_lane(value: Callable[[Lane], Column]) -> Column:
         return F.coalesce(
@@ -126,6 +126,7 @@ def stamp_carrier(lines: DataFrame, profile: Profile) -> DataFrame:
             "broker": by_lane(lambda lane: F.lit(lane.broker) if lane.broker else F.col("broker")),
             "carrier": by_lane(lambda lane: F.lit(lane.carrier)),
             "tracking_no": F.lit(""),
+            "lane_rank": by_lane(lambda lane: F.lit(profile.lanes.index(lane))),
         }
     )
 
@@ -137,7 +138,7 @@ def route(
     profile: Profile,
     sheet_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``lane``, ``carrier`` and ``tracking_no`` to cleaned lines, and set ``broker``.
+    """Add ``lane`` to cleaned lines, and with it what :func:`stamp_carrier` sets.
 
     Pass the uncleaned ``sheet_rows`` for a sheet of only blank rows to count towards override days.
     """

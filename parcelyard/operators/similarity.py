@@ -9,42 +9,51 @@ three again, until the bucket is small or nothing is left to cut. No pair is eve
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.operators.joins import attach
+from parcelyard.operators.joins import broadcast_if_small
 from parcelyard.sinks.scratch import staged
 
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 1
 
-# A bucket is paired up once one of its sides is this small, so its pairs are linear in its size.
-SMALL_SIDE = 32
+# A bucket with more targets than this is cut again, so a probe meets a bounded number of them.
+BUCKET_TARGETS = 32
 
 
-def near_candidates(probes: DataFrame, targets: DataFrame, small_side: int = SMALL_SIDE) -> DataFrame:
-    """Distinct ``(probe_id, target_id)`` that include all pairs of a block within two edits.
+def near_pairs(
+    probes: DataFrame, targets: DataFrame | None = None, bucket_targets: int = BUCKET_TARGETS
+) -> DataFrame:
+    """The distinct ``(probe_id, target_id)`` of one block whose texts are within two edits.
 
-    Both inputs have the columns ``id``, ``block`` and ``text``, and an id is not paired with itself.
-    The caller measures the real distance. Pass each distinct text of a block only once, since
-    copies are all near each other.
+    Both inputs have the columns ``id``, ``block`` and ``text``. Without ``targets``, the probes are
+    paired with each other, both ways round. A few pairs that are further apart may slip in, so the
+    caller measures the real distance. Pass each text of a block once: copies are all near.
     """
-    entries = _cut(_by_length(probes, targets))
-    found = []
-    while True:
-        entries = staged(_in_shared_buckets(entries, small_side))
-        found.append(_pairs(entries.where(~F.col("crowded"))))
-        crowded = entries.where("crowded")
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
-        entries = _cut(crowded)
-
-
-def _by_length(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    if targets is not None:
+        return _search(_by_length(probes, targets, -MAX_EDITS), bucket_targets).distinct()
+    # Among themselves, texts need only look for those that are no longer than they are.
+    pairs = _search(_by_length(probes, probes, 0), bucket_targets)
+    turned = F.struct(F.col("target_id").alias("probe_id"), F.col("probe_id").alias("target_id"))
+    return pairs.select(F.inline(F.array(F.struct("probe_id", "target_id"), turned))).distinct()
+
+
+def _search(entries: DataFrame, bucket_targets: int) -> DataFrame:
+    entries = _cut(entries)
+    targets_to_cut = entries.where(~F.col("is_probe") & (F.length("text") >= PIECES))
+    sizes = targets_to_cut.groupBy("bucket").count()
+    crowded = staged(sizes.where(F.col("count") > bucket_targets).select("bucket"))
+    if crowded.isEmpty():
+        return _pairs(entries)
+    crowded = broadcast_if_small(crowded)
+    deeper = _search(staged(entries.join(crowded, "bucket", "left_semi")), bucket_targets)
+    return _pairs(entries.join(crowded, "bucket", "left_anti")).union(deeper)
+
+
+def _by_length(probes: DataFrame, targets: DataFrame, least_surplus: int) -> DataFrame:
     """Bucket by block and target length. ``surplus`` is how much longer than that the text is."""
-    surpluses = F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1)))
+    surpluses = F.lit(list(range(least_surplus, MAX_EDITS + 1)))
     entries = probes.withColumns({"is_probe": F.lit(True), "surplus": F.explode(surpluses)})
     entries = entries.unionByName(
         targets.withColumns({"is_probe": F.lit(False), "surplus": F.lit(0)})
@@ -83,20 +92,13 @@ def _cut(entries: DataFrame) -> DataFrame:
     )
 
 
-def _in_shared_buckets(entries: DataFrame, small_side: int) -> DataFrame:
-    """The entries whose bucket has both probes and targets, marked ``crowded`` if it must be cut."""
-    smaller_side = F.least(F.count_if("is_probe"), F.count_if(~F.col("is_probe")))
-    side = F.when(F.min("id") != F.max("id"), smaller_side)
-    buckets = entries.groupBy("bucket").agg(side.alias("side")).where(F.col("side") > 0)
-    can_be_cut = F.length("text") - F.col("surplus") >= PIECES
-    return (
-        attach(entries, buckets, ["bucket"], "inner")
-        .withColumn("crowded", (F.col("side") > small_side) & can_be_cut)
-        .drop("side")
-    )
-
-
 def _pairs(entries: DataFrame) -> DataFrame:
-    probes = entries.where("is_probe").select("bucket", F.col("id").alias("probe_id"))
-    targets = entries.where(~F.col("is_probe")).select("bucket", F.col("id").alias("target_id"))
-    return probes.join(targets, "bucket").drop("bucket").where("probe_id != target_id")
+    probes, targets = (
+        entries.where(F.col("is_probe") == (side == "probe"))
+        .select("bucket", "id", "text")
+        .toDF("bucket", f"{side}_id", f"{side}_text")
+        for side in ("probe", "target")
+    )
+    near = F.levenshtein("probe_text", "target_text", MAX_EDITS) >= 0
+    different = F.col("probe_id") != F.col("target_id")
+    return probes.join(targets, "bucket").where(different & near).select("probe_id", "target_id")

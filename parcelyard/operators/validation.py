@@ -7,6 +7,7 @@ address shared by a third of all lines is never gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,22 +62,21 @@ def validation_report(
     lines: DataFrame, profile: Profile = ALL_MERCHANTS, cells: Sequence[str] = ("order_id",)
 ) -> DataFrame:
     """One row per cleaned line and ``issue`` that the profile checks for, with the given cells."""
-    order = [*profile.batch, "order_id"]
-    repeated_ids = lines.groupBy(*order).count().where(F.col("count") > 1)
-    issues = F.concat(
-        address_issue_names(F.col("address1")),
-        F.array(
-            F.when(F.col("quantity").isNull(), "bad_quantity"),
-            F.when(F.col("count").isNotNull(), "duplicate_order_id"),
-        ),
+    order, person = [*profile.batch, "order_id"], [*profile.batch, *RECIPIENT_KEY]
+    repeated_ids = lines.groupBy(*order).count().where(F.col("count") > 1).select(*order)
+    own_issues = F.array_append(
+        address_issue_names(F.col("address1")), F.when(F.isnull("quantity"), "bad_quantity")
     )
-    by_line = attach(lines, repeated_ids, order).withColumn("issue", F.explode(issues))
-    needed = dict.fromkeys(("row_id", *SHEET, "order_id", *RECIPIENT_KEY, *cells))
-    by_recipient = duplicate_recipients(lines.select(*needed), profile.batch).withColumn(
-        "issue", F.lit("duplicate_recipient")
+    needed = dict.fromkeys(("row_id", *SHEET, *order, *person, *cells))
+    checks = [
+        (lines, F.explode(own_issues)),
+        (attach(lines, repeated_ids, order, "left_semi"), F.lit("duplicate_order_id")),
+        (duplicate_recipients(lines.select(*needed), profile.batch), F.lit("duplicate_recipient")),
+    ]
+    findings = reduce(
+        DataFrame.union,
+        (rows.select("row_id", issue.alias("issue"), *SHEET, *cells) for rows, issue in checks),
     )
-    shown = ("row_id", "issue", *SHEET, *cells)
-    findings = by_line.select(*shown).unionByName(by_recipient.select(*shown))
     return findings.where(F.col("issue").isin(*profile.issues))
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelyard.functions.dates import on_days
 from parcelyard.operators.labels import current_labels
 from parcelyard.schemas import typed_columns
-from parcelyard.sinks.batches import persisted
+from parcelyard.sinks.scratch import persisted
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 
 _LATEST = {
@@ -48,7 +49,7 @@ def merge_labels(table: PartitionedTable, load: DataFrame) -> DataFrame:
     def merged(stored: DataFrame) -> DataFrame:
         known = stored.join(news, "tracking_number", "left_semi")
         days = distinct_days(known.select("home_date").union(news.select("first_date")), "home_date")
-        touched = stored.where(F.col("home_date").isin(days))
+        touched = stored.where(on_days(days, "home_date"))
         return current_labels(
             touched.unionByName(news, allowMissingColumns=True),
             *_LATEST,

@@ -47,13 +47,14 @@ def special_upload_files(upload: DataFrame, profile: Profile) -> Files:
 
 def label_upload_files(upload: DataFrame, profile: Profile) -> Files:
     keys, name = uploads.upload_keys(profile), uploads.upload_name(profile)
-    return csv_files(upload, keys, name, pick_order(profile), label_upload_headers(profile))
+    return csv_files(upload, keys, name, pick_order(), label_upload_headers(profile))
 
 
-def manifest_files(label_batches: DataFrame, profile: Profile) -> Files:
+def manifest_files(upload: DataFrame, profile: Profile) -> Files:
     name = F.concat(day_stamp(), F.lit(MANIFEST_SUFFIX))
     order = [key for key in uploads.upload_keys(profile) if key not in profile.batch]
-    return Files(label_batches, profile.batch, name, order, manifest_line(F.col("file_name")))
+    expected = uploads.label_batches(upload, profile)
+    return Files(expected, profile.batch, name, order, manifest_line(F.col("file_name")))
 
 
 def report_files(report: DataFrame, kind: str, profile: Profile) -> Files:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.analytics.billing import allocate_costs, weekly_charges, with_running_total
+from parcelyard.functions.dates import on_days
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def write_statements(
     if weeks is not None:
         mondays = sorted({day - timedelta(day.weekday()) for day in weeks})
         warehouse = warehouse.only([day + timedelta(n) for day in mondays for n in range(7)])
-        rebilled = F.col("week_start").isin(mondays)
+        rebilled = on_days(mondays, "week_start")
     allocated = allocate_costs(warehouse.lines, warehouse.returned_labels(), warehouse.order_lines)
     charges = weekly_charges(allocated, warehouse.rules)
 

@@ -9,8 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum
 
-DAY = ("batch_date",)
-SHEET = ("batch_date", "merchant")
+# The columns that identify a shipping day, a sheet, an order and a tracking file.
+DAY = ["batch_date"]
+SHEET = ["batch_date", "merchant"]
+ORDER = ["batch_date", "order_id"]
+FILE = ["batch_date", "file_name"]
 
 # The two brokers that sell labels, as the sheets and the tracked orders spell them.
 SPECIAL_BROKER = "水"
@@ -54,7 +57,7 @@ class Profile:
     """One rule set. ``lanes`` are tried, and later packed, in order; the last takes the rest."""
 
     name: str
-    batch: tuple[str, ...]
+    batch: list[str]
     lanes: tuple[Lane, ...]
     hand_marks: HandMarks
     signature_list: str = "signature_sku"

@@ -15,12 +15,12 @@ from parcelyard.warehouse import Warehouse
 
 def duplicate_review_groups(spark: SparkSession, tables: str) -> DataFrame:
     """A day's lines tied together by order id or recipient, so that each tangle is checked once."""
-    return recipients.review_groups(drop_blank_rows(Warehouse(spark, tables).order_lines))
+    return recipients.review_groups(Warehouse(spark, tables).order_lines)
 
 
 def link_recipients(spark: SparkSession, tables: str) -> DataFrame:
     """Order lines resolved into households across days and merchants, by phones and addresses."""
-    return recipients.households(drop_blank_rows(Warehouse(spark, tables).order_lines))
+    return recipients.households(Warehouse(spark, tables).order_lines)
 
 
 def near_duplicate_recipients(spark: SparkSession, tables: str) -> DataFrame:

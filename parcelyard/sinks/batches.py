@@ -14,38 +14,39 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelyard.filesystem import exists
+from parcelyard.functions.dates import on_days
 from parcelyard.functions.paths import partition_folder, partition_value, path_segment
 from parcelyard.operators.groups import all_groups_fit
+from parcelyard.operators.joins import attach, broadcast_if_small, estimated_bytes
+from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sinks.files import Files, FileTree
-from parcelyard.sinks.tables import PartitionedTable
+from parcelyard.sinks.scratch import staged
+from parcelyard.sinks.tables import PartitionedTable, distinct_days
 from parcelyard.sources.csv_files import read_csv
 from parcelyard.sources.folders import FileSet, Schema, as_struct, no_rows
 
 log = logging.getLogger(__name__)
 
+MakeFiles = Callable[[DataFrame], Iterable[tuple[str, Files]]]
 Progress = Callable[[str], None]
 
+_RUN = StructField("run", LongType())
 
-def log_progress(kind: str) -> None:
-    log.info("Writing %s", kind)
+# Below this, a table by sheet is thousands of tiny files, better opened once than for each output.
+_WORTH_GATHERING_BYTES = 128 * 1024 * 1024
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several outputs share. A lost executor's part is recomputed from lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def log_progress(kind: str) -> None:
+    log.info("Writing %s", kind)
 
 
 class BatchOutput:
@@ -55,41 +56,37 @@ class BatchOutput:
         self.spark = spark
         self.folder = folder
         self.batch = batch
-        self.table = PartitionedTable(spark, folder, schema, batch)
+        self._schema = as_struct(schema)
+        self._table = PartitionedTable(spark, folder, StructType([*self._schema, _RUN]), batch)
         self._log = f"{folder}/_runs/log"
 
     def replace(
         self,
         batches: DataFrame,
         rows: DataFrame,
-        files: Mapping[str, Files],
+        make_files: MakeFiles | None = None,
         progress: Progress = log_progress,
+        clustered: bool = False,
     ) -> None:
         """Replace everything stored for the batches that occur in ``batches``.
 
-        They count as unfinished from before the first change until after the last. ``progress`` is
-        told each kind of file before it is written.
+        They count as unfinished from before the first change until after the last. The files are
+        made from the rows as stored, so those are computed once and no executor has to keep them.
+        ``progress`` is told each kind of file before it is written.
         """
-        run = f"{self._log}/run={time.time_ns()}"
-        batches = batches.select(*self.batch).distinct()
-        batches.write.parquet(f"{run}/state=started")
-        batches = self.spark.read.schema(batches.schema).parquet(f"{run}/state=started")
-        tree = FileTree(self.spark, self.folder, [partition_folder(key) for key in self.batch])
-        with persisted(rows), ThreadPoolExecutor() as pool:
-            self.table.replace(rows, covering=batches)
-            small_batches = all_groups_fit(rows, self.batch)
-
-            @inheritable_thread_target(self.spark)
-            def write(kind: str) -> None:
-                progress(kind)
-                tree.write(files[kind], f"_files/{kind}", known_to_fit=small_batches)
-
-            list(pool.map(write, files))
-        batches.write.parquet(f"{run}/state=finished")
+        run = time.time_ns()
+        batches = self._record(batches.select(*self.batch).distinct(), run, "started")
+        rerun = self._table.exists()
+        self._table.replace(rows.withColumn("run", F.lit(run)), clustered=clustered)
+        if rerun:
+            self._empty_what_is_left(batches, run)
+        if make_files:
+            self._write_files(self._rows_of(batches), make_files, progress)
+        self._record(batches, run, "finished")
 
     def finished(self) -> DataFrame:
         """The batches whose latest run got to its end."""
-        keys = no_rows(self.spark, self.table.schema).select(*self.batch)
+        keys = no_rows(self.spark, self._schema).select(*self.batch)
         if not exists(self.spark, self._log):
             return keys
         schema = f"{keys.schema.toDDL()}, run bigint, state string"
@@ -99,7 +96,7 @@ class BatchOutput:
         return verdicts.where("done").drop("done")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._table.read().drop("run")
 
     def read_csv(self, kind: str, headers: Mapping[str, str]) -> DataFrame:
         """The data rows of one kind of CSV file, as text, with their batch and place in the file."""
@@ -109,14 +106,43 @@ class BatchOutput:
         """The lines of one kind of text file, as ``value``, with their batch and place in the file."""
         return self._with_batch(self._files(kind).lines())
 
+    def _record(self, batches: DataFrame, run: int, state: str) -> DataFrame:
+        path = f"{self._log}/run={run}/state={state}"
+        batches.write.parquet(path)
+        return self.spark.read.schema(batches.schema).parquet(path)
+
+    def _rows_of(self, batches: DataFrame) -> DataFrame:
+        of_their_days = self._table.read().where(on_days(distinct_days(batches)))
+        return attach(of_their_days, broadcast_if_small(batches), self.batch, "left_semi")
+
+    def _empty_what_is_left(self, batches: DataFrame, run: int) -> None:
+        """A batch that still holds an earlier run's rows has none now."""
+        stale = self._rows_of(batches).where(F.col("run") != run)
+        if not stale.isEmpty():
+            self._table.replace(no_rows(self.spark, self._table.schema), covering=stale)
+
+    def _write_files(self, rows: DataFrame, make_files: MakeFiles, progress: Progress) -> None:
+        if "merchant" in self.batch and estimated_bytes(rows) < _WORTH_GATHERING_BYTES:
+            rows = staged(rows)
+        small_batches = all_groups_fit(rows, self.batch)
+        tree = FileTree(self.spark, self.folder, [partition_folder(key) for key in self.batch])
+
+        @inheritable_thread_target(self.spark)
+        def write(kind: str, files: Files) -> None:
+            progress(kind)
+            tree.write(files, f"_files/{kind}", known_to_fit=small_batches)
+
+        with preferring(self.spark, MANY_SMALL_FILES), ThreadPoolExecutor() as pool:
+            for writing in [pool.submit(write, *output) for output in make_files(rows)]:
+                writing.result()
+
     def _files(self, kind: str) -> FileSet:
         batches = "/".join(f"{key}=*" for key in self.batch)
         return FileSet(self.spark, f"{self.folder}/{batches}/_files/{kind}")
 
     def _with_batch(self, rows: DataFrame) -> DataFrame:
-        fields = as_struct(self.table.schema)
         # Counted from the end of the path: the file, its kind, "_files", then the batch's folders.
         for depth, key in enumerate(reversed(self.batch), start=4):
             value = partition_value(path_segment(F.col("uri"), depth))
-            rows = rows.withColumn(key, value.cast(fields[key].dataType))
+            rows = rows.withColumn(key, value.cast(self._schema[key].dataType))
         return rows

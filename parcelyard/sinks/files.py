@@ -23,15 +23,10 @@ from pyspark.sql import functions as F
 from parcelyard.filesystem import qualified
 from parcelyard.functions.paths import PART_MARK, safe_name
 from parcelyard.operators.groups import Groups, Order, OversizedGroups, split_by_size
+from parcelyard.operators.joins import key_hash
 from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sinks.file_task import store_lines
 
-_CSV_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 @dataclass(frozen=True)
 class Files:
@@ -49,20 +44,27 @@ class Files:
 def csv_files(
     rows: DataFrame, keys: Sequence[str], stem: Column, order: Order, headers: Mapping[str, str]
 ) -> Files:
-    """CSV files of the columns in ``headers``. Null is an empty cell, and a map is JSON."""
+    """CSV files of the columns in ``headers``. Null is an empty cell, and a map is JSON.
+
+    All text is quoted. That is several times cheaper than ``to_csv``, which looks at each character
+    to decide, and it keeps empty text apart from null.
+    """
     types = dict(rows.dtypes)
-    cells = [
-        F.to_json(name) if types[name].startswith("map") else F.col(name).cast("string")
-        for name in headers
-    ]
+    cells = ", ".join(_csv_cell(name, types[name]) for name in headers)
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(headers.values())
-    # A single null cell would make an empty line, which is no record.
-    record = F.struct(*cells) if len(cells) > 1 else F.struct(F.coalesce(*cells, F.lit("")))
-    line = F.to_csv(record, _CSV_OPTIONS)
+    line = F.expr(f"concat_ws(',', {cells})")
     return Files(rows, keys, stem, order, line, header.getvalue(), ".csv")
 
 
+def _csv_cell(name: str, data_type: str) -> str:
+    if data_type.startswith("map"):
+        return _csv_cell(f"to_json({name})", "string")
+    if data_type == "string":
+        return f"""coalesce('"' || replace({name}, '"', '""') || '"', '')"""
+    return f"coalesce(cast({name} AS string), '')"
+
+
 class FileTree:
     """A folder to write files into, each under ``root/<subfolders>``, over any of the same name.
 
@@ -87,7 +89,8 @@ class FileTree:
                 rows = groups.sliced(rows, files.order)
                 ending = F.format_string(f"{PART_MARK}%07d{files.extension}", "_slice")
             else:
-                rows = rows.repartition(*files.keys).sortWithinPartitions(*files.keys, *files.order)
+                rows = rows.repartition(*files.keys).withColumn("_hash", key_hash(files.keys))
+                rows = rows.sortWithinPartitions("_hash", *files.keys, *files.order)
                 ending = F.lit(files.extension)
             lines = rows.withColumn("_stem", files.stem).select(
                 F.concat(stem, ending).alias("path"), F.concat(files.line, F.lit("\n")).alias("line")

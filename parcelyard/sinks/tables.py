@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.filesystem import exists, expand, read_flag, write_flag
+from parcelyard.functions.dates import on_days
 from parcelyard.functions.paths import partition_folder
 from parcelyard.operators.joins import attach
 from parcelyard.session import MANY_SMALL_FILES, preferring
@@ -43,18 +44,23 @@ class PartitionedTable:
         texts = [key for key in self.partition_by if dict(rows.dtypes)[key] == "string"]
         return self._conformed(rows.fillna("", texts) if texts else rows)
 
-    def replace(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, covering: DataFrame | None = None, clustered: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of their partitions, and leave the others alone.
 
         ``covering`` names all partitions that the rows were computed for. One of those that has no
-        rows any more is overwritten with its empty result.
+        rows any more is overwritten with its empty result. ``clustered`` rows already lie together
+        by partition, and are written without a shuffle.
         """
         rows = self._conformed(rows)
         if covering is not None and self.exists():
             for folder in self._folders_left_empty(rows, covering):
                 rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
-        # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        if not clustered:
+            # This gathers a small partition into one file, and spreads a large one over tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         with preferring(self.spark, MANY_SMALL_FILES):
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
@@ -83,7 +89,7 @@ class PartitionedTable:
         (day,) = self.partition_by
 
         def rewritten(stored: DataFrame) -> DataFrame:
-            touched = stored.where(F.col(day).isin(distinct_days(rows, day)))
+            touched = stored.where(on_days(distinct_days(rows, day), day))
             kept = attach(touched, rows.select(*key), key, "left_anti")
             return kept.unionByName(self._conformed(rows))
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from parcelyard.sinks.batches import persisted
+from parcelyard.functions.dates import on_days
+from parcelyard.sinks.scratch import persisted
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 
 
@@ -75,4 +76,4 @@ class ArrivalLog:
         """The days that a batch touched, and everything that has arrived for them."""
         logged = self.read()
         days = distinct_days(logged.where(F.col("arrival") == arrival))
-        return days, logged.where(F.col("batch_date").isin(days))
+        return days, logged.where(on_days(days))

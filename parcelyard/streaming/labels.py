@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 
 from parcelyard.analytics.billing import spend_figures
 from parcelyard.filesystem import exists
+from parcelyard.functions.dates import on_days
 from parcelyard.operators import tracking
 from parcelyard.operators.cleaning import all_filled
 from parcelyard.plans.label_store import label_table, merge_labels
 from parcelyard.plans.tracking import tracked_schema
-from parcelyard.profiles import ALL_MERCHANTS, DAY
+from parcelyard.profiles import ALL_MERCHANTS, DAY, FILE, ORDER
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 from parcelyard.sources.folders import as_struct, no_rows
 from parcelyard.streaming.jobs import ArrivalLog, StreamJob
 from parcelyard.warehouse import Warehouse
 
-ORDER = ["batch_date", "order_id"]
-FILE = ["batch_date", "file_name"]
-
 PAIRS = (
     "row_id bigint, feed_row_id bigint, batch_date date, merchant string, order_id string, "
     "tracking_number string, wait_seconds bigint"
@@ -47,7 +45,7 @@ def late_tracking(
 
     def retrack(days: Sequence[date], known_labels: DataFrame) -> None:
         if days:
-            lines = warehouse.lines.where(F.col("batch_date").isin(days))
+            lines = warehouse.lines.where(on_days(days))
             table.replace(tracking.tracked_orders(lines, known_labels, rules, ALL_MERCHANTS))
 
     def on_batch(rows: DataFrame, arrival: int) -> None:

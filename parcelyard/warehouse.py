@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelyard import schemas
 from parcelyard.filesystem import exists
+from parcelyard.functions.dates import on_days
 from parcelyard.operators import cleaning, labels, routing, tracking
 from parcelyard.profiles import ALL_MERCHANTS, Profile
 from parcelyard.rules import RuleLists
@@ -74,7 +75,7 @@ class Warehouse:
         tables = {}
         if days is not None:
             dated = ("order_lines", "label_tracking", "special_tracking", "manifests")
-            wanted = F.col("batch_date").isin(list(days))
+            wanted = on_days(days)
             tables = {name: getattr(self, name).where(wanted) for name in dated}
         if merchants is not None:
             sheets = tables.get("order_lines", self.order_lines)

@@ -8,7 +8,7 @@ from parcelyard.operators.components import connected_components
 from parcelyard.operators.groups import ROWS_PER_TASK, split_by_size, within_groups
 from parcelyard.operators.joins import left_join_many
 from parcelyard.operators.percentiles import exact_percentiles
-from parcelyard.operators.similarity import near_candidates
+from parcelyard.operators.similarity import near_pairs
 from tests.support import bag, configured, edit_distance, frame
 
 SCHEMA = "row_id long, key string, value int"
@@ -83,12 +83,12 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
-def candidate_pairs(spark, texts, **options):
-    rows = frame(spark, "id int, text string", enumerate(texts)).withColumn("block", F.lit(0))
-    return set(bag(near_candidates(rows, rows, **options)))
+def as_block(spark, texts):
+    return frame(spark, "id int, text string", enumerate(texts)).withColumn("block", F.lit(0))
 
 
-def test_no_near_pair_is_lost_however_often_buckets_are_cut(spark):
+@pytest.mark.parametrize("sides", [1, 2])
+def test_no_near_pair_is_lost_however_often_buckets_are_cut(spark, sides):
     make = random.Random(0)
     texts = sorted({"".join(make.choices("ab📦", k=make.randrange(10))) for _ in range(260)})
     near = {
@@ -98,11 +98,13 @@ def test_no_near_pair_is_lost_however_often_buckets_are_cut(spark):
         if i != j and edit_distance(a, b) <= 2
     }
     assert len(near) > 1_000
-    assert near <= candidate_pairs(spark, texts, small_side=1)
+    assert near <= set(bag(near_pairs(*[as_block(spark, texts)] * sides, bucket_targets=1)))
 
 
-def test_a_shared_address_does_not_pair_everyone_who_uses_it(spark):
-    make = random.Random(0)
-    names = {"".join(make.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=12)) for _ in range(1_500)}
-    pairs = candidate_pairs(spark, [f"{name}|100 CARGO WAY" for name in names])
-    assert len(pairs) < 10 * len(names)
+def test_a_shared_address_does_not_compare_everyone_who_uses_it(spark):
+    # All pairs of this block would be nine hundred million comparisons.
+    name = F.substring(F.md5((F.col("id") % 29_999).cast("string")), 1, 14)
+    buyers = spark.range(30_000).withColumns(
+        {"block": F.lit(0), "text": F.concat(name, F.lit("|100 CARGO WAY"))}
+    )
+    assert bag(near_pairs(buyers)) == bag([(0, 29_999), (29_999, 0)])
