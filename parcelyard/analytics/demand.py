@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import week_start
@@ -61,15 +61,14 @@ def bundle_candidates(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     all_orders = by_width.agg(F.sum(F.col("count") / F.col("width"))).scalar()
     pairs = _pairs_sharing_two_orders(items, products)
     for side, other in ("ab", "ba"):
-        counts = products.select("sku", "orders").toDF(f"sku_{side}", f"orders_{side}")
+        orders = products.select("sku", "orders").toDF(f"sku_{side}", f"orders_{side}")
         bundles = catalog.select("sku", F.lit(True)).toDF("bundle", f"starts_with_{side}")
         pairs = pairs.withColumn("bundle", F.concat_ws(" ", f"sku_{side}", f"sku_{other}"))
-        pairs = look_up(look_up(pairs, counts, f"sku_{side}"), bundles, "bundle")
+        pairs = look_up(look_up(pairs, orders, f"sku_{side}"), bundles, "bundle")
     lift = F.col("orders_both") * all_orders / F.col("orders_a") / F.col("orders_b")
     in_catalog = F.coalesce("starts_with_a", "starts_with_b", F.lit(False))
-    return pairs.select(
-        "sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"), in_catalog.alias("in_catalog")
-    )
+    counts = ("orders_both", "orders_a", "orders_b")
+    return pairs.select("sku_a", "sku_b", *counts, lift.alias("lift"), in_catalog.alias("in_catalog"))
 
 
 def _pairs_sharing_two_orders(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,22 +81,13 @@ def _pairs_sharing_two_orders(items: DataFrame, products: DataFrame) -> DataFram
     pairable = look_up(items, products, "sku").where(F.col("basket") != F.col("widest"))
     pairable = pairable.where(F.col("basket.width") > 1).select("basket", "sku", "widest")
     a, b = (pairable.toDF("basket", f"sku_{side}", f"widest_{side}") for side in "ab")
-    a_is_narrower = F.col("widest_a") < F.col("widest_b")
+    in_doubt = F.when(F.col("widest_a") < F.col("widest_b"), F.col("sku_b")).otherwise(F.col("sku_a"))
     pairs = (
         a.join(b, "basket")
         .where(F.col("sku_a") < F.col("sku_b"))
-        .groupBy(
-            "sku_a",
-            "sku_b",
-            F.least("widest_a", "widest_b").alias("basket"),
-            _either(a_is_narrower, "sku_b", "sku_a").alias("sku"),
-        )
+        .groupBy("sku_a", "sku_b", F.least("widest_a", "widest_b").alias("basket"), in_doubt.alias("sku"))
         .count()
     )
     pairs = attach(pairs, items.withColumn("uncounted", F.lit(1)), ["basket", "sku"])
     orders_both = F.col("count") + F.coalesce("uncounted", F.lit(0))
     return pairs.select("sku_a", "sku_b", orders_both.alias("orders_both")).where("orders_both >= 2")
-
-
-def _either(condition: Column, if_true: str, otherwise: str) -> Column:
-    return F.when(condition, F.col(if_true)).otherwise(F.col(otherwise))

@@ -50,10 +50,20 @@ def write_flag(spark: SparkSession, path: str, raised: bool) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends. It must not exist yet."""
-    filesystem, hadoop_path = _resolve(spark, path)
-    if filesystem.exists(hadoop_path):
-        raise FileExistsError(path)
-    filesystem.mkdirs(hadoop_path)
-    filesystem.deleteOnExit(hadoop_path)
+class TemporaryFolder:
+    """A folder that this object makes, and the only kind that the library ever removes.
+
+    It goes at the latest when the application ends. A path that already exists is refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._hadoop_path = _resolve(spark, path)
+        if self._filesystem.exists(self._hadoop_path):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._hadoop_path)
+        self._filesystem.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._filesystem.cancelDeleteOnExit(self._hadoop_path)
+        self._filesystem.delete(self._hadoop_path, True)

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.sinks.scratch import persisted
+from parcelyard.sinks.scratch import staged
 
 HELD_OUT_DAYS = 7
 
@@ -40,7 +40,7 @@ def crossed(*values: Column | str) -> Column:
 class Predictor:
     """What to predict, and from what.
 
-    ``traits`` are categories. Only the commonest values are learned, which bounds the model's size;
+    ``traits`` are categories. Only the most widespread values are learned, which bounds the model's size;
     a rare or unseen value has no effect. With ``measures``, the target is an amount, and every trait
     value gets its own slope for each measure. Without, the target is an event, and the prediction
     its probability.
@@ -53,14 +53,15 @@ class Predictor:
 
     def train(self, rows: DataFrame, path: str) -> PipelineModel:
         """Fit the model, store it at ``path``, and return it as ``PipelineModel.load`` does later."""
-        examples = self._described(rows).select(
-            "_traits",
-            *self._measure_names,
-            self.target.cast("double").alias("label"),
-            (F.lit(1.0) if self.weight is None else self.weight).alias("weight"),
+        # Rows that look alike to the model become one weighted example, so fitting reads few.
+        described = self._described(rows).withColumn("label", self.target.cast("double"))
+        weight = F.lit(1.0) if self.weight is None else self.weight
+        alike = described.groupBy("_traits", *self._measure_names if self.measures else ["label"])
+        examples = alike.agg(
+            F.sum(weight).alias("weight"), (F.sum(weight * F.col("label")) / F.sum(weight)).alias("mean")
         )
-        with persisted(examples):
-            model = Pipeline(stages=[] if examples.isEmpty() else self._stages()).fit(examples)
+        examples = staged(examples.withColumn("label", F.col("mean")))
+        model = Pipeline(stages=[] if examples.isEmpty() else self._stages()).fit(examples)
         model.save(path)
         return PipelineModel.load(path)
 
@@ -93,7 +94,7 @@ class Predictor:
         if not self.measures:
             return [
                 CountVectorizer(inputCol="_traits", outputCol="features", vocabSize=4_096),
-                LogisticRegression(regParam=1e-4, standardization=False, maxIter=30, tol=1e-4),
+                LogisticRegression(regParam=1e-4, standardization=False, maxIter=30, weightCol="weight"),
             ]
         # Few enough features for the normal equations, which take a single pass over the rows.
         return [

@@ -1,16 +1,18 @@
 """Groups of rows that are tied together by shared keys, through chains of any length.
 
 This is connected components by randomised contraction (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020). Each pass merges every node into the neighbour that a fresh
-hash ranks first. The graph shrinks by a constant factor per pass, whatever its shape, and finished
-components drop out.
+connected component analysis", 2020). Each pass ranks the nodes by a fresh hash and merges every
+node into its first-ranked neighbour, or into a better node that a task reaches from it within its
+own share of the edges. The graph shrinks by a constant factor per pass, whatever its shape, and
+finished components drop out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelyard.operators.component_task import offer_targets
 from parcelyard.operators.joins import attach
 from parcelyard.sinks.scratch import staged
 
@@ -39,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = staged(_distinct_edges(edges))
     while not edges.isEmpty():
-        merge = _merge_targets(edges, seed=len(merges))
+        merge = staged(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         edges = staged(_distinct_edges(_follow(_follow(edges, "a", merge), "b", merge)))
     if not merges:
@@ -57,14 +59,10 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that this pass ranks first."""
-
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
+    """For each node, the first-ranked of the nodes that any one task could see it connected to."""
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = ranked.mapInArrow(offer_targets, "node bigint, offer bigint, rank bigint")
+    return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

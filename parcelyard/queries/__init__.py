@@ -21,7 +21,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The queries of this package's modules, by name."""
-    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

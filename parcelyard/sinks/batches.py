@@ -16,6 +16,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -133,8 +134,9 @@ class BatchOutput:
             tree.write(files, f"_files/{kind}", known_to_fit=small_batches)
 
         with preferring(self.spark, MANY_SMALL_FILES), ThreadPoolExecutor() as pool:
-            for writing in [pool.submit(write, *output) for output in make_files(rows)]:
-                writing.result()
+            writes = [pool.submit(copy_context().run, write, *output) for output in make_files(rows)]
+            for pending in writes:
+                pending.result()
 
     def _files(self, kind: str) -> FileSet:
         batches = "/".join(f"{key}=*" for key in self.batch)

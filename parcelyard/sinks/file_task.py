@@ -1,4 +1,4 @@
-"""The only Python that runs inside tasks: storing finished lines under a chosen file name."""
+"""The part of writing files that runs inside a task: storing finished lines under a name."""
 
 from __future__ import annotations
 

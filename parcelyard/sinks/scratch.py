@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelyard.filesystem import make_temporary_folder
+from parcelyard.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``."""
@@ -20,15 +23,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """The same rows, read from a scratch table that lasts until the application ends.
+    """The same rows, read from a scratch table. This cuts the lineage and reveals their true size.
 
-    This cuts the lineage, and tells the optimizer their true size.
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "staged")
-    make_temporary_folder(spark, path)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, scratch_path(spark, "staged"))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the space of everything staged inside, for a job whose results lie elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager

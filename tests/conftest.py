@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from parcelyard.operators.groups import ROWS_PER_TASK
 from parcelyard.operators.joins import BROADCAST_BYTES
 from parcelyard.session import build_session
+from parcelyard.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.support import configured
 
@@ -50,6 +51,16 @@ def awkward_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return str(folder)
 
 
+@pytest.fixture
+def awkward_warehouse(spark: SparkSession, awkward_tables: str) -> Warehouse:
+    return Warehouse(spark, awkward_tables)
+
+
+@pytest.fixture(params=["medium_tables", "awkward_tables"])
+def tables(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the paths of very large data, in a zone that changes its clocks."""

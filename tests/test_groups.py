@@ -68,13 +68,15 @@ def test_left_join_many_is_a_left_join(spark):
     assert bag(left_join_many(rows, partners, ["key"])) == bag(expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_batch):
     chain = [(node, node + 1) for node in range(200)]
     star = [(1_000, node) for node in range(500, 700)]
     edges = frame(spark, "a long, b long", [*chain, *star, (-5, -6), (-6, -5), (-9, -9), (-8, None)])
     members = defaultdict(list)
-    for node, component in connected_components(edges).collect():
-        members[component].append(node)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        for node, component in connected_components(edges).collect():
+            members[component].append(node)
     assert sorted(map(sorted, members.values())) == [
         [-6, -5],
         list(range(201)),

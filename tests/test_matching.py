@@ -5,8 +5,6 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
-import pytest
-
 from parcelyard.analytics import recipients
 from parcelyard.analytics.address_repair import propose_repairs
 from parcelyard.queries.audits import catalog_gaps
@@ -32,11 +30,6 @@ from tests.support import (
 PERSON = ("store", "recipient", "address1", "zip")
 
 
-@pytest.fixture(params=["medium_tables", "awkward_tables"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 def filled_rows(tables):
     rows = table_rows(tables, "order_lines")
     return [row for row in rows if any(row[cell] is not None for cell in CELLS)]

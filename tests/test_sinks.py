@@ -3,10 +3,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from parcelyard.filesystem import TemporaryFolder, exists
 from parcelyard.functions.paths import safe_name, unescaped
 from parcelyard.operators.groups import ROWS_PER_TASK
 from parcelyard.sinks.files import FileTree, csv_files
-from parcelyard.sinks.scratch import CHECKPOINT_DIR, staged
+from parcelyard.sinks.scratch import CHECKPOINT_DIR, scratch_scope, staged
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.sources.csv_files import read_csv
 from parcelyard.sources.folders import FileSet
@@ -98,3 +99,13 @@ def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark):
     files = staged(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_only_what_was_staged_inside_it(spark, tmp_path):
+    outside = staged(spark.range(3))
+    with scratch_scope():
+        inside = staged(outside).inputFiles()
+    assert not any(exists(spark, file) for file in inside)
+    assert outside.count() == 3
+    with pytest.raises(FileExistsError):
+        TemporaryFolder(spark, str(tmp_path))

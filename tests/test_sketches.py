@@ -4,7 +4,6 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from parcelyard.analytics.sketches import frequent_addresses
@@ -14,11 +13,6 @@ from parcelyard.queries.tracking import LIVE_LABELS_SQL
 from tests.support import fold, run_sql, sheet_rows, table_rows
 
 
-@pytest.fixture(params=["medium_tables", "awkward_tables"])
-def tables(request):
-    return request.getfixturevalue(request.param)
-
-
 def addressed_rows(tables):
     rows = table_rows(tables, "order_lines")
     return [row for row in rows if None not in (row["address1"], row["zip"])]
