@@ -11,7 +11,6 @@ from parcelyard.functions.pricing import cents
 from parcelyard.functions.text import or_unknown
 from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.groups import Groups, within_groups
-from parcelyard.operators.joins import attach
 from parcelyard.operators.labels import PURCHASED, REFUNDED
 from parcelyard.operators.totals import total
 from parcelyard.profiles import ORDER, SHEET
@@ -35,11 +34,13 @@ def allocate_costs(
     """Spread each order's postage over its lines by quantity, as ``line_cents`` that add up exactly.
 
     Shares are rounded down, and the cents left over go to the largest remainders. A line without an
-    order id or without labels gets null.
+    order id or without labels gets null. ``sized_like`` may be the uncleaned rows, which are cheaper
+    to count.
     """
     weight = F.greatest("quantity", F.lit(1))
 
     def apportion(rows: DataFrame, orders: Groups) -> DataFrame:
+        rows = orders.beside(rows, order_postage(returned_labels))
         rows = orders.total(rows, "order_weight", F.sum(weight))
         # Cents times a quantity can pass 64 bits.
         claim = F.col("order_cents").cast("decimal(19,0)") * weight
@@ -56,9 +57,8 @@ def allocate_costs(
         return rows.withColumn("line_cents", F.col("share") + extra_cent.cast("bigint"))
 
     lines = lines.select("row_id", *SHEET, "order_id", "sku", "quantity")
-    priced = attach(lines, order_postage(returned_labels), ORDER)
-    allocated = within_groups(priced, ORDER, apportion, lines if sized_like is None else sized_like)
-    return allocated.select(*priced.columns, "line_cents")
+    allocated = within_groups(lines, ORDER, apportion, sized_like)
+    return allocated.select(*lines.columns, "order_cents", "line_cents")
 
 
 def weekly_charges(allocated: DataFrame, rules: RuleLists) -> DataFrame:

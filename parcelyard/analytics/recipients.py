@@ -118,14 +118,14 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
     texts = spellings.select(
         F.col("spelling").alias("id"), "block", F.concat_ws("|", "name", "street").alias("text")
     )
-    fields = spellings.select("spelling", "name", "street")
+    fields = spellings.select("spelling", "block", "name", "street")
     names = F.levenshtein("name", "other_name", MAX_EDITS)
     streets = F.levenshtein("street", "other_street", MAX_EDITS)
     return (
         near_pairs(texts)
         .toDF("spelling", "neighbour")
         .join(fields, "spelling")
-        .join(fields.toDF("neighbour", "other_name", "other_street"), "neighbour")
+        .join(fields.toDF("neighbour", "block", "other_name", "other_street"), ["neighbour", "block"])
         .where((names >= 0) & (streets >= 0) & (names + streets <= MAX_EDITS))
         .select("spelling", "neighbour", (names + streets).alias("distance"))
     )

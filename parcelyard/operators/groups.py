@@ -26,10 +26,14 @@ Order = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Groups:
-    """Groups that are each known to fit into one task."""
+    """Groups that each fit into one task. :func:`within_groups` hands them out, with ``_hash``."""
 
     keys: Sequence[str]
 
+    def beside(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Add facts about the non-null keys, in the shuffle that the windows need anyway."""
+        return rows.join(facts.withColumn("_hash", key_hash(self.keys)), ["_hash", *self.keys], "left")
+
     def total(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
         """Give every row its group's aggregate."""
         return rows.withColumn(name, aggregate.over(self._window))
@@ -58,7 +62,11 @@ class OversizedGroups(Groups):
             .withColumn("_slice", F.spark_partition_id())
         )
 
+    def beside(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        return attach(rows, facts.dropna(subset=self.keys), self.keys)
+
     def total(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
+        # The rows are read twice, and may have been costly to make.
         rows = staged(rows)
         totals = staged(rows.groupBy(*self.keys).agg(aggregate.alias(name)))
         return attach(rows, broadcast_if_small(totals), self.keys)

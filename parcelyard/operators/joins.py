@@ -45,9 +45,11 @@ def attach(
     of the join. It splits only a join whose sides both come straight from a shuffle. A plain
     equality would reuse the aggregate's partitioning and forfeit that; the null-safe one does not.
 
-    The keys must have the same types on both sides. Where a null key must match nothing, leave it
-    out of ``summary``.
+    Where a null key must match nothing, leave it out of ``summary``.
     """
+    our_types, their_types = dict(rows.dtypes), dict(summary.dtypes)
+    if unlike := [key for key in keys if our_types[key] != their_types[key]]:
+        raise TypeError(f"Keys of different types would hash differently: {', '.join(unlike)}")
     theirs = {key: f"_attached_{key}" for key in keys}
     same_key = [
         key_hash(keys) == key_hash(theirs.values()),

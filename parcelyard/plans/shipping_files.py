@@ -22,6 +22,7 @@ SPECIAL_UPLOAD = "special_upload"
 LABEL_UPLOADS = "label_uploads"
 MANIFEST = "manifest"
 
+# The columns of a shared run's findings file.
 FINDINGS_HEADERS = {name: name for name in ("row_id", "issue", "merchant", *SHOWN_CELLS)}
 
 

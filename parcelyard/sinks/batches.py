@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelyard.filesystem import exists
-from parcelyard.functions.dates import on_days
 from parcelyard.functions.paths import partition_folder, partition_value, path_segment
 from parcelyard.operators.groups import all_groups_fit
 from parcelyard.operators.joins import attach, broadcast_if_small, estimated_bytes
@@ -42,8 +41,8 @@ Progress = Callable[[str], None]
 
 _RUN = StructField("run", LongType())
 
-# Below this, a table by sheet is thousands of tiny files, better opened once than for each output.
-_WORTH_GATHERING_BYTES = 128 * 1024 * 1024
+# In a run on less input than this, opening files costs more than moving rows.
+_SMALL_RUN_BYTES = 256 * 1024 * 1024
 
 
 def log_progress(kind: str) -> None:
@@ -63,26 +62,28 @@ class BatchOutput:
 
     def replace(
         self,
-        batches: DataFrame,
+        sheet_rows: DataFrame,
         rows: DataFrame,
         make_files: MakeFiles | None = None,
         progress: Progress = log_progress,
         clustered: bool = False,
     ) -> None:
-        """Replace everything stored for the batches that occur in ``batches``.
+        """Put ``rows`` and their files in place of all that is stored for the batches of ``sheet_rows``.
 
         They count as unfinished from before the first change until after the last. The files are
         made from the rows as stored, so those are computed once and no executor has to keep them.
         ``progress`` is told each kind of file before it is written.
         """
-        run = time.time_ns()
-        batches = self._record(batches.select(*self.batch).distinct(), run, "started")
-        rerun = self._table.exists()
-        self._table.replace(rows.withColumn("run", F.lit(run)), clustered=clustered)
+        run, rerun = time.time_ns(), self._table.exists()
+        small = estimated_bytes(sheet_rows) < _SMALL_RUN_BYTES
+        batches = self._record(sheet_rows.select(*self.batch).distinct(), run, "started")
+        self._table.replace(rows.withColumn("run", F.lit(run)), clustered=clustered and not small)
         if rerun:
             self._empty_what_is_left(batches, run)
         if make_files:
-            self._write_files(self._rows_of(batches), make_files, progress)
+            stored = self._rows_of(batches)
+            in_tiny_files = small and "merchant" in self.batch
+            self._write_files(staged(stored) if in_tiny_files else stored, make_files, progress)
         self._record(batches, run, "finished")
 
     def finished(self) -> DataFrame:
@@ -113,7 +114,7 @@ class BatchOutput:
         return self.spark.read.schema(batches.schema).parquet(path)
 
     def _rows_of(self, batches: DataFrame) -> DataFrame:
-        of_their_days = self._table.read().where(on_days(distinct_days(batches)))
+        of_their_days = self._table.read(distinct_days(batches))
         return attach(of_their_days, broadcast_if_small(batches), self.batch, "left_semi")
 
     def _empty_what_is_left(self, batches: DataFrame, run: int) -> None:
@@ -123,8 +124,6 @@ class BatchOutput:
             self._table.replace(no_rows(self.spark, self._table.schema), covering=stale)
 
     def _write_files(self, rows: DataFrame, make_files: MakeFiles, progress: Progress) -> None:
-        if "merchant" in self.batch and estimated_bytes(rows) < _WORTH_GATHERING_BYTES:
-            rows = staged(rows)
         small_batches = all_groups_fit(rows, self.batch)
         tree = FileTree(self.spark, self.folder, [partition_folder(key) for key in self.batch])
 

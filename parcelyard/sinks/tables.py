@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sources.folders import Schema, as_struct, no_rows, quick_listing
 
 
-def distinct_days(rows: DataFrame, day: str = "batch_date") -> list:
+def distinct_days(rows: DataFrame, day: str = "batch_date") -> list[date]:
     """The days that occur, as a list for partition filters. The calendar bounds its length."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())
 
@@ -32,14 +33,21 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether any partition was ever written."""
-        return bool(expand(self.spark, f"{self.path}/{self.partition_by[0]}=*"))
+        return bool(self._folders("*"))
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if the table was never written."""
-        if not self.exists():
+    def days(self, holding: str = "") -> list[date]:
+        """The days of a table by day, from its folders alone; or just those ``holding`` a subfolder."""
+        folders = self._folders(f"*/{holding}")
+        return [date.fromisoformat(path.removesuffix(f"/{holding}").split("=")[-1]) for path in folders]
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The stored rows, if any. With ``days``, the other days' folders are not even listed."""
+        folders = self._folders("*" if days is None else f"{{{','.join(map(str, days))}}}")
+        if not folders:
             return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         with quick_listing(self.spark):
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
+            rows = reader.parquet(*([self.path] if days is None else folders))
         # Partition values are never null, but Spark stores empty text as if it were.
         texts = [key for key in self.partition_by if dict(rows.dtypes)[key] == "string"]
         return self._conformed(rows.fillna("", texts) if texts else rows)
@@ -61,7 +69,7 @@ class PartitionedTable:
             # This gathers a small partition into one file, and spreads a large one over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
-        with preferring(self.spark, MANY_SMALL_FILES):
+        with preferring(rows.sparkSession, MANY_SMALL_FILES):
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def merge(self, rewritten: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -95,6 +103,9 @@ class PartitionedTable:
 
         self.merge(rewritten)
 
+    def _folders(self, pattern: str) -> list[str]:
+        return expand(self.spark, f"{self.path}/{self.partition_by[0]}={pattern}")
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(as_struct(self.schema))
 

@@ -9,15 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from parcelyard.functions.dates import on_days
 from parcelyard.sinks.scratch import persisted
-from parcelyard.sinks.tables import PartitionedTable, distinct_days
+from parcelyard.sinks.tables import PartitionedTable
+from parcelyard.sources.folders import Schema, as_struct
 
 
 def arriving(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream. A backlog is taken in portions."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -61,19 +60,17 @@ class ArrivalLog:
     can split.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        schema = StructType([*schema.fields]).add("arrival", "long")
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        schema = as_struct(schema).add("arrival", "long")
         self._table = PartitionedTable(spark, path, schema, ["batch_date", "arrival"])
 
     def record(self, rows: DataFrame, arrival: int) -> None:
         """Store a batch. One that is replayed after a stop overwrites itself."""
         self._table.replace(rows.withColumn("arrival", F.lit(arrival)))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def days_of(self, arrival: int) -> list[date]:
+        """The days for which a batch brought rows."""
+        return self._table.days(holding=f"arrival={arrival}")
 
-    def around(self, arrival: int) -> tuple[list[date], DataFrame]:
-        """The days that a batch touched, and everything that has arrived for them."""
-        logged = self.read()
-        days = distinct_days(logged.where(F.col("arrival") == arrival))
-        return days, logged.where(on_days(days))
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        return self._table.read(days)

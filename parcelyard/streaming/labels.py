@@ -17,7 +17,7 @@ from parcelyard.plans.label_store import label_table, merge_labels
 from parcelyard.plans.tracking import tracked_schema
 from parcelyard.profiles import ALL_MERCHANTS, DAY, FILE, ORDER
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
-from parcelyard.sources.folders import as_struct, no_rows
+from parcelyard.sources.folders import no_rows
 from parcelyard.streaming.jobs import ArrivalLog, StreamJob
 from parcelyard.warehouse import Warehouse
 
@@ -43,17 +43,16 @@ def late_tracking(
     log = ArrivalLog(spark, f"{folder}/labels", labels.schema)
     table = PartitionedTable(spark, f"{folder}/tracked", tracked_schema(ALL_MERCHANTS), DAY)
 
-    def retrack(days: Sequence[date], known_labels: DataFrame) -> None:
+    def retrack(days: Sequence[date]) -> None:
         if days:
             lines = warehouse.lines.where(on_days(days))
-            table.replace(tracking.tracked_orders(lines, known_labels, rules, ALL_MERCHANTS))
+            table.replace(tracking.tracked_orders(lines, log.read(days), rules, ALL_MERCHANTS))
 
     def on_batch(rows: DataFrame, arrival: int) -> None:
         log.record(rows, arrival)
-        retrack(*log.around(arrival))
+        retrack(log.days_of(arrival))
 
-    stored = set(distinct_days(table.read()))
-    retrack([day for day in distinct_days(warehouse.order_lines) if day not in stored], log.read())
+    retrack(sorted(set(distinct_days(warehouse.order_lines)) - set(table.days())))
     return StreamJob(labels.writeStream.foreachBatch(on_batch), folder, table.read)
 
 
@@ -69,11 +68,11 @@ def order_label_pairs(sheet_rows: DataFrame, label_rows: DataFrame, folder: str)
     )
     both = lines.unionByName(labels, allowMissingColumns=True).where(all_filled("order_id"))
     waiting = ArrivalLog(spark, f"{folder}/waiting", both.schema)
-    paired = ArrivalLog(spark, f"{folder}/pairs", as_struct(PAIRS))
+    paired = ArrivalLog(spark, f"{folder}/pairs", PAIRS)
 
     def on_batch(rows: DataFrame, arrival: int) -> None:
         waiting.record(rows, arrival)
-        _, known = waiting.around(arrival)
+        known = waiting.read(waiting.days_of(arrival))
         known_lines = known.where(all_filled("row_id")).select(*lines.columns, "arrival")
         known_labels = known.where(all_filled("feed_row_id")).select(*labels.columns, "arrival")
         new = F.col("arrival") == arrival

@@ -1,11 +1,13 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from parcelyard.filesystem import TemporaryFolder, exists
 from parcelyard.functions.paths import safe_name, unescaped
 from parcelyard.operators.groups import ROWS_PER_TASK
+from parcelyard.sinks.file_task import store_lines
 from parcelyard.sinks.files import FileTree, csv_files
 from parcelyard.sinks.scratch import CHECKPOINT_DIR, scratch_scope, staged
 from parcelyard.sinks.tables import PartitionedTable
@@ -53,6 +55,21 @@ def test_only_an_oversized_file_comes_in_parts_and_they_sort_in_order(spark, tmp
     assert numbers == [n for n in reversed(range(200)) if n % 10]
 
 
+def test_a_lost_task_leaves_no_half_file_and_its_repeat_finishes_the_work(tmp_path):
+    first = pa.record_batch({"path": ["a.txt", "b.txt"], "line": ["1\n", "2\n"]})
+    second = pa.record_batch({"path": ["b.txt"], "line": ["3\n"]})
+
+    def until_lost():
+        yield first
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(store_lines(tmp_path.as_uri(), b"", until_lost()))
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["a.txt"]
+    list(store_lines(tmp_path.as_uri(), b"", [first, second]))
+    assert [path.read_text() for path in sorted(tmp_path.glob("[!.]*"))] == ["1\n", "2\n3\n"]
+
+
 def test_safe_names_are_distinct_visible_and_short(spark):
     reversible = ["a/b", "a%2Fb", "..", "_a", "a+b c", "x.part=1", "中\n文", "a\\*?{}"]
     texts = [*reversible, "", "长" * 300, "长" * 301]
