@@ -13,7 +13,7 @@ from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.joins import attach
 from parcelyard.operators.labels import DELIVERED, current_labels
 from parcelyard.profiles import SHEET
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 BUYER = ["buyer", "zip5"]
 

@@ -14,7 +14,7 @@ from parcelyard.operators.similarity import MAX_EDITS, near_pairs
 from parcelyard.operators.totals import units
 from parcelyard.operators.uploads import as_parcels
 from parcelyard.profiles import ORDER
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 
 def catalog_gaps(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from parcelyard.operators.groups import first_rows
 from parcelyard.operators.joins import attach, look_up
 from parcelyard.operators.totals import units, units_by_sku
 from parcelyard.profiles import SHEET
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 
 def rolling_demand(lines: DataFrame) -> DataFrame:

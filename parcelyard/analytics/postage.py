@@ -15,7 +15,7 @@ from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.joins import attach, broadcast_if_small
 from parcelyard.operators.percentiles import exact_percentiles
 from parcelyard.operators.routing import with_zip_lists
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 PRICED_BY = ("cost", "carrier", "service", "postal_zone", "weight_oz")
 PEERS = ("carrier", "service", "postal_zone", "pounds")

@@ -12,7 +12,7 @@ from parcelyard.operators.groups import first_rows
 from parcelyard.operators.joins import attach
 from parcelyard.operators.similarity import MAX_EDITS, near_pairs
 from parcelyard.operators.validation import RECIPIENT_KEY
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 
 def review_groups(order_lines: DataFrame) -> DataFrame:

@@ -146,7 +146,7 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--profile", choices=PROFILES, default="all")
     for field in fields(FileInputs):
         option = "--" + field.name.replace("_", "-")
-        daily.add_argument(option, metavar="PATH", help="read this from CSV instead of the tables")
+        daily.add_argument(option, metavar="PATH", help="read these from here instead of the tables")
 
     parser = ArgumentParser(prog="parcelyard", description=__doc__)
     commands = parser.add_subparsers(required=True)

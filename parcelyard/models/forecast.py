@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.cleaning import all_filled
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 HALF_LIFE_DAYS = 28
 

@@ -5,12 +5,15 @@ The cost and transit models expect rows with the flags of ``routing.with_zip_lis
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelyard.analytics.orders import usual_states
 from parcelyard.functions.addresses import address_issue_names, is_po_box
 from parcelyard.functions.parcels import billed_pounds
+from parcelyard.functions.text import zip3
 from parcelyard.models.predictor import Predictor, crossed
+from parcelyard.operators.joins import look_up
 
 PARCEL_COLUMNS = ("carrier", "service", "postal_zone", "weight_oz", "zip")
 SIZE_COLUMNS = ("package_length", "package_width", "package_height")
@@ -40,13 +43,26 @@ def transit_days() -> Predictor:
     return Predictor(target=F.col("transit_days"), traits=_route_traits(), measures=[_zone()])
 
 
-def rejection() -> Predictor:
-    """The risk of refusal, from the form of the address alone, since that is known beforehand.
+class AddressPredictor(Predictor):
+    """Also learns each ZIP area's ``usual_state`` from the training rows, for its traits to use."""
 
-    The rows need ``usual_state``, the state that past labels give for their ZIP area.
-    """
+    def train(self, rows: DataFrame, folder: str) -> None:
+        usual_states(rows).select("zip3", "usual_state").write.parquet(f"{folder}/states")
+        super().train(self._with_usual_state(rows, folder), folder)
+
+    def score(self, rows: DataFrame, folder: str, name: str) -> DataFrame:
+        return super().score(self._with_usual_state(rows, folder), folder, name).select(*rows.columns, name)
+
+    @staticmethod
+    def _with_usual_state(rows: DataFrame, folder: str) -> DataFrame:
+        states = rows.sparkSession.read.schema("zip3 string, usual_state string").parquet(f"{folder}/states")
+        return look_up(rows.withColumn("zip3", zip3("zip")), states, "zip3")
+
+
+def rejection() -> Predictor:
+    """The risk of being ``rejected``, from the form of the address alone, which is known beforehand."""
     address = F.col("address1")
-    return Predictor(
+    return AddressPredictor(
         target=F.col("rejected"),
         traits={
             "issues": F.array_join(address_issue_names(address), " "),

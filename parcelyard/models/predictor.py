@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 HELD_OUT_DAYS = 7
 
@@ -51,8 +51,8 @@ class Predictor:
     measures: Sequence[Column] = ()
     weight: Column | None = None
 
-    def train(self, rows: DataFrame, path: str) -> PipelineModel:
-        """Fit the model, store it at ``path``, and return it as ``PipelineModel.load`` does later."""
+    def train(self, rows: DataFrame, folder: str) -> None:
+        """Fit a model and store it in a new folder, from which any later session can score."""
         # Rows that look alike to the model become one weighted example, so fitting reads few.
         described = self._described(rows).withColumn("label", self.target.cast("double"))
         weight = F.lit(1.0) if self.weight is None else self.weight
@@ -62,11 +62,11 @@ class Predictor:
         )
         examples = staged(examples.withColumn("label", F.col("mean")))
         model = Pipeline(stages=[] if examples.isEmpty() else self._stages()).fit(examples)
-        model.save(path)
-        return PipelineModel.load(path)
+        model.save(f"{folder}/model")
 
-    def score(self, model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-        """Add the prediction, which is never null or negative. A model that saw nothing says 0."""
+    def score(self, rows: DataFrame, folder: str, name: str) -> DataFrame:
+        """Add the stored model's prediction, never null or negative. A model that saw nothing says 0."""
+        model = PipelineModel.load(f"{folder}/model")
         if not model.stages:
             prediction = F.lit(0.0)
         elif self.measures:
@@ -76,6 +76,12 @@ class Predictor:
         scored = model.transform(self._described(rows))
         return scored.select(*rows.columns, F.round(prediction, 6).alias(name))
 
+    def backtest(self, rows: DataFrame, first_day: date, folder: str, name: str) -> DataFrame:
+        """Train on the rows before the day, and score the others."""
+        earlier, held_out = split_at(rows, first_day)
+        self.train(earlier, folder)
+        return self.score(held_out, folder, name)
+
     @property
     def _measure_names(self) -> list[str]:
         return [f"_measure{index}" for index in range(len(self.measures) + 1)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.text import is_us_zip, zip3
 from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.routing import with_zip_lists
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 FIGURES = ["mean_cost", "mean_oz", "mean_zone", "remote_share"]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.operators.component_task import offer_targets
 from parcelyard.operators.joins import attach
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 
 def link_rows(rows: DataFrame, first_key: str, second_key: str) -> DataFrame:

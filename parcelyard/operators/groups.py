@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import attach, broadcast_if_small, key_hash
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import persisted, staged
 
 ROWS_PER_TASK = "spark.parcelyard.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -103,13 +103,13 @@ def split_by_size(
     Measuring reads only the keys. ``sized_like`` is measured instead where it is cheaper to compute
     and its groups are at least as large.
     """
-    measured = rows if sized_like is None else sized_like
-    if all_groups_fit(measured, keys):
-        return [(rows, Groups(keys))]
-    oversized = staged(_oversized(measured, keys))
+    with persisted(_oversized(rows if sized_like is None else sized_like, keys)) as sizes:
+        oversized_rows = sizes.agg(F.sum("_size")).first()[0]
+        if not oversized_rows:
+            return [(rows, Groups(keys))]
+        oversized = broadcast_if_small(staged(sizes.select(*keys)))
     # Slices aim at half the limit, because range bounds are only estimated.
-    slices = math.ceil(2 * oversized.agg(F.sum("_size")).first()[0] / _rows_per_task(rows))
-    oversized = broadcast_if_small(oversized.select(*keys))
+    slices = math.ceil(2 * oversized_rows / _rows_per_task(rows))
     return [
         (attach(rows, oversized, keys, "left_anti"), Groups(keys)),
         (attach(rows, oversized, keys, "left_semi"), OversizedGroups(keys, slices)),

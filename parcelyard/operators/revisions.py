@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.joins import attach, broadcast_if_small
 from parcelyard.profiles import SHEET
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 ORDER_CONTENT = ("sku", "quantity", "recipient", "address1", "address2", "city", "state", "zip")
 

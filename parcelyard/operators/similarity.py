@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import broadcast_if_small
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 1
@@ -28,7 +28,7 @@ def near_pairs(
     """The distinct ``(probe_id, target_id)`` of one block whose texts are within two edits.
 
     Both inputs have the columns ``id``, ``block`` and ``text``. Without ``targets``, the probes are
-    paired with each other, both ways round. A few pairs that are further apart may slip in, so the
+    paired with each other, in both orders. A few pairs that are further apart may slip in, so the
     caller measures the real distance. Pass each text of a block once: copies are all near.
     """
     if targets is not None:

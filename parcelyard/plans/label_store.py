@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.dates import on_days
 from parcelyard.operators.labels import current_labels
 from parcelyard.schemas import typed_columns
-from parcelyard.sinks.scratch import persisted
+from parcelyard.scratch import persisted
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 
 _LATEST = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,14 +57,14 @@ def manifest_files(upload: DataFrame, profile: Profile) -> Files:
     name = F.concat(day_stamp(), F.lit(MANIFEST_SUFFIX))
     order = [key for key in uploads.upload_keys(profile) if key not in profile.batch]
     expected = uploads.label_batches(upload, profile)
-    return Files(expected, profile.batch, name, order, manifest_line(F.col("file_name")))
+    return Files(expected, profile.batch, name, order, manifest_line(F.col("file_name")), costly=True)
 
 
 def report_files(report: DataFrame, kind: str, profile: Profile) -> Files:
     """One file per batch with the report's other columns, sorted from left to right."""
     columns = [name for name in report.columns if name not in profile.batch]
     name = F.concat(day_stamp(), F.lit(f"_{kind}"))
-    return csv_files(report, profile.batch, name, columns, dict(zip(columns, columns)))
+    return replace(csv_files(report, profile.batch, name, columns, dict(zip(columns, columns))), costly=True)
 
 
 def written_manifests(output: BatchOutput) -> DataFrame:

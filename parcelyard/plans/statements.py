@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.analytics.billing import allocate_costs, weekly_charges, with_running_total
 from parcelyard.functions.dates import on_days
-from parcelyard.sinks.scratch import scratch_scope
+from parcelyard.scratch import scratch_scope
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.warehouse import Warehouse
 

@@ -19,7 +19,7 @@ from parcelyard.queries.tracking import (
     LIVE_LABELS_SQL,
     TRACK_ALL_MERCHANTS_SQL,
 )
-from parcelyard.sinks.scratch import scratch_path, staged
+from parcelyard.scratch import scratch_path, staged
 from parcelyard.warehouse import Warehouse
 
 

@@ -15,7 +15,7 @@ from parcelyard.queries.tracking import (
     CURRENT_LABELS_SQL,
     LIVE_LABELS_SQL,
 )
-from parcelyard.sinks.scratch import scratch_path
+from parcelyard.scratch import scratch_path
 from parcelyard.warehouse import Warehouse
 
 

@@ -12,7 +12,7 @@ from parcelyard.plans.order_store import merge_revisions, revision_table
 from parcelyard.plans.shipping import store_findings
 from parcelyard.profiles import SHEET
 from parcelyard.schemas import CELLS
-from parcelyard.sinks.scratch import scratch_path
+from parcelyard.scratch import scratch_path
 from parcelyard.warehouse import Warehouse
 
 FILLED_ROWS_SQL = f"SELECT * FROM order_lines WHERE coalesce({', '.join(CELLS)}) IS NOT NULL"

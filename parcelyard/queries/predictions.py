@@ -2,41 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.analytics.orders import usual_states
 from parcelyard.analytics.service import with_transit_days
-from parcelyard.functions.text import zip3
 from parcelyard.models import labels as label_models
 from parcelyard.models.hand_marks import hand_mark, markable_lines
-from parcelyard.models.predictor import Predictor, first_held_out_day, split_at
+from parcelyard.models.predictor import first_held_out_day
 from parcelyard.models.segments import destination_profiles, segment
 from parcelyard.operators.cleaning import all_filled
-from parcelyard.operators.joins import look_up
 from parcelyard.operators.labels import FAILED
 from parcelyard.operators.routing import with_zip_lists
-from parcelyard.sinks.scratch import scratch_path
+from parcelyard.scratch import scratch_path
 from parcelyard.warehouse import Warehouse
 
 
-def _train_and_score(
-    predictor: Predictor, rows: DataFrame, first_day: date, folder: str, name: str
-) -> DataFrame:
-    earlier, held_out = split_at(rows, first_day)
-    return predictor.score(predictor.train(earlier, f"{folder}/model"), held_out, name)
-
-
 def predict_label_cost(spark: SparkSession, tables: str) -> DataFrame:
     """Postage learned from past labels, to quote a parcel before its label is bought."""
     warehouse = Warehouse(spark, tables)
     labels = warehouse.live_labels(
         "batch_date", "cost", *label_models.PARCEL_COLUMNS, *label_models.SIZE_COLUMNS
     )
-    scored = _train_and_score(
-        label_models.label_cost(),
+    scored = label_models.label_cost().backtest(
         with_zip_lists(labels.where(all_filled("cost")), warehouse.surcharge_zips),
         first_held_out_day(warehouse.label_tracking),
         scratch_path(spark, "label-cost"),
@@ -52,8 +39,7 @@ def predict_transit_days(spark: SparkSession, tables: str) -> DataFrame:
         "batch_date", "ship_date", "tracking_status", "tracking_at", *label_models.PARCEL_COLUMNS
     )
     delivered = with_transit_days(labels).where(all_filled("transit_days"))
-    scored = _train_and_score(
-        label_models.transit_days(),
+    scored = label_models.transit_days().backtest(
         with_zip_lists(delivered, warehouse.surcharge_zips),
         first_held_out_day(warehouse.label_tracking),
         scratch_path(spark, "transit-days"),
@@ -64,21 +50,20 @@ def predict_transit_days(spark: SparkSession, tables: str) -> DataFrame:
 
 def predict_label_rejection(spark: SparkSession, tables: str) -> DataFrame:
     """The risk that the label broker rejects an address, to rank lines for checking."""
-    feed, folder = Warehouse(spark, tables).label_tracking, scratch_path(spark, "rejection")
-    first_day = first_held_out_day(feed)
-    # The states of the ZIP areas are learned too, so they are stored beside the model.
-    usual_states(split_at(feed, first_day)[0]).write.parquet(f"{folder}/usual_states")
-    attempts = feed.withColumns({"zip3": zip3("zip"), "rejected": F.col("status").eqNullSafe(FAILED)})
-    attempts = look_up(attempts, spark.read.parquet(f"{folder}/usual_states"), "zip3")
-    scored = _train_and_score(label_models.rejection(), attempts, first_day, folder, "risk")
+    feed = Warehouse(spark, tables).label_tracking
+    scored = label_models.rejection().backtest(
+        feed.withColumn("rejected", F.col("status").eqNullSafe(FAILED)),
+        first_held_out_day(feed),
+        scratch_path(spark, "rejection"),
+        "risk",
+    )
     return scored.select("feed_row_id", "rejected", "risk")
 
 
 def predict_manual_override(spark: SparkSession, tables: str) -> DataFrame:
     """How likely staff are to mark a line for the special broker, to suggest marks on new sheets."""
     warehouse = Warehouse(spark, tables)
-    scored = _train_and_score(
-        hand_mark(warehouse.rules),
+    scored = hand_mark(warehouse.rules).backtest(
         markable_lines(warehouse),
         first_held_out_day(warehouse.order_lines),
         scratch_path(spark, "hand-marks"),

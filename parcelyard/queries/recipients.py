@@ -8,7 +8,7 @@ from parcelyard.analytics import recipients, sketches
 from parcelyard.analytics.address_repair import propose_repairs
 from parcelyard.operators.cleaning import drop_blank_rows
 from parcelyard.profiles import DAY
-from parcelyard.sinks.scratch import scratch_path
+from parcelyard.scratch import scratch_path
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.warehouse import Warehouse
 

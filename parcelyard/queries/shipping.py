@@ -15,7 +15,7 @@ from parcelyard.profiles import ALL_MERCHANTS, PICK_LIST_ONLY, SHEET, SINGLE_MER
 from parcelyard.queries.orders import LATEST_SHEETS_SQL
 from parcelyard.queries.routing import LINES_WITH_LANES_SQL, SHARED_ROUTES_SQL
 from parcelyard.schemas import SPECIAL_UPLOAD_HEADERS
-from parcelyard.sinks.scratch import scratch_path
+from parcelyard.scratch import scratch_path
 from parcelyard.warehouse import Warehouse
 
 PICK_ORDER_SQL = """

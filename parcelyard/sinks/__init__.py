@@ -1 +1 @@
-"""Where results go: partitioned tables, named files for people and brokers, and scratch space."""
+"""Where results go: partitioned tables, and named files for people and brokers."""

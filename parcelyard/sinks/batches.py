@@ -27,9 +27,9 @@ from parcelyard.filesystem import exists
 from parcelyard.functions.paths import partition_folder, partition_value, path_segment
 from parcelyard.operators.groups import all_groups_fit
 from parcelyard.operators.joins import attach, broadcast_if_small, estimated_bytes
+from parcelyard.scratch import staged
 from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sinks.files import Files, FileTree
-from parcelyard.sinks.scratch import staged
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 from parcelyard.sources.csv_files import read_csv
 from parcelyard.sources.folders import FileSet, Schema, as_struct, no_rows

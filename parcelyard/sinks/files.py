@@ -24,13 +24,17 @@ from parcelyard.filesystem import qualified
 from parcelyard.functions.paths import PART_MARK, safe_name
 from parcelyard.operators.groups import Groups, Order, OversizedGroups, split_by_size
 from parcelyard.operators.joins import key_hash
+from parcelyard.scratch import staged
 from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sinks.file_task import store_lines
 
 
 @dataclass(frozen=True)
 class Files:
-    """One file for each value of ``keys``, named ``stem``, holding a ``line`` per row in ``order``."""
+    """One file for each value of ``keys``, named ``stem``, holding a ``line`` per row in ``order``.
+
+    Large files read their rows several times, so ``costly`` rows are stored first.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
@@ -39,6 +43,7 @@ class Files:
     line: Column
     header: str = ""
     extension: str = ".txt"
+    costly: bool = False
 
 
 def csv_files(
@@ -83,8 +88,11 @@ class FileTree:
         """
         task = partial(store_lines, self._root_uri, files.header.encode())
         stem = F.concat_ws("/", *self._subfolders, F.lit(leaf), self._safe_stem)
-        whole = [(files.rows, Groups(files.keys))]
-        for rows, groups in whole if known_to_fit else split_by_size(files.rows, files.keys):
+        if known_to_fit:
+            by_size = [(files.rows, Groups(files.keys))]
+        else:
+            by_size = split_by_size(staged(files.rows) if files.costly else files.rows, files.keys)
+        for rows, groups in by_size:
             if isinstance(groups, OversizedGroups):
                 rows = groups.sliced(rows, files.order)
                 ending = F.format_string(f"{PART_MARK}%07d{files.extension}", "_slice")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import look_up
 from parcelyard.schemas import text_columns
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 from parcelyard.sources.folders import FileSet
 
 _USUAL_WIDTH = 32

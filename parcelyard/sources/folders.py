@@ -23,7 +23,7 @@ _FOLDERS_LISTED_IN_PLACE = 256
 
 
 def as_struct(schema: Schema) -> StructType:
-    """The schema with every column nullable, as it is after a round trip through files."""
+    """The schema with every column nullable, as it is when read from files."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from parcelyard.sinks.scratch import persisted
+from parcelyard.scratch import persisted
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.sources.folders import Schema, as_struct
 

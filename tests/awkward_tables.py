@@ -146,6 +146,12 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     for row in labels[:40]:
         row.update(zip=make.choice(["99901", "99902-1"]), cost=Decimal(make.choice(["7.02", "9", "4"])))
     special = [make.special_row() for _ in range(60)]
+    # Orders of one line and one label, billed at and around a tenth off a mug's sixteen ounces.
+    for number, ounces in enumerate(["14.39", "14.4", "17.6", "17.61"], 1_000):
+        alone = {"batch_date": DAYS[3], "order_id": f"alone{number}"}
+        orders.append(orders[0] | alone | {"row_id": row_ids.pop(), "sku": "MUG", "quantity": "1"})
+        label = {"feed_row_id": number, "tracking_number": f"T{number}", "status": "Purchased"}
+        labels.append(labels[-1] | alone | label | {"weight_oz": Decimal(ounces)})
     rules = {
         "special_merchant": ["Alder", "007", "007", ""],
         "surcharge_merchant": ["Alder", "商行 "],

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelyard import schemas
+from parcelyard.sources.sheets import REQUIRED_HEADERS
 from parcelyard.warehouse import Warehouse
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
@@ -157,6 +158,23 @@ def write_csv(path: Path, records: Iterable[Sequence], encoding: str = "utf-8")
         csv.writer(file).writerows(records)
 
 
+def write_sheet(
+    root: Path,
+    day: date,
+    name: str,
+    rows: Iterable[Mapping],
+    headers: Sequence[str] = REQUIRED_HEADERS,
+    encoding: str = "utf-8",
+) -> None:
+    path = root / f"{day:%Y_%m_%d}" / f"{day:%Y_%m_%d}_{name}.csv"
+    write_csv(path, [headers, *([row.get(header) for header in headers] for row in rows)], encoding)
+
+
+def write_export(path: Path, *rows: Mapping) -> None:
+    headers = list(schemas.LABEL_EXPORT_HEADERS.values())
+    write_csv(path, [headers, *([row.get(header) for header in headers] for row in rows)])
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """Every file under the folder with its time of change, to show that nothing touched it."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

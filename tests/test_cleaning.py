@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelyard import schemas
 from parcelyard.functions.text import folded, phone_key
 from parcelyard.operators.cleaning import clean_orders, union_merchants
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 from tests.support import frame, sheet_rows, values
 
 BLANK = dict.fromkeys(schemas.CELLS)

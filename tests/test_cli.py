@@ -2,8 +2,7 @@ import pytest
 
 from parcelyard.cli import main
 from parcelyard.plans.tracking import tracking_output
-from tests.support import MONDAY, csv_records, values, write_csv
-from tests.test_sources import write_export, write_sheet
+from tests.support import MONDAY, csv_records, sheet_rows, values, write_csv, write_export, write_sheet
 
 
 def test_a_day_from_csv_files_to_tracked_orders(spark, small_tables, tmp_path):
@@ -11,16 +10,16 @@ def test_a_day_from_csv_files_to_tracked_orders(spark, small_tables, tmp_path):
     write_sheet(tmp_path / "sheets", MONDAY, "Alder", [order, order | {"订单号": "7"}])
     write_csv(tmp_path / "weights.csv", [["sku", "weight", "Length", "Width", "Height"], ["CUP", 0.75]])
     cycle = ["cycle", small_tables, f"{tmp_path}/out", "--days", "2024-03-04"]
-    cycle += ["--sheets", f"{tmp_path}/sheets", "--catalog", f"{tmp_path}/weights.csv"]
-    cycle += ["--tracking-files", f"{tmp_path}/replies"]
+    cycle += ["--catalog", f"{tmp_path}/weights.csv", "--tracking-files", f"{tmp_path}/replies"]
 
-    main(cycle)
+    main([*cycle, "--sheets", f"{tmp_path}/sheets"])
     (upload,) = tmp_path.glob("out/shipping/*/_files/label_uploads/*")
     assert dict(zip(*csv_records(upload)[:2]))["Pounds"] == "1.500"
 
     reply = tmp_path / "replies/2024_03_04" / f"{upload.stem} - Tracking Numbers.xlsx.csv"
     write_export(reply, {"Order ID": "007", "Tracking Number": "T1", "Cost": "4.25"})
-    main([*cycle, "--tracking-only"])
+    main(["load-sheets", f"{tmp_path}/sheets", f"{tmp_path}/loaded"])
+    main([*cycle, "--loaded-sheets", f"{tmp_path}/loaded", "--tracking-only"])
     tracked = tracking_output(spark, f"{tmp_path}/out/tracking").read()
     assert values(tracked, "order_id", "trk_number", "cost") == [("007", "T1", 4.25), ("7", None, None)]
 
@@ -32,6 +31,12 @@ def test_a_query_can_be_listed_and_stored(spark, small_tables, tmp_path, capsys)
     assert "units" in spark.read.parquet(f"{tmp_path}/totals").columns
 
 
+def test_a_stream_catches_up_with_a_tables_folder(spark, tmp_path):
+    sheet_rows(spark, *[{"order_id": "a"}] * 2).write.parquet(f"{tmp_path}/order_lines.parquet")
+    main(["stream", str(tmp_path), f"{tmp_path}/out", "duplicate-alerts"])
+    assert spark.read.parquet(f"{tmp_path}/out/alerts").first().copies == 2
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_day_without_sheets_ends_with_a_message(small_tables, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):

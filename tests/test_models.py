@@ -6,7 +6,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from parcelyard.models.predictor import Predictor
@@ -128,7 +127,7 @@ def test_predictions_survive_odd_rows_and_ignore_the_outcomes(spark, awkward_tab
 @pytest.mark.parametrize("outcomes", [[], [False, False], [True]])
 def test_a_stored_model_with_nothing_to_tell_apart_still_scores(spark, tmp_path, outcomes):
     predictor = Predictor(F.col("happened"), {"kind": F.col("kind")})
-    predictor.train(frame(spark, "happened boolean, kind string", zip(outcomes)), f"{tmp_path}/model")
+    predictor.train(frame(spark, "happened boolean, kind string", zip(outcomes)), str(tmp_path))
     new_rows = frame(spark, "row_id int, kind string", [(1, "unseen"), (2, None)])
-    scored = predictor.score(PipelineModel.load(f"{tmp_path}/model"), new_rows, "score")
+    scored = predictor.score(new_rows, str(tmp_path), "score")
     assert values(scored, "score") == [float(any(outcomes))] * 2

@@ -10,7 +10,7 @@ from parcelyard.queries.orders import sheet_preview
 from parcelyard.queries.routing import route_order_lines
 from parcelyard.queries.steps import join_sku_catalog
 from parcelyard.queries.totals import units_by_sku
-from parcelyard.sinks.scratch import staged
+from parcelyard.scratch import staged
 from tests.support import configured
 
 NO_BROADCASTS_UNASKED = {"spark.sql.autoBroadcastJoinThreshold": -1}

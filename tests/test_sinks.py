@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from parcelyard.filesystem import TemporaryFolder, exists
 from parcelyard.functions.paths import safe_name, unescaped
 from parcelyard.operators.groups import ROWS_PER_TASK
+from parcelyard.scratch import CHECKPOINT_DIR, scratch_scope, staged
 from parcelyard.sinks.file_task import store_lines
 from parcelyard.sinks.files import FileTree, csv_files
-from parcelyard.sinks.scratch import CHECKPOINT_DIR, scratch_scope, staged
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.sources.csv_files import read_csv
 from parcelyard.sources.folders import FileSet
