@@ -10,15 +10,15 @@ from parcelyard.operators.calendar import with_calendar
 from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.groups import first_rows
 from parcelyard.operators.joins import attach, look_up
-from parcelyard.operators.totals import units, units_by_sku
+from parcelyard.operators.totals import units
 from parcelyard.profiles import SHEET
 from parcelyard.scratch import staged
 
 
-def rolling_demand(lines: DataFrame) -> DataFrame:
-    """For every SKU and shipping day: its units, those of the last seven days, and of the seven before."""
+def rolling_demand(daily_units: DataFrame, lines: DataFrame) -> DataFrame:
+    """For every SKU and every day that has lines: its units, the last seven days' and the prior seven's."""
     # A SKU's map has one entry per day, so the calendar bounds it and the windows below.
-    histories = units_by_sku(lines).groupBy("sku").agg(
+    histories = daily_units.groupBy("sku").agg(
         F.map_from_entries(F.collect_list(F.struct("batch_date", "units"))).alias("history")
     )
     days = with_calendar(histories, lines).withColumn("batch_date", F.explode("calendar"))

@@ -16,6 +16,7 @@ from parcelyard.functions.addresses import address_issue_names, has_no_space
 from parcelyard.operators.groups import first_rows, sole_rows
 from parcelyard.operators.joins import attach
 from parcelyard.profiles import ALL_MERCHANTS, DAY, SHEET, Profile
+from parcelyard.scratch import staged
 
 RECIPIENT_KEY = ("store", "recipient", "address1", "zip")
 
@@ -58,6 +59,11 @@ def address_issues(lines: DataFrame) -> DataFrame:
     return lines.withColumn("issue", F.explode(address_issue_names(F.col("address1"))))
 
 
+def checked_cells(lines: DataFrame) -> DataFrame:
+    """A stored copy of just what the report looks at, since each check reads the lines anew."""
+    return staged(lines.select("row_id", *SHEET, "order_id", "quantity", *RECIPIENT_KEY))
+
+
 def validation_report(
     lines: DataFrame, profile: Profile = ALL_MERCHANTS, cells: Sequence[str] = ("order_id",)
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import on_days
+from parcelyard.operators.joins import look_up
 from parcelyard.operators.labels import current_labels
 from parcelyard.schemas import typed_columns
 from parcelyard.scratch import persisted
@@ -47,7 +48,7 @@ def merge_labels(table: PartitionedTable, load: DataFrame) -> DataFrame:
     )
 
     def merged(stored: DataFrame) -> DataFrame:
-        known = stored.join(news, "tracking_number", "left_semi")
+        known = look_up(stored, news.select("tracking_number"), "tracking_number", "left_semi")
         days = distinct_days(known.select("home_date").union(news.select("first_date")), "home_date")
         touched = stored.where(on_days(days, "home_date"))
         return current_labels(

@@ -15,7 +15,8 @@ from parcelyard.warehouse import Warehouse
 
 def sku_rolling_demand(spark: SparkSession, tables: str) -> DataFrame:
     """Daily and seven-day demand for every product, for restocking."""
-    return demand.rolling_demand(Warehouse(spark, tables).lines)
+    warehouse = Warehouse(spark, tables)
+    return demand.rolling_demand(units_by_sku(warehouse.lines_with("sku")), warehouse.lines)
 
 
 SKU_ROLLING_DEMAND_SQL = f"""

@@ -34,7 +34,8 @@ UNIQUE_ORDER_IDS_SQL = f"""
 
 def sheet_findings(spark: SparkSession, tables: str) -> DataFrame:
     """The findings when each sheet is judged alone: those to send back to its merchant."""
-    return validation.validation_report(Warehouse(spark, tables).lines, PICK_LIST_ONLY)
+    lines = validation.checked_cells(Warehouse(spark, tables).lines)
+    return validation.validation_report(lines, PICK_LIST_ONLY)
 
 
 SHEET_FINDINGS_SQL = VALIDATION_REPORT_SQL.replace(
@@ -44,7 +45,7 @@ SHEET_FINDINGS_SQL = VALIDATION_REPORT_SQL.replace(
 
 def remaining_orders(spark: SparkSession, tables: str) -> DataFrame:
     """The lines that no check flagged, whose labels can be bought without a second look."""
-    lines = Warehouse(spark, tables).lines
+    lines = validation.checked_cells(Warehouse(spark, tables).lines)
     sound = routing.remaining_orders(lines, validation.validation_report(lines))
     return sound.select("row_id", *SHEET, "order_id")
 
