@@ -42,15 +42,7 @@ def allocate_costs(
     def apportion(rows: DataFrame, orders: Groups) -> DataFrame:
         rows = orders.beside(rows, order_postage(returned_labels))
         rows = orders.total(rows, "order_weight", F.sum(weight))
-        # Cents times a quantity can pass 64 bits.
-        claim = F.col("order_cents").cast("decimal(19,0)") * weight
-        remainder = F.pmod(claim, F.col("order_weight"))
-        rows = rows.withColumns(
-            {
-                "share": F.call_function("div", claim - remainder, F.col("order_weight")),
-                "remainder": remainder,
-            }
-        )
+        rows = rows.withColumns(_share_and_remainder(F.col("order_cents"), weight, F.col("order_weight")))
         rows = orders.number(rows, "rank", [F.desc("remainder"), F.asc("row_id")])
         rows = orders.total(rows, "shared_out", F.sum("share"))
         extra_cent = F.col("rank") <= F.col("order_cents") - F.col("shared_out")
@@ -61,6 +53,20 @@ def allocate_costs(
     return allocated.select(*lines.columns, "order_cents", "line_cents")
 
 
+def _share_and_remainder(amount: Column, part: Column, whole: Column) -> dict[str, Column]:
+    """``amount × part / whole``, rounded down.
+
+    The product can pass 64 bits. Wider numbers are slow, so an order's only line is spared them.
+    """
+    claim = amount.cast("decimal(19,0)") * part
+    remainder = F.pmod(claim, whole)
+    share = F.call_function("div", claim - remainder, whole)
+    return {
+        "share": F.when(part == whole, amount).otherwise(share),
+        "remainder": F.when(part == whole, 0).otherwise(remainder.cast("bigint")),
+    }
+
+
 def weekly_charges(allocated: DataFrame, rules: RuleLists) -> DataFrame:
     """Each merchant's postage and handling per week. Handling is due once per line with a label."""
     handling = pricing.unit_surcharge(F.col("merchant"), F.col("sku"), F.col("quantity"), rules)

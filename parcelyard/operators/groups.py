@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import attach, broadcast_if_small, key_hash
@@ -90,6 +90,10 @@ class OversizedGroups(Groups):
         )
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def all_groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether no group has more rows than one task should handle."""
     return _oversized(rows, keys).isEmpty()
@@ -100,19 +104,21 @@ def split_by_size(
 ) -> list[tuple[DataFrame, Groups]]:
     """The rows of the ordinary groups and, if there are any, those of the oversized groups.
 
-    Measuring reads only the keys. ``sized_like`` is measured instead where it is cheaper to compute
-    and its groups are at least as large.
+    Measuring reads only the keys. ``sized_like`` is measured instead, by those of the keys that it
+    has, where it is cheaper to compute and its groups are at least as large.
     """
-    with persisted(_oversized(rows if sized_like is None else sized_like, keys)) as sizes:
+    measured = rows if sized_like is None else sized_like
+    by = [key for key in keys if key in measured.columns]
+    with persisted(_oversized(measured, by)) as sizes:
         oversized_rows = sizes.agg(F.sum("_size")).first()[0]
         if not oversized_rows:
             return [(rows, Groups(keys))]
-        oversized = broadcast_if_small(staged(sizes.select(*keys)))
+        oversized = broadcast_if_small(staged(sizes.select(*by)))
     # Slices aim at half the limit, because range bounds are only estimated.
-    slices = math.ceil(2 * oversized_rows / _rows_per_task(rows))
+    slices = math.ceil(2 * oversized_rows / rows_per_task(rows.sparkSession))
     return [
-        (attach(rows, oversized, keys, "left_anti"), Groups(keys)),
-        (attach(rows, oversized, keys, "left_semi"), OversizedGroups(keys, slices)),
+        (attach(rows, oversized, by, "left_anti"), Groups(keys)),
+        (attach(rows, oversized, by, "left_semi"), OversizedGroups(keys, slices)),
     ]
 
 
@@ -159,10 +165,6 @@ def sole_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.where(F.col("_copies") == 1).select(*keys, "_row.*").select(*rows.columns)
 
 
-def _rows_per_task(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-
-
 def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > _rows_per_task(rows))
+    return sizes.where(F.col("_size") > rows_per_task(rows.sparkSession))

@@ -6,7 +6,7 @@ never split, shuffled or put together again. That also lets the same code run on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,6 @@ from parcelyard.profiles import (
     SPECIAL_BROKER,
     SPECIAL_STATES,
     HandMarks,
-    Lane,
     Profile,
 )
 from parcelyard.rules import RuleLists
@@ -115,18 +114,14 @@ def lane(rules: RuleLists, profile: Profile) -> Column:
 
 def stamp_carrier(lines: DataFrame, profile: Profile) -> DataFrame:
     """Set broker, carrier and ``lane_rank`` from the lane, and leave the tracking number empty."""
-
-    def by_lane(value: Callable[[Lane], Column]) -> Column:
-        return F.coalesce(
-            *(F.when(F.col("lane") == lane.name, value(lane)) for lane in profile.lanes)
-        )
-
+    lanes = profile.lanes
+    rank = F.array_position(F.lit([lane.name for lane in lanes]), F.col("lane")).cast("int")
     return lines.withColumns(
         {
-            "broker": by_lane(lambda lane: F.lit(lane.broker) if lane.broker else F.col("broker")),
-            "carrier": by_lane(lambda lane: F.lit(lane.carrier)),
+            "lane_rank": rank,
+            "broker": F.coalesce(F.elt(rank, *(F.lit(lane.broker) for lane in lanes)), "broker"),
+            "carrier": F.elt(rank, *(F.lit(lane.carrier) for lane in lanes)),
             "tracking_no": F.lit(""),
-            "lane_rank": by_lane(lambda lane: F.lit(profile.lanes.index(lane))),
         }
     )
 

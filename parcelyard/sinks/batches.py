@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelyard.filesystem import exists
 from parcelyard.functions.paths import partition_folder, partition_value, path_segment
-from parcelyard.operators.groups import all_groups_fit
+from parcelyard.operators.groups import all_groups_fit, rows_per_task
 from parcelyard.operators.joins import attach, broadcast_if_small, estimated_bytes
 from parcelyard.scratch import staged
 from parcelyard.session import MANY_SMALL_FILES, preferring
@@ -40,9 +40,7 @@ MakeFiles = Callable[[DataFrame], Iterable[tuple[str, Files]]]
 Progress = Callable[[str], None]
 
 _RUN = StructField("run", LongType())
-
-# In a run on less input than this, opening files costs more than moving rows.
-_SMALL_RUN_BYTES = 256 * 1024 * 1024
+_BYTES_PER_SHEET_ROW = 256
 
 
 def log_progress(kind: str) -> None:
@@ -75,7 +73,8 @@ class BatchOutput:
         ``progress`` is told each kind of file before it is written.
         """
         run, rerun = time.time_ns(), self._table.exists()
-        small = estimated_bytes(sheet_rows) < _SMALL_RUN_BYTES
+        # In a small run, opening files costs more than moving rows, so it keeps its files few.
+        small = estimated_bytes(sheet_rows) < rows_per_task(self.spark) * _BYTES_PER_SHEET_ROW
         batches = self._record(sheet_rows.select(*self.batch).distinct(), run, "started")
         self._table.replace(rows.withColumn("run", F.lit(run)), clustered=clustered and not small)
         if rerun:
