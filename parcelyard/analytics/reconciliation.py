@@ -13,6 +13,7 @@ from parcelyard.operators.groups import Groups, within_groups
 from parcelyard.operators.joins import attach, broadcast_if_small
 from parcelyard.operators.labels import live_labels
 from parcelyard.profiles import FILE, ORDER, SHEET
+from parcelyard.scratch import staged
 
 
 def reconcile_manifests(manifests: DataFrame, label_feed: DataFrame) -> DataFrame:
@@ -73,21 +74,21 @@ def orphan_labels(returned_labels: DataFrame, order_lines: DataFrame) -> DataFra
         .agg(F.min("row_id").alias("row_id"))
     )
     labels = returned_labels.where(all_filled("tracking_number"))
-    orphans = attach(labels, order_days, ORDER, "left_anti")
-    label = ["batch_date", "broker", "tracking_number", "order_id"]
-    # An id has one row per sheet here, however many lines it is on.
-    sightings = order_days.withColumnRenamed("batch_date", "order_date")
+    orphans = staged(
+        attach(labels, order_days, ORDER, "left_anti")
+        .groupBy("batch_date", "broker", "tracking_number", "order_id")
+        .agg(F.max("cost").cast("double").alias("cost"))
+    )
+    # An id has one row per sheet and one per day here, however many lines and labels it is on.
+    sightings = order_days.withColumnsRenamed({"batch_date": "order_date", "merchant": "order_merchant"})
     age = F.datediff("batch_date", "order_date")
-    closest = F.min(F.when(age > 0, F.struct(age, "row_id", "order_date", "merchant")))
-    return (
-        attach(orphans.select(*label, "cost"), sightings, ["order_id"])
-        .groupBy(*label)
-        .agg(
-            F.max("cost").cast("double").alias("cost"),
-            closest["order_date"].alias("order_date"),
-            closest["merchant"].alias("order_merchant"),
-        )
+    closest = (
+        attach(orphans.select(*ORDER).distinct(), sightings, ["order_id"], "inner")
+        .where(age > 0)
+        .groupBy(*ORDER)
+        .agg(F.min_by(F.struct("order_date", "order_merchant"), F.struct(age, "row_id")).alias("order"))
     )
+    return attach(orphans, closest, ORDER).select(*orphans.columns, "order.*")
 
 
 def mangled_id_matches(returned_labels: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One shipping run generates more classes than the default cache holds for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than a small day's whole run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -20,6 +20,7 @@ from tests.support import configured
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the JVM's optimizing compiler, or a full plan in text.
         "spark.driver.extraJavaOptions": (
