@@ -14,7 +14,7 @@ from parcelyard.functions.dates import on_days
 from parcelyard.operators.joins import look_up
 from parcelyard.operators.labels import current_labels
 from parcelyard.schemas import typed_columns
-from parcelyard.scratch import persisted
+from parcelyard.scratch import scratch_scope, staged
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 
 _LATEST = {
@@ -38,14 +38,14 @@ def label_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, CURRENT_LABELS, ["home_date"])
 
 
+@scratch_scope()
 def merge_labels(table: PartitionedTable, load: DataFrame) -> DataFrame:
     """Insert a load's new tracking numbers and update the known ones; the newest row wins.
 
     Loads may come in any order and more than once. Returns the rows of the rewritten partitions.
     """
-    news = current_labels(
-        load, *_LATEST, first_received_at=F.min("received_at"), first_date=F.min("batch_date")
-    )
+    firsts = {"first_received_at": F.min("received_at"), "first_date": F.min("batch_date")}
+    news = staged(current_labels(load, *_LATEST, **firsts))
 
     def merged(stored: DataFrame) -> DataFrame:
         known = look_up(stored, news.select("tracking_number"), "tracking_number", "left_semi")
@@ -58,5 +58,4 @@ def merge_labels(table: PartitionedTable, load: DataFrame) -> DataFrame:
             home_date=F.coalesce(F.min("home_date"), F.min("first_date")),
         )
 
-    with persisted(news):
-        return table.merge(merged)
+    return table.merge(merged)
