@@ -120,8 +120,7 @@ def _query(args: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     """List the named queries."""
-    for name, query in sorted(all_queries().items()):
-        print(f"{name:30}{query.__doc__}")
+    print("".join(f"{name:30}{query.__doc__}\n" for name, query in sorted(all_queries().items())), end="")
 
 
 def _warehouse(args: Namespace) -> Warehouse:
