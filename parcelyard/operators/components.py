@@ -9,11 +9,14 @@ finished components drop out.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.component_task import offer_targets
-from parcelyard.operators.joins import attach
+from parcelyard.operators.groups import rows_per_task
+from parcelyard.operators.joins import attach, broadcast_if_small
 from parcelyard.scratch import staged
 
 
@@ -40,8 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = staged(_distinct_edges(edges))
-    while not edges.isEmpty():
-        merge = staged(_merge_targets(edges, seed=len(merges)))
+    while remaining := edges.count():
+        # The more edges a task sees together, the further it merges them in one pass.
+        tasks = math.ceil(remaining / rows_per_task(edges.sparkSession))
+        merge = staged(_merge_targets(edges.coalesce(tasks), seed=len(merges)))
         merges.append(merge)
         edges = staged(_distinct_edges(_follow(_follow(edges, "a", merge), "b", merge)))
     if not merges:
@@ -68,5 +73,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those that they were merged into, if any."""
     targets = merge.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    moved = attach(rows, targets, [column])
+    moved = attach(rows, broadcast_if_small(targets), [column])
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +23,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/parcelyard/{purpose}-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """The same rows, read from a scratch table. This cuts the lineage and reveals their true size.
-
-    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
-    """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, scratch_path(spark, "staged"))
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder that lasts until the enclosing :func:`scratch_scope` ends, or else the application."""
+    folder = TemporaryFolder(spark, scratch_path(spark, purpose))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """The same rows, read from a scratch folder. This cuts the lineage and reveals their true size."""
+    return _stage(rows)[0]
+
+
+def staged_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the staged result of the last, and keep no table longer than it is needed."""
+    spent = None
+    for step in steps:
+        with ExitStack() as scope:
+            rows, folder = _stage(_within(scope, step, rows))
+        if spent:
+            spent.remove()
+        spent = folder
+    return rows
 
 
 @contextmanager
@@ -43,6 +56,17 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def keeping_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job stage its result, and give back the space of all that it staged on the way."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with ExitStack() as scope:
+            return staged(_within(scope, job, *args, **kwargs))
+
+    return run
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the few actions that share them. A lost executor's part is recomputed."""
@@ -52,6 +76,21 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stage(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "staged")
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
+def _within(scope: ExitStack, job: Callable[..., DataFrame], /, *args, **kwargs) -> DataFrame:
+    outer = _scope.set(scope)
+    try:
+        return job(*args, **kwargs)
+    finally:
+        _scope.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -59,5 +98,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelyard-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="parcelyard-")
