@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.cleaning import all_filled
+from parcelyard.operators.joins import attach
 from parcelyard.scratch import staged
 
 HALF_LIFE_DAYS = 28
 
-# Units on one line beyond this are a one-off bulk order, which says nothing about next week.
-USUAL_QUANTITY_LIMIT = 6
-
 
 def forecast_units(history: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """``(sku, batch_date, forecast)`` for every SKU in the past lines and each of the coming days.
@@ -23,12 +21,7 @@ def forecast_units(history: DataFrame, first_day: date, days: int = 7) -> DataFr
     to show it. So the forecast is the lines expected on that weekday, times the SKU's units per
     line of the warehouse. Both favour recent weeks.
     """
-    usual_units = F.least(F.greatest("quantity", F.lit(0)), F.lit(USUAL_QUANTITY_LIMIT))
-    daily = staged(
-        history.groupBy("batch_date", "sku").agg(
-            F.count("*").alias("lines"), F.sum(usual_units).alias("units")
-        )
-    )
+    daily = staged(_usual_sales(history))
     daily = daily.withColumn("last_day", daily.agg(F.max("batch_date")).scalar())
     sales = daily.where(all_filled("sku")).groupBy("sku").agg(_recent_sum("units"))
     coming = [first_day + timedelta(ahead) for ahead in range(days)]
@@ -40,6 +33,19 @@ def forecast_units(history: DataFrame, first_day: date, days: int = 7) -> DataFr
     return sales.select("sku", F.inline(F.array(*outlook)))
 
 
+def _usual_sales(history: DataFrame) -> DataFrame:
+    """Each day's ``lines`` and ``units`` per SKU, without the excess of one-off bulk orders.
+
+    What is usual comes from the SKU's own past: the median, over its days, of the day's largest line.
+    """
+    sizes = staged(history.groupBy("batch_date", "sku", F.greatest("quantity", F.lit(0)).alias("size")).count())
+    largest = sizes.groupBy("batch_date", "sku").agg(F.max("size").alias("size"))
+    usual = largest.groupBy("sku").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY size)").alias("usual"))
+    return attach(sizes, usual, ["sku"]).groupBy("batch_date", "sku").agg(
+        F.sum("count").alias("lines"), F.sum(F.col("count") * F.least("size", "usual")).alias("units")
+    )
+
+
 def _recent_sum(name: str) -> Column:
     age = F.datediff("last_day", "batch_date")
     return F.sum(F.col(name) * F.pow(0.5, age / HALF_LIFE_DAYS)).alias(name)

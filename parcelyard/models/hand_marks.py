@@ -33,7 +33,7 @@ def hand_mark(rules: RuleLists) -> Predictor:
             "rule": by_rule,
             "obedience": crossed("merchant", by_rule),
             "remote": F.col("remote"),
-            "quantity": F.least("quantity", F.lit(4)),
+            "quantity": F.col("quantity"),
             "weight_class": F.ceil(F.log2("pounds")),
         },
     )

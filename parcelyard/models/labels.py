@@ -18,9 +18,8 @@ from parcelyard.operators.joins import look_up
 PARCEL_COLUMNS = ("carrier", "service", "postal_zone", "weight_oz", "zip")
 SIZE_COLUMNS = ("package_length", "package_width", "package_height")
 
-# What is assumed of a parcel whose figure is missing, and the range in which a figure is believed.
-_USUAL_POUNDS, _POUNDS_RANGE = 2, (1, 150)
-_USUAL_ZONE, _ZONE_RANGE = 4, (1, 9)
+# What is assumed of a parcel whose figure is missing or not positive.
+_USUAL_POUNDS, _USUAL_ZONE = 2, 4
 
 
 def label_cost() -> Predictor:
@@ -28,7 +27,7 @@ def label_cost() -> Predictor:
 
     Errors are weighed relative to the cost, so the odd label billed far too high barely counts.
     """
-    pounds = _bounded(billed_pounds(F.col("weight_oz")), _USUAL_POUNDS, _POUNDS_RANGE)
+    pounds = _or_usual(billed_pounds(F.col("weight_oz")), _USUAL_POUNDS)
     zone, girth = _zone(), F.log1p(F.greatest(*SIZE_COLUMNS))
     return Predictor(
         target=F.col("cost"),
@@ -85,12 +84,11 @@ def _route_traits() -> dict[str, Column]:
 
 
 def _zone() -> Column:
-    return _bounded(F.col("postal_zone"), _USUAL_ZONE, _ZONE_RANGE)
+    return _or_usual(F.col("postal_zone"), _USUAL_ZONE)
 
 
-def _bounded(value: Column, usual: int, limits: tuple[int, int]) -> Column:
-    low, high = map(F.lit, limits)
-    return F.least(F.greatest(F.coalesce(value, F.lit(usual)), low), high)
+def _or_usual(value: Column, usual: int) -> Column:
+    return F.when(value > 0, value).otherwise(usual)
 
 
 def _form(text: Column) -> Column:

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Interaction, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, Interaction, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,9 @@ from parcelyard.scratch import staged
 
 HELD_OUT_DAYS = 7
 
+_HASHED_FEATURES = 1 << 16
+_EVERY_VALUE = 2**31 - 1
+
 
 def first_held_out_day(rows: DataFrame) -> date:
     """The first of the seven calendar days that end on the rows' last ``batch_date``."""
@@ -40,10 +43,9 @@ def crossed(*values: Column | str) -> Column:
 class Predictor:
     """What to predict, and from what.
 
-    ``traits`` are categories. Only the most widespread values are learned, which bounds the model's size;
-    a rare or unseen value has no effect. With ``measures``, the target is an amount, and every trait
-    value gets its own slope for each measure. Without, the target is an event, and the prediction
-    its probability.
+    ``traits`` are categories. Every value is learned, however rare. With ``measures``, the target is an
+    amount, and each value gets its own slope for each measure. Without, the target is an event and the
+    prediction its probability; the values are then hashed, which bounds the model's size.
     """
 
     target: Column
@@ -99,13 +101,13 @@ class Predictor:
     def _stages(self) -> list[Estimator]:
         if not self.measures:
             return [
-                CountVectorizer(inputCol="_traits", outputCol="features", vocabSize=4_096),
+                HashingTF(inputCol="_traits", outputCol="features", numFeatures=_HASHED_FEATURES),
                 LogisticRegression(regParam=1e-4, standardization=False, maxIter=30, weightCol="weight"),
             ]
-        # Few enough features for the normal equations, which take a single pass over the rows.
+        # Carriers and services are few, so Spark can use the normal equations, which take a single pass.
         return [
-            CountVectorizer(inputCol="_traits", outputCol="_flags", vocabSize=64),
+            CountVectorizer(inputCol="_traits", outputCol="_flags", vocabSize=_EVERY_VALUE),
             VectorAssembler(inputCols=self._measure_names, outputCol="_measures"),
             Interaction(inputCols=["_flags", "_measures"], outputCol="features"),
-            LinearRegression(regParam=1e-3, solver="normal", weightCol="weight"),
+            LinearRegression(regParam=1e-3, weightCol="weight"),
         ]

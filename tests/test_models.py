@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcelyard.models.forecast import forecast_units
 from parcelyard.models.predictor import Predictor
 from parcelyard.models.segments import FIGURES
 from parcelyard.queries import predictions
 from parcelyard.queries.demand import forecast_sku_units
-from parcelyard.queries.routing import IS_REMOTE_SQL
+from parcelyard.queries.orders import FILLED_ROWS_SQL
+from parcelyard.queries.routing import IS_REMOTE_SQL, in_list_sql
 from parcelyard.queries.totals import UNITS_BY_SKU_SQL
 from parcelyard.queries.tracking import LIVE_LABELS_SQL
-from tests.support import assert_equals_sql, bag, frame, run_sql, values
+from tests.support import MONDAY, assert_equals_sql, bag, frame, run_sql, values
 
 LAST_WEEK = "batch_date > (SELECT max(batch_date) FROM {}) - 7"
 LAST_LABELS, LAST_ORDERS = LAST_WEEK.format("label_tracking"), LAST_WEEK.format("order_lines")
@@ -48,12 +50,47 @@ def test_amounts_beat_the_median(spark, medium_tables, query, target, best_share
     assert error <= best_share * sum(abs(real - median) for _, real, _ in rows)
 
 
+REJECTIONS = f"SELECT feed_row_id, status IS NOT DISTINCT FROM 'Error' FROM label_tracking WHERE {LAST_LABELS}"
+MARKS = f"""
+    SELECT row_id, broker IS NOT DISTINCT FROM '水' FROM ({FILLED_ROWS_SQL})
+    WHERE has_broker_column AND {in_list_sql("merchant", "special_merchant")} AND {LAST_ORDERS}
+"""
+
+
 @pytest.mark.parametrize(
-    ("query", "least_area"),
-    [(predictions.predict_label_rejection, 0.75), (predictions.predict_manual_override, 0.8)],
+    ("query", "outcomes", "least_area"),
+    [(predictions.predict_label_rejection, REJECTIONS, 0.75), (predictions.predict_manual_override, MARKS, 0.8)],
+    ids=["rejections", "marks"],
 )
-def test_events_are_ranked_well(spark, medium_tables, query, least_area):
-    assert area_under_curve(query(spark, medium_tables).collect()) >= least_area
+def test_events_are_ranked_well(spark, medium_tables, query, outcomes, least_area):
+    rows = query(spark, medium_tables).collect()
+    assert bag(row[:2] for row in rows) == bag(run_sql(medium_tables, outcomes).fetchall())
+    assert area_under_curve(rows) >= least_area
+
+
+def test_the_last_weeks_marks_affect_no_score(spark, medium_tables, tmp_path):
+    for path in Path(medium_tables).iterdir():
+        if path.stem != "order_lines":
+            (tmp_path / path.name).symlink_to(path)
+    turned = f"if({LAST_ORDERS} AND sku NOTNULL, if(broker = '水', NULL, '水'), broker) AS broker"
+    run_sql(medium_tables, f"SELECT * REPLACE ({turned}) FROM order_lines").write_parquet(f"{tmp_path}/order_lines.parquet")
+    real, changed = (sorted(predictions.predict_manual_override(spark, str(t)).collect()) for t in (medium_tables, tmp_path))
+    assert [row.marked for row in real] != [row.marked for row in changed]
+    assert [row.score for row in real] == pytest.approx([row.score for row in changed], abs=1e-4)
+
+
+def test_steady_large_lines_are_forecast_and_a_single_bulk_order_is_not(spark):
+    past = [MONDAY - timedelta(back) for back in range(1, 22)]
+    lines = [(day, "CASE", 24) for day in past] + [(day, "MUG", 500 if day == past[0] else 1) for day in past]
+    forecast = forecast_units(frame(spark, "batch_date date, sku string, quantity int", lines), MONDAY)
+    assert values(forecast, "forecast", by="sku") == pytest.approx([24] * 7 + [1] * 7)
+
+
+def test_the_rarest_of_thousands_of_trait_values_is_learned(spark, tmp_path):
+    rows = [(False, f"common {number}", 2.0) for number in range(5000)] + [(True, "rare", 50.0)]
+    predictor = Predictor(F.col("happened"), {"kind": F.col("kind")}, weight=F.col("copies"))
+    predictor.train(frame(spark, "happened boolean, kind string, copies double", rows), str(tmp_path))
+    assert predictor.score(frame(spark, "kind string", [("rare",)]), str(tmp_path), "score").first().score > 0.5
 
 
 def test_the_forecast_beats_each_skus_daily_mean(spark, medium_tables):
