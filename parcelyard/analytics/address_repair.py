@@ -17,14 +17,20 @@ from parcelyard.scratch import staged
 
 BUYER = ["buyer", "zip5"]
 
+# Words after which a number belongs to a unit or to a road, and is no house number.
+_UNITS = "apartment|apt|bldg|box|building|dept|fl|floor|lot|no|rm|room|space|spc|ste|suite|trailer|trlr|unit"
+_ROADS = "cr|fm|highway|hwy|interstate|loop|route|rr|rt|rte|sr|us"
+_ROAD_KEEPERS = "co|county|farm|forest|market|private|ranch|range|state|township|twp"
+_TAKES_A_NUMBER = rf"(?i:(?:.*\W)?(?:{_UNITS}|{_ROADS}|(?:{_ROAD_KEEPERS})\.? (?:road|rd))|avenue|ave|road|rd|street)"
+
 # Slips of typing and pasting, as (pattern, replacement), applied in this order.
 _MENDS = (
     (CITY_TOKEN, ""),
     (r"[\p{Z}\s]+", " "),
     (r"\A[^\p{L}\p{Nd}]+| \z", ""),
     (r"(?i)\Ap[.-]*o[.-]*box(\d+)\z", "PO Box $1"),
-    (r"\A(\p{L}.*) (\d+\p{L}?)\z", "$2 $1"),
-    (r"\A([\p{Nd}-]+)(\p{L}{2})", "$1 $2"),
+    (rf"\A(?!{_TAKES_A_NUMBER}\.? \w+\z)(\p{{L}}.*[\p{{L}}.]) (\d+\p{{L}}?)\z", "$2 $1"),
+    (r"\A([\p{Nd}-]++)(?!(?i:st|nd|rd|th)\b)(\p{L}{2})", "$1 $2"),
     (r"\A(\p{Nd}+)(\p{L}) (.*)\z", "$1 $3 Unit $2"),
 )
 
@@ -45,7 +51,8 @@ def propose_repairs(lines: DataFrame, label_feed: DataFrame) -> DataFrame:
 
     - ``same_address``: the buyer's other orders or delivered labels have this house and street;
     - ``usual_address``: the buyer's best attested address, if the line contradicts it in nothing;
-    - ``mended``: the line's own text with the common slips undone;
+    - ``mended``: the line's own text with the common slips undone, which leaves ordinals and the
+      numbers of units and roads alone;
     - ``none``: there is no proposal.
 
     ``delivered_labels`` and ``other_lines`` count the evidence for the first two.
