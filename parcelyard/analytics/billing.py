@@ -69,8 +69,8 @@ def _share_and_remainder(amount: Column, part: Column, whole: Column) -> dict[st
 
 def weekly_charges(allocated: DataFrame, rules: RuleLists) -> DataFrame:
     """Each merchant's postage and handling per week. Handling is due once per line with a label."""
-    handling = pricing.unit_surcharge(F.col("merchant"), F.col("sku"), F.col("quantity"), rules)
-    charged = allocated.withColumn("handling", F.when(all_filled("line_cents"), cents(handling)))
+    charged = pricing.with_unit_surcharge(allocated, rules)
+    charged = charged.withColumn("handling", F.when(all_filled("line_cents"), cents(F.col("handling"))))
     return charged.groupBy("merchant", week_start("batch_date").alias("week_start")).agg(
         F.count("*").alias("lines"),
         F.count("line_cents").alias("billed_lines"),
@@ -88,7 +88,7 @@ def with_running_total(charges: DataFrame) -> DataFrame:
 def special_broker_bill(special_feed: DataFrame, rules: RuleLists) -> DataFrame:
     """What the special broker's distinct labels cost each day, by tier and at the flat price."""
     labels = (
-        special_feed.withColumn("price", pricing.tiered_tariff(F.col("item_label"), rules))
+        pricing.with_tiered_tariff(special_feed, rules)
         .groupBy("batch_date", "tracking_number")
         .agg(F.count("*").alias("rows"), F.max("price").alias("price"))
     )

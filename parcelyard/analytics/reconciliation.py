@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.analytics.orders import first_line_of_order
 from parcelyard.functions.dates import days_between
+from parcelyard.functions.parcels import item_label
 from parcelyard.functions.text import folded, zip5
 from parcelyard.operators.cleaning import all_filled
 from parcelyard.operators.groups import Groups, within_groups
@@ -109,15 +110,31 @@ def mangled_id_matches(returned_labels: DataFrame, order_lines: DataFrame) -> Da
     return matched.select("batch_date", "broker", "tracking_number", "order_id", "matched_order_id")
 
 
-def labels_to_void(changes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Live labels of orders that a corrected sheet removed or changed.
+def labels_to_void(labels: DataFrame, superseded_lines: DataFrame, standing_lines: DataFrame) -> DataFrame:
+    """The labels that fit a line of a replaced sheet and no line that still stands, each once.
 
-    A label from a merchant's own folder answers only to that merchant's corrections.
+    A label fits a cleaned line with its day, order id, person, street and ZIP, unless it lies in another
+    merchant's folder or is stamped with another item. ``change`` says whether the order was ``removed``
+    from the merchant's sheet or only ``changed``.
     """
-    withdrawn = changes.where(F.col("change") != "added").select(*SHEET, "order_id", "change")
-    candidates = attach(labels.withColumnRenamed("merchant", "folder"), withdrawn, ORDER, "inner")
-    return candidates.where(F.coalesce("folder", "merchant") == F.col("merchant")).select(
-        "tracking_number", *SHEET, "order_id", "change", F.col("cost").cast("double")
+    destination = [*ORDER, *_destination()]
+    labels = labels.withColumnRenamed("merchant", "folder").withColumns(_destination())
+    stamped = F.concat(F.lit(" "), "rubber_stamp").endswith(F.concat(F.lit(" "), "item"))
+    fits = F.coalesce(F.col("folder") == F.col("merchant"), F.lit(True)) & F.coalesce(stamped, F.lit(True))
+
+    def fitting(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+        item = item_label(F.col("sku"), F.col("quantity")).alias("item")
+        parcels = lines.where(all_filled("order_id")).withColumns(_destination()).select(*destination, "merchant", item)
+        return attach(candidates, parcels.distinct(), destination, "inner").where(fits)
+
+    doubtful = fitting(labels, superseded_lines).groupBy(*labels.columns).agg(F.min("merchant").alias("owner"))
+    doubtful = staged(doubtful)
+    needed = fitting(doubtful, standing_lines).select("tracking_number")
+    void = doubtful.join(needed, "tracking_number", "left_anti").withColumnRenamed("owner", "merchant")
+    order = [*SHEET, "order_id"]
+    standing_orders = standing_lines.select(*order, F.lit("changed").alias("change")).distinct()
+    return attach(void, standing_orders, order).fillna("removed", ["change"]).select(
+        "tracking_number", *order, "change", F.col("cost").cast("double")
     )
 
 
@@ -145,7 +162,7 @@ def address_mismatches(labels: DataFrame, order_lines: DataFrame) -> DataFrame:
 
     The flags say what differs from the order's first line. Case and spacing are no difference.
     """
-    compared = {"recipient": folded("recipient"), "address": folded("address1"), "zip": zip5("zip")}
+    compared = _destination()
     lines = order_lines.where(all_filled("order_id")).withColumns(compared)
     labels = labels.where(all_filled("order_id")).withColumns(compared)
     destination = [*ORDER, *compared]
@@ -159,5 +176,9 @@ def address_mismatches(labels: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
 
 
+def _destination() -> dict[str, Column]:
+    return {"recipient": folded("recipient"), "address": folded("address1"), "zip": zip5("zip")}
+
+
 def _listed_files(manifests: DataFrame) -> DataFrame:
     return manifests.select(*FILE).distinct().withColumn("listed", F.lit(True))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from parcelyard import schemas
 from parcelyard.plans import reruns
-from parcelyard.plans.cycle import run_cycle
+from parcelyard.plans.broker_uploads import write_follow_up_uploads
+from parcelyard.plans.cycle import FOLLOW_UP, report_file_problems, run_cycle
 from parcelyard.plans.inputs import FileInputs
-from parcelyard.plans.order_store import load_sheets, sheet_table
+from parcelyard.plans.order_store import load_sheets, sheet_table, stack_sheets, stacked_table
 from parcelyard.plans.shipping import ship
-from parcelyard.plans.statements import write_statements
+from parcelyard.plans.statements import Accounts, write_statements
 from parcelyard.plans.tracking import track
 from parcelyard.profiles import PROFILES
 from parcelyard.queries import all_queries
@@ -65,19 +66,32 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ship(args: Namespace) -> None:
     """Check and route order sheets; write findings, uploads, manifests, pick lists and totals."""
-    profile = PROFILES[args.profile]
-    ship(_inputs(args), args.out, profile, args.days, args.merchants, not args.no_uploads)
+    warehouse, _ = _files(args).orders(_warehouse(args), args.days, args.merchants)
+    ship(warehouse, args.out, PROFILES[args.profile], args.days, args.merchants, not args.no_uploads)
 
 
 def _track(args: Namespace) -> None:
     """Join the brokers' tracking files to the orders and price each shipment."""
-    track(_inputs(args), args.out, PROFILES[args.profile], args.days, args.merchants)
+    warehouse, rejected_sheets = _files(args).orders(_warehouse(args), args.days, args.merchants)
+    warehouse, problems = _files(args).replies(warehouse, args.days)
+    track(warehouse, args.out, PROFILES[args.profile], args.days, args.merchants)
+    report_file_problems(problems.unionByName(rejected_sheets), args.out, warehouse.only(args.days).order_lines)
 
 
 def _cycle(args: Namespace) -> None:
     """Ship, then track by the manifests that shipping wrote."""
-    profile = PROFILES[args.profile]
-    run_cycle(_inputs(args), args.out, profile, args.days, args.merchants, args.tracking_only).show()
+    selection = PROFILES[args.profile], args.days, args.merchants
+    run_cycle(_warehouse(args), args.out, *selection, args.tracking_only, _files(args)).coverage().show()
+
+
+def _rebuy(args: Namespace) -> None:
+    """Write follow-up uploads for failed labels, into the folder of a cycle."""
+    write_follow_up_uploads(_warehouse(args), f"{args.out}/{FOLLOW_UP}")
+
+
+def _rebill(args: Namespace) -> None:
+    """Bring OUT/tracking and OUT/statements up to the corrected sheets, and write OUT/adjustments."""
+    print("Billed again:", *Accounts(build_session(), args.out).rebill(_warehouse(args)) or ["nothing"])
 
 
 def _reship(args: Namespace) -> None:
@@ -100,6 +114,11 @@ def _load_sheets(args: Namespace) -> None:
     load_sheets(sheet_table(build_session(), args.out), args.sheets, args.days, args.merchants)
 
 
+def _stack_sheets(args: Namespace) -> None:
+    """Stack Parquet order sheets, in the given order of merchants, into a table kept by day."""
+    stack_sheets(stacked_table(build_session(), args.out), args.sheets, args.merchants, args.days)
+
+
 def _stream(args: Namespace) -> None:
     """Process the files that have arrived in the tables' folders since the last time."""
     job = STREAMS[args.job](_warehouse(args), args.out)
@@ -124,12 +143,12 @@ def _list(_: Namespace) -> None:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.tables)
+    warehouse = Warehouse(build_session(), args.tables)
+    return warehouse.corrected() if getattr(args, "corrected", False) else warehouse
 
 
-def _inputs(args: Namespace) -> Warehouse:
-    files = FileInputs(*(getattr(args, field.name) for field in fields(FileInputs)))
-    return files.over(_warehouse(args), args.days, args.merchants)
+def _files(args: Namespace) -> FileInputs:
+    return FileInputs(*(getattr(args, field.name) for field in fields(FileInputs)))
 
 
 def _print_days(days: Sequence[date]) -> None:
@@ -137,7 +156,9 @@ def _print_days(days: Sequence[date]) -> None:
 
 
 def _parser() -> ArgumentParser:
-    folders, selection, daily = (ArgumentParser(add_help=False) for _ in range(3))
+    folders, selection, revised = (ArgumentParser(add_help=False) for _ in range(3))
+    revised.add_argument("--corrected", action="store_true", help="take each sheet in its highest revision")
+    daily = ArgumentParser(add_help=False, parents=[revised])
     folders.add_argument("tables", help="folder of the warehouse's Parquet tables")
     folders.add_argument("out", help="folder for the job's output")
     selection.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
@@ -159,15 +180,21 @@ def _parser() -> ArgumentParser:
     command("track", _track, folders, selection, daily)
     cycle = command("cycle", _cycle, folders, selection, daily)
     cycle.add_argument("--tracking-only", action="store_true")
-    command("reship", _reship, folders)
+    for name, run in (("reship", _reship), ("rebuy", _rebuy), ("rebill", _rebill)):
+        command(name, run, folders)
     backfill = command("backfill", _backfill, folders)
     for name in ("first_day", "last_day"):
         backfill.add_argument(name, type=date.fromisoformat)
-    statements = command("statements", _statements, folders)
+    statements = command("statements", _statements, folders, revised)
     statements.add_argument("--weeks", nargs="+", type=date.fromisoformat, help="any day of each")
     load = command("load-sheets", _load_sheets, selection)
     load.add_argument("sheets", help="folder of the days' folders of sheets")
     load.add_argument("out", help="folder of the table")
+    stack = command("stack-sheets", _stack_sheets)
+    stack.add_argument("sheets", help="folder of the sheets, by batch_date= and merchant=")
+    stack.add_argument("out", help="folder of the table")
+    stack.add_argument("--merchants", nargs="+", required=True, help="in the order in which to stack them")
+    stack.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
     stream = command("stream", _stream, folders)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--follow", metavar="INTERVAL", help="keep running, such as '1 minute'")

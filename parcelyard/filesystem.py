@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -23,10 +23,22 @@ def expand(spark: SparkSession, pattern: str) -> list[str]:
     found = filesystem.globStatus(hadoop_path)
     if not found:
         return []
+    return [literal_glob(path) for path in _fetched(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))]
+
+
+def literal_glob(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def input_uris(scan: DataFrame) -> list[str]:
+    """The files of a scan, empty ones too, spelled as in its ``_metadata``."""
+    return [uri.replace(":///", ":/", 1) for uri in _fetched(scan.sparkSession, scan._jdf.inputFiles())]
+
+
+def _fetched(spark: SparkSession, java_array) -> list[str]:
     # Joined inside the JVM, because fetching thousands of paths one by one takes seconds.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", joined).split("\0")
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def qualified(spark: SparkSession, path: str) -> str:

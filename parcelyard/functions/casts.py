@@ -37,13 +37,14 @@ def parse_time(cell: Column) -> Column:
     return dashed.try_cast("timestamp_ntz")
 
 
-def number_as_order_id(number: Column) -> Column:
-    """An id that a source typed as a number, as digits: ``123.0`` and ``1.23E2`` give ``123``."""
-    return number.try_cast("decimal(38,0)").cast("string")
+def number_as_text(number: Column) -> Column:
+    """An id or other cell that a source typed as a number: ``123.0`` and ``1.23E2`` give ``123``."""
+    digits = F.when(number % 1 == 0, number.try_cast("decimal(38,0)").cast("string"))
+    return F.coalesce(digits, F.when(~F.isnan(number), number.cast("string")))
 
 
 def number_as_zip(number: Column) -> Column:
     """A ZIP or ZIP+4 that a source typed as a number, with its leading zeros back."""
-    digits = number_as_order_id(number)
+    digits = number_as_text(number)
     width = F.when(F.length(digits) <= 5, 5).otherwise(F.greatest(F.length(digits), F.lit(9)))
     return F.lpad(digits, width, "0")

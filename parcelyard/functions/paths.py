@@ -13,7 +13,7 @@ _ESCAPED_IN_NAMES = _ESCAPED_BY_SPARK + r"\x00<>|}"
 _LONGEST_NAME_BYTES = 220
 _PLAIN_NAME = r"\A\p{Alnum}[\w .-]{0,199}\z"
 
-# Set between a file's stem and its number when it is written in parts. No escaped name holds it.
+# Set between a file's stem and its number when it comes in parts. No escaped name holds it.
 PART_MARK = ".part="
 
 
@@ -46,6 +46,11 @@ def safe_name(text: Column) -> Column:
     )
 
 
+def may_be_shortened(text: Column) -> Column:
+    """Whether the text is long enough for :func:`safe_name` to shorten it. An escape triples a byte."""
+    return 3 * F.octet_length(text) > _LONGEST_NAME_BYTES
+
+
 def unescaped(name: Column) -> Column:
     """The text behind %XX escapes. A plus sign, or a name with a stray percent sign, stays."""
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.rules import RuleLists
@@ -27,14 +27,15 @@ def flat_tariff() -> Column:
     return F.lit(FLAT_PRICE)
 
 
-def tiered_tariff(label: Column, rules: RuleLists) -> Column:
-    """The price of a special label, by its whole item label: ``A x2`` is not priced like ``A``."""
-    cheap = rules.names("cheap_label", label) | (rules.fragments_in("cheap_fragment", label) > 0)
-    return (
+def with_tiered_tariff(labels: DataFrame, rules: RuleLists) -> DataFrame:
+    """Add each special label's ``price``, by its whole ``item_label``: ``A x2`` is not priced like ``A``."""
+    label = F.col("item_label")
+    price = (
         F.when(rules.names("dear_label", label), DEAR_PRICE)
-        .when(cheap, CHEAP_PRICE)
+        .when(rules.names("cheap_label", label) | (F.col("fragments") > 0), CHEAP_PRICE)
         .otherwise(STANDARD_PRICE)
     )
+    return rules.with_fragments(labels, "cheap_fragment", "item_label").withColumn("price", price).drop("fragments")
 
 
 def flat_surcharge(merchant: Column, sku: Column, rules: RuleLists) -> Column:
@@ -43,8 +44,8 @@ def flat_surcharge(merchant: Column, sku: Column, rules: RuleLists) -> Column:
     return F.when(charged, HANDLING_FEE).otherwise(0)
 
 
-def unit_surcharge(merchant: Column, sku: Column, quantity: Column, rules: RuleLists) -> Column:
-    """A fee per unit and surcharge fragment in the SKU; null if due on an unknown quantity."""
-    fragments = rules.fragments_in("surcharge_fragment", sku)
-    charged = rules.names("surcharge_merchant", merchant) & (fragments > 0)
-    return F.when(charged, F.lit(HANDLING_FEE) * fragments * quantity).otherwise(0)
+def with_unit_surcharge(lines: DataFrame, rules: RuleLists) -> DataFrame:
+    """Add ``handling``: a fee per unit and surcharge fragment in the SKU; null if due on an unknown quantity."""
+    charged = rules.names("surcharge_merchant", F.col("merchant")) & (F.col("fragments") > 0)
+    fee = F.when(charged, F.lit(HANDLING_FEE) * F.col("fragments") * F.col("quantity")).otherwise(0)
+    return rules.with_fragments(lines, "surcharge_fragment", "sku").withColumn("handling", fee).drop("fragments")

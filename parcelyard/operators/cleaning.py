@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
 
-from parcelyard.functions.casts import cast_quantity, number_as_order_id, number_as_zip, parse_time
+from parcelyard.functions.casts import cast_quantity, number_as_text, number_as_zip, parse_time
 from parcelyard.operators.joins import look_up
 from parcelyard.schemas import CELLS, SHEET_HEADERS
+from parcelyard.scratch import staged
 
 
 def all_filled(*names: str) -> Column:
@@ -23,7 +24,7 @@ def all_filled(*names: str) -> Column:
 def is_blank(rows: DataFrame) -> Column:
     """Whether every cell of the row is null. Empty text is not null."""
     blank = F.coalesce(*CELLS).isNull()
-    return blank & F.isnull("extra") if "extra" in rows.columns else blank
+    return blank & F.isnull(F.array_max(F.map_values("extra"))) if "extra" in rows.columns else blank
 
 
 def drop_blank_rows(rows: DataFrame) -> DataFrame:
@@ -33,6 +34,15 @@ def drop_blank_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_kept", once_unless_blank).drop("_kept")
 
 
+def filled_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of the rows that are not blank, for work that reads them more than once.
+
+    A row with an order id cannot be blank. The few others are tested on all their cells once, and stored.
+    """
+    without_id = staged(drop_blank_rows(rows.where(F.isnull("order_id"))).select(*columns))
+    return rows.where(all_filled("order_id")).select(*columns).union(without_id)
+
+
 def normalize_skus(lines: DataFrame, sku_aliases: DataFrame) -> DataFrame:
     """Replace a SKU that is exactly a known spelling by its catalog name, once."""
     aliases = sku_aliases.select(F.col("spelling").alias("sku"), F.col("sku").alias("_catalog_sku"))
@@ -63,25 +73,34 @@ def clean_orders(rows: DataFrame, sku_aliases: DataFrame | None = None) -> DataF
     return read_cells(drop_blank_rows(rows), sku_aliases)
 
 
-def union_merchants(sheets: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack one frame per merchant, from any source, as sheet rows with all cells as text.
+def merchant_rank(merchants: Sequence[str]) -> Column:
+    """The place of the row's merchant in the list, from 1, or 0 for one that is not on it."""
+    return F.array_position(F.lit(list(merchants)).cast("array<string>"), F.col("merchant"))
+
+
+def union_merchants(sheets: Iterable[DataFrame], merchants: Sequence[str]) -> DataFrame:
+    """Stack sheets whose ``cells``, a struct by header, differ in columns and types, as rows of text cells.
 
-    Columns may bear our names or the sheet's headers, and need not be the same in all frames.
+    Rows need their ``merchant``, and get its place in the list as ``merchant_rank``. A cell that a sheet
+    lacks is null, and those under unknown headers go into the map ``extra``.
     """
-    stacked = [
-        _cells_as_text(sheet).withColumn("merchant", F.lit(merchant))
-        for merchant, sheet in sheets.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stacked)
+    stacked = reduce(DataFrame.unionByName, map(_cells_as_text, sheets))
+    return stacked.withColumn("merchant_rank", merchant_rank(merchants))
 
 
 def _cells_as_text(sheet: DataFrame) -> DataFrame:
-    sheet = sheet.withColumnsRenamed({header: name for name, header in SHEET_HEADERS.items()})
-    cells = {
-        name: (F.col(name) if name in sheet.columns else F.lit(None)).cast("string")
-        for name in CELLS
-    }
-    for name, restore in (("order_id", number_as_order_id), ("zip", number_as_zip)):
-        if name in sheet.columns and isinstance(sheet.schema[name].dataType, NumericType):
-            cells[name] = restore(F.col(name))
-    return sheet.withColumns({**cells, "has_broker_column": F.lit("broker" in sheet.columns)})
+    texts = {field.name: _as_text(field) for field in sheet.schema["cells"].dataType}
+    has_broker_column = F.lit(SHEET_HEADERS["broker"] in texts)
+    cells = {name: texts.pop(header, F.lit(None).cast("string")) for name, header in SHEET_HEADERS.items()}
+    extra = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values())) if texts else F.lit(None)
+    row = {"has_broker_column": has_broker_column, **cells, "extra": extra.cast("map<string,string>")}
+    return sheet.withColumns(row).drop("cells")
+
+
+def _as_text(field: StructField) -> Column:
+    cell = F.col("cells")[field.name]
+    if isinstance(field.dataType, NumericType):
+        return number_as_zip(cell) if field.name == SHEET_HEADERS["zip"] else number_as_text(cell)
+    if isinstance(field.dataType, TimestampNTZType | TimestampType):
+        return F.substring_index(cell.cast("string"), ".", 1)
+    return cell.cast("string")

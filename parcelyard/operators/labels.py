@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelyard.operators.cleaning import all_filled
@@ -35,6 +35,27 @@ def live_labels(label_feed: DataFrame, *columns: str) -> DataFrame:
     return labels.where(F.col("status") == PURCHASED).drop("status")
 
 
+def failed_orders(label_feed: DataFrame, special_feed: DataFrame) -> DataFrame:
+    """Each day's order ids whose label was ``rejected`` or ``refunded``, as ``reason``, and that have none.
+
+    A label bought for the id from either broker, on whatever day, settles it.
+    """
+    attempt = ("batch_date", "order_id", "status")
+    attempts = current_labels(label_feed, *attempt).select(*attempt)
+    attempts = attempts.union(label_feed.where(F.isnull("tracking_number")).select(*attempt))
+    special = special_feed.where(all_filled("tracking_number")).select("batch_date", "order_id", F.lit(PURCHASED))
+    outcomes = (
+        attempts.union(special)
+        .where(all_filled("order_id") & F.col("status").isin(PURCHASED, REFUNDED, FAILED))
+        .groupBy("batch_date", "order_id")
+        .agg(*(F.bool_or(F.col("status") == status).alias(status) for status in (PURCHASED, REFUNDED)))
+    )
+    # An id has one row per day here, however many attempts were made for it.
+    outcomes = outcomes.withColumn("settled", F.bool_or(PURCHASED).over(Window.partitionBy("order_id")))
+    reason = F.when(F.col(REFUNDED), "refunded").otherwise("rejected")
+    return outcomes.where(~F.col("settled")).select("batch_date", "order_id", reason.alias("reason"))
+
+
 def label_times(label_feed: DataFrame, special_feed: DataFrame) -> DataFrame:
     """Per order id, ``labelled_at``: when it first had a live label from either broker.
 

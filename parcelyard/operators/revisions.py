@@ -22,6 +22,12 @@ def highest_revisions(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(staged(rows.groupBy(*SHEET).agg(F.max("revision").alias("revision"))))
 
 
+def newer_revisions(resent_lines: DataFrame, done: DataFrame) -> DataFrame:
+    """The resent sheets whose highest revision is beyond the one that ``done`` has for them, if any."""
+    sheets = attach(highest_revisions(resent_lines), done.select(*SHEET, F.col("revision").alias("done")), SHEET)
+    return sheets.where(F.col("done").isNull() | (F.col("revision") > F.col("done"))).drop("done")
+
+
 def latest_revision_rows(rows: DataFrame) -> DataFrame:
     return attach(rows, highest_revisions(rows), [*SHEET, "revision"], "left_semi")
 
@@ -34,6 +40,13 @@ def with_corrections(order_lines: DataFrame, resent_lines: DataFrame) -> DataFra
     return as_first_revision(untouched).unionByName(corrected, allowMissingColumns=True)
 
 
+def superseded_rows(order_lines: DataFrame, resent_lines: DataFrame) -> DataFrame:
+    """The rows of every revision that a higher one has replaced."""
+    sent = as_first_revision(order_lines).unionByName(resent_lines, allowMissingColumns=True)
+    latest = highest_revisions(resent_lines).withColumnRenamed("revision", "latest")
+    return attach(sent, latest, SHEET, "inner").where(F.col("revision") < F.col("latest")).drop("latest")
+
+
 def revision_changes(order_lines: DataFrame, resent_lines: DataFrame) -> DataFrame:
     """The orders that a sheet's highest revision ``added``, ``removed`` or ``changed``.
 

@@ -22,8 +22,13 @@ def units() -> Column:
     return total("quantity").alias("units")
 
 
+def tally(routed: DataFrame) -> DataFrame:
+    """A row with its number of ``copies`` for the lines that no total tells apart. All totals take such rows."""
+    return routed.groupBy(*SHEET, "sku", "quantity", "broker", "carrier").agg(F.count("*").alias("copies"))
+
+
 def units_by_sku(lines: DataFrame, batch: Sequence[str] = DAY) -> DataFrame:
-    return lines.where(all_filled("sku")).groupBy(*batch, "sku").agg(units())
+    return _weighed(lines).where(all_filled("sku")).groupBy(*batch, "sku").agg(total("units").alias("units"))
 
 
 def units_by_merchant_sku(lines: DataFrame) -> DataFrame:
@@ -32,18 +37,23 @@ def units_by_merchant_sku(lines: DataFrame) -> DataFrame:
 
 def labels_by_sku_quantity(lines: DataFrame) -> DataFrame:
     """The number of lines, not of units, for each product and pack size."""
-    known = lines.where(all_filled("sku", "quantity"))
-    return known.groupBy(*DAY, "sku", "quantity").agg(F.count("*").alias("labels"))
+    known = _weighed(lines).where(all_filled("sku", "quantity"))
+    return known.groupBy(*DAY, "sku", "quantity").agg(F.sum("copies").alias("labels"))
 
 
 def total_units(lines: DataFrame) -> DataFrame:
     """The grand total, and the part of it that the totals by SKU leave out."""
-    without_sku = F.when(F.col("sku").isNull(), F.col("quantity"))
-    return lines.groupBy(*DAY).agg(
-        F.count("*").alias("lines"), units(), total(without_sku).alias("units_without_sku")
+    without_sku = F.when(F.col("sku").isNull(), F.col("units"))
+    return _weighed(lines).groupBy(*DAY).agg(
+        F.sum("copies").alias("lines"), total("units").alias("units"), total(without_sku).alias("units_without_sku")
     )
 
 
 def postal_units_by_broker(routed: DataFrame) -> DataFrame:
-    postal = routed.where(F.col("carrier").isin(*POSTAL_CARRIERS))
-    return postal.groupBy(*DAY, "broker").agg(units())
+    postal = _weighed(routed).where(F.col("carrier").isin(*POSTAL_CARRIERS))
+    return postal.groupBy(*DAY, "broker").agg(total("units").alias("units"))
+
+
+def _weighed(lines: DataFrame) -> DataFrame:
+    copies = F.col("copies") if "copies" in lines.columns else F.lit(1)
+    return lines.withColumns({"copies": copies, "units": copies * F.col("quantity")})

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions import pricing
+from parcelyard.functions.paths import may_be_shortened, unescaped
 from parcelyard.operators.joins import broadcast_if_small, left_join_many
+from parcelyard.operators.uploads import reply_to_stored_upload
 from parcelyard.profiles import LABEL_BROKER, SHEET, SPECIAL_BROKER, Profile
 from parcelyard.rules import RuleLists
 
@@ -27,9 +29,14 @@ TRACKED_NAMES = {
 
 
 def listed_labels(label_feed: DataFrame, manifests: DataFrame, profile: Profile) -> DataFrame:
-    """The rows of the files that a manifest of their batch names exactly."""
-    keys = [*profile.batch, "file_name"]
-    return label_feed.join(broadcast_if_small(manifests.select(*keys)), keys, "left_semi")
+    """The rows of the files that a manifest of their batch names exactly.
+
+    An upload whose name was too long for the disk gets its reply under the shortened one, so that counts too.
+    """
+    name = F.col("file_name")
+    names = F.array(name, F.when(may_be_shortened(name), unescaped(reply_to_stored_upload(name))))
+    listed = manifests.select(*profile.batch, F.explode(names).alias("file_name"))
+    return label_feed.join(broadcast_if_small(listed), listed.columns, "left_semi")
 
 
 def conform_label_feed(label_feed: DataFrame) -> DataFrame:
@@ -40,14 +47,16 @@ def conform_label_feed(label_feed: DataFrame) -> DataFrame:
 
 def conform_special_feed(special_feed: DataFrame, rules: RuleLists, profile: Profile) -> DataFrame:
     """The special broker's rows in the common layout: priced by tariff, with an empty address."""
-    label = F.col("item_label")
-    price = pricing.tiered_tariff(label, rules) if profile.shared else pricing.flat_tariff()
-    rows = special_feed.withColumns(
+    if profile.shared:
+        priced = pricing.with_tiered_tariff(special_feed, rules)
+    else:
+        priced = special_feed.withColumn("price", pricing.flat_tariff())
+    rows = priced.withColumns(
         {
             "folder": F.col("merchant"),
             "broker": F.lit(SPECIAL_BROKER),
-            "cost": price.cast("decimal(10,2)"),
-            "rubber_stamp": label,
+            "cost": F.col("price").cast("decimal(10,2)"),
+            "rubber_stamp": F.col("item_label"),
             **dict.fromkeys(("recipient", *ADDRESS_COLUMNS), F.lit("")),
         }
     )
@@ -61,7 +70,7 @@ def conform_feeds(
     rules: RuleLists,
     profile: Profile,
 ) -> DataFrame:
-    """Both feeds as one, batch or streamed. Repeated rows stay."""
+    """Both feeds as one. Repeated rows stay."""
     labels = conform_label_feed(listed_labels(label_feed, manifests, profile))
     return labels.unionByName(conform_special_feed(special_feed, rules, profile))
 
@@ -85,12 +94,11 @@ def join_tracking(lines: DataFrame, labels: DataFrame, profile: Profile) -> Data
 
 def add_surcharges(tracked: DataFrame, rules: RuleLists, profile: Profile) -> DataFrame:
     """Add handling to each row's cost. An unknown cost stays unknown."""
-    merchant, sku = F.col("merchant"), F.col("sku")
     if profile.shared:
-        handling = pricing.unit_surcharge(merchant, sku, F.col("quantity"), rules)
+        tracked = pricing.with_unit_surcharge(tracked, rules)
     else:
-        handling = pricing.flat_surcharge(merchant, sku, rules)
-    return tracked.withColumn("cost", F.col("cost") + handling)
+        tracked = tracked.withColumn("handling", pricing.flat_surcharge(F.col("merchant"), F.col("sku"), rules))
+    return tracked.withColumn("cost", F.col("cost") + F.col("handling")).drop("handling")
 
 
 def tracked_orders(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions import parcels
 from parcelyard.functions.dates import day_stamp
+from parcelyard.functions.paths import safe_name
 from parcelyard.operators.joins import look_up
 from parcelyard.profiles import Profile
 
@@ -93,9 +94,8 @@ def upload_keys(profile: Profile) -> list[str]:
 
 def upload_name(profile: Profile) -> Column:
     """An upload's file name without its extension."""
-    if profile.shared:
-        return F.concat_ws("_", day_stamp(), "item_label", "carrier", "country")
-    return F.concat_ws("_", day_stamp(), "merchant", "item_label", "carrier")
+    parts = ("item_label", "carrier", "country") if profile.shared else ("merchant", "item_label", "carrier")
+    return F.concat_ws("_", day_stamp(), *parts, F.lit(profile.file_mark))
 
 
 def reply_name(profile: Profile) -> Column:
@@ -103,6 +103,12 @@ def reply_name(profile: Profile) -> Column:
     return F.concat(upload_name(profile), F.lit(REPLY_SUFFIX))
 
 
+def reply_to_stored_upload(reply: Column) -> Column:
+    """The name that the broker gives this reply if the upload's file had to be named otherwise on disk."""
+    upload = F.left(reply, F.length(reply) - len(REPLY_SUFFIX))
+    return F.when(reply.endswith(REPLY_SUFFIX), F.concat(safe_name(upload), F.lit(REPLY_SUFFIX)))
+
+
 def label_batches(upload: DataFrame, profile: Profile) -> DataFrame:
     """One row per upload file, with the ``file_name`` of the reply to expect."""
     batches = upload.select(*upload_keys(profile)).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.addresses import address_issue_names, has_no_space
 from parcelyard.operators.groups import first_rows, sole_rows
-from parcelyard.operators.joins import attach
+from parcelyard.operators.joins import attach, broadcast_if_small
 from parcelyard.profiles import ALL_MERCHANTS, DAY, SHEET, Profile
 from parcelyard.scratch import staged
 
@@ -46,8 +46,11 @@ def duplicate_recipients(lines: DataFrame, batch: Sequence[str] = DAY) -> DataFr
 
     Lines with a repeated id are reported as such and take no part here.
     """
+    return _sharing_recipient(unique_order_ids(lines, batch), batch)
+
+
+def _sharing_recipient(orders: DataFrame, batch: Sequence[str]) -> DataFrame:
     keys = [*batch, *RECIPIENT_KEY]
-    orders = unique_order_ids(lines, batch)
     groups = orders.groupBy(*keys).agg(
         F.count("*").alias("group_size"), F.min("row_id").alias("first_row_id")
     )
@@ -68,16 +71,16 @@ def validation_report(
     lines: DataFrame, profile: Profile = ALL_MERCHANTS, cells: Sequence[str] = ("order_id",)
 ) -> DataFrame:
     """One row per cleaned line and ``issue`` that the profile checks for, with the given cells."""
-    order, person = [*profile.batch, "order_id"], [*profile.batch, *RECIPIENT_KEY]
-    repeated_ids = lines.groupBy(*order).count().where(F.col("count") > 1).select(*order)
+    order = [*profile.batch, "order_id"]
+    repeated_ids = broadcast_if_small(staged(lines.groupBy(*order).count().where(F.col("count") > 1).select(*order)))
+    sole_lines = attach(lines, repeated_ids, order, "left_anti")
     own_issues = F.array_append(
         address_issue_names(F.col("address1")), F.when(F.isnull("quantity"), "bad_quantity")
     )
-    needed = dict.fromkeys(("row_id", *SHEET, *order, *person, *cells))
     checks = [
         (lines, F.explode(own_issues)),
         (attach(lines, repeated_ids, order, "left_semi"), F.lit("duplicate_order_id")),
-        (duplicate_recipients(lines.select(*needed), profile.batch), F.lit("duplicate_recipient")),
+        (_sharing_recipient(sole_lines, profile.batch), F.lit("duplicate_recipient")),
     ]
     findings = reduce(
         DataFrame.union,

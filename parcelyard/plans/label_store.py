@@ -2,12 +2,16 @@
 
 A label stays for good in the partition of the day under which it was first stored, its
 ``home_date``. A download concerns recent labels, so a load rewrites a few recent partitions and
-reads nothing but the tracking numbers of the rest.
+reads nothing but tracking numbers of the rest. Carriers count their numbers up, and partitions are
+sorted by them, so Parquet's own indexes spare it all pages outside the load's ranges of numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.dates import on_days
@@ -17,6 +21,8 @@ from parcelyard.schemas import typed_columns
 from parcelyard.scratch import scratch_scope, staged
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 
+_SERIES_CHARACTERS, _RANGES = 4, 32
+
 _LATEST = {
     "feed_row_id": "bigint",
     "batch_date": "date",
@@ -35,7 +41,7 @@ CURRENT_LABELS = (
 
 
 def label_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, CURRENT_LABELS, ["home_date"])
+    return PartitionedTable(spark, path, CURRENT_LABELS, ["home_date"], sort_by=["tracking_number"])
 
 
 @scratch_scope()
@@ -48,7 +54,7 @@ def merge_labels(table: PartitionedTable, load: DataFrame) -> DataFrame:
     news = staged(current_labels(load, *_LATEST, **firsts))
 
     def merged(stored: DataFrame) -> DataFrame:
-        known = look_up(stored, news.select("tracking_number"), "tracking_number", "left_semi")
+        known = look_up(stored.where(_in_ranges_of(news)), news.select("tracking_number"), "tracking_number", "left_semi")
         days = distinct_days(known.select("home_date").union(news.select("first_date")), "home_date")
         touched = stored.where(on_days(days, "home_date"))
         return current_labels(
@@ -59,3 +65,11 @@ def merge_labels(table: PartitionedTable, load: DataFrame) -> DataFrame:
         )
 
     return table.merge(merged)
+
+
+def _in_ranges_of(labels: DataFrame) -> Column:
+    """A test that all these tracking numbers pass: a range for each series of numbers, or a few series."""
+    number = F.col("tracking_number")
+    series = F.pmod(F.xxhash64(F.left(number, F.lit(_SERIES_CHARACTERS))), F.lit(_RANGES))
+    ranges = labels.groupBy(series).agg(F.min(number), F.max(number)).collect()
+    return reduce(or_, (number.between(first, last) for _, first, last in ranges), F.lit(False))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.operators.revisions import with_corrections
+from parcelyard.operators.revisions import newer_revisions
 from parcelyard.operators.totals import total
 from parcelyard.operators.uploads import upload_keys
 from parcelyard.plans import shipping_files as files
@@ -21,14 +21,14 @@ from parcelyard.warehouse import Warehouse
 
 
 def reship_corrected_days(warehouse: Warehouse, folder: str) -> list[date]:
-    """Ship again, whole, each day for which a sheet was resent; return those days.
+    """Ship again, whole, each day with a sheet newer than the one shipped; return those days.
 
     The whole day, because its uploads mix all merchants and one sheet can reroute the others.
     """
-    days = distinct_days(warehouse.resent_lines)
+    shipped = shipping_output(warehouse.spark, folder).revisions()
+    days = distinct_days(newer_revisions(warehouse.resent_lines, shipped))
     if days:
-        corrected = with_corrections(warehouse.order_lines, warehouse.resent_lines)
-        ship(warehouse.with_tables(order_lines=corrected), folder, days=days)
+        ship(warehouse.corrected(), folder, days=days)
     return days
 
 
@@ -43,7 +43,7 @@ def backfill(
     """Ship the days of the range that ``folder`` does not hold finished; return those days.
 
     After a stop, call it again with the same arguments. At most ``days_per_run`` days of work are
-    lost, and those are redone whole.
+    lost, and those are redone whole. So are previews, and days shipped for only some merchants.
     """
     finished = set(distinct_days(shipping_output(warehouse.spark, folder).finished()))
     days = distinct_days(warehouse.order_lines)

@@ -15,7 +15,7 @@ from parcelyard.operators.packing import packing_order, pick_order
 from parcelyard.operators.validation import SHOWN_CELLS
 from parcelyard.profiles import SHEET, Profile
 from parcelyard.sinks.batches import BatchOutput
-from parcelyard.sinks.files import Files, csv_files
+from parcelyard.sinks.files import Files, csv_files, with_unknown_columns
 from parcelyard.sources.tracking_files import MANIFEST_SUFFIX, listed_name, manifest_line
 
 PICK_LISTS = "pick_lists"
@@ -40,7 +40,7 @@ def label_upload_headers(profile: Profile) -> dict[str, str]:
 
 def pick_list_files(picked: DataFrame) -> Files:
     name = sheet_file_name("pick_list")
-    return csv_files(picked, SHEET, name, ["pick_seq"], schemas.PICK_LIST_HEADERS)
+    return with_unknown_columns(csv_files(picked, SHEET, name, ["pick_seq"], schemas.PICK_LIST_HEADERS))
 
 
 def special_upload_files(upload: DataFrame, profile: Profile) -> Files:
@@ -54,7 +54,7 @@ def label_upload_files(upload: DataFrame, profile: Profile) -> Files:
 
 
 def manifest_files(upload: DataFrame, profile: Profile) -> Files:
-    name = F.concat(day_stamp(), F.lit(MANIFEST_SUFFIX))
+    name = F.concat(F.concat_ws("_", day_stamp(), F.lit(profile.file_mark)), F.lit(MANIFEST_SUFFIX))
     order = [key for key in uploads.upload_keys(profile) if key not in profile.batch]
     expected = uploads.label_batches(upload, profile)
     return Files(expected, profile.batch, name, order, manifest_line(F.col("file_name")), costly=True)
@@ -67,6 +67,11 @@ def report_files(report: DataFrame, kind: str, profile: Profile) -> Files:
     return replace(csv_files(report, profile.batch, name, columns, dict(zip(columns, columns))), costly=True)
 
 
+def expected_replies(output: BatchOutput) -> DataFrame:
+    """The batch and ``file_name`` of each line in the manifest files of a run."""
+    return output.read_lines(MANIFEST).select(*output.batch, listed_name(F.col("value")).alias("file_name"))
+
+
 def written_manifests(output: BatchOutput) -> DataFrame:
     """The manifest files of a run, read back: the batch, ``line_no`` and ``file_name``."""
     lines = number_rows(output.read_lines(MANIFEST), output.batch, ["uri", "block", "row"], "line_no")

@@ -1,46 +1,125 @@
-"""Merchants' weekly bills, one partition each."""
+"""Merchants' weekly bills, one partition each, and billing weeks again after corrected sheets."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.analytics.billing import allocate_costs, weekly_charges, with_running_total
 from parcelyard.functions.dates import on_days
-from parcelyard.scratch import scratch_scope
-from parcelyard.sinks.tables import PartitionedTable
+from parcelyard.operators.revisions import highest_revisions, newer_revisions
+from parcelyard.plans.tracking import track, tracking_output
+from parcelyard.profiles import DAY, SHEET
+from parcelyard.schemas import REVISIONS
+from parcelyard.scratch import scratch_scope, staged
+from parcelyard.sinks.batches import BatchOutput
+from parcelyard.sinks.tables import PartitionedTable, distinct_days
+from parcelyard.sources.folders import no_rows
 from parcelyard.warehouse import Warehouse
 
+WEEK = ["merchant", "week_start"]
 STATEMENTS = (
     "merchant string, week_start date, lines bigint, billed_lines bigint, postage_cents bigint, "
     "surcharge_cents bigint, total_cents bigint, running_cents bigint"
 )
+ADJUSTMENTS = (
+    "merchant string, week_start date, lines_before bigint, lines_after bigint, "
+    "cents_before bigint, cents_after bigint, adjustment_cents bigint"
+)
 
 
 @scratch_scope()
 def write_statements(
     warehouse: Warehouse, folder: str, weeks: Sequence[date] | None = None
 ) -> PartitionedTable:
-    """Bill the weeks that hold the given days, by default all, replacing their statements.
+    """Bill the weeks that hold the given days, by default all, replacing the statements that change.
 
     Other weeks' charges are taken from their stored statements, so running totals are brought up
-    to date without reading those weeks' orders.
+    to date without reading those weeks' orders. A statement that has no lines any more is emptied.
     """
+    table = PartitionedTable(warehouse.spark, folder, STATEMENTS, WEEK)
+    _restate(table, *_charges(warehouse, weeks))
+    return table
+
+
+@dataclass(frozen=True)
+class Accounts:
+    """Tracked orders and statements under one folder, kept in step with the sheets' revisions."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def tracked(self) -> BatchOutput:
+        return tracking_output(self.spark, f"{self.folder}/tracking")
+
+    @property
+    def statements(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/statements", STATEMENTS, WEEK)
+
+    @property
+    def adjustments(self) -> PartitionedTable:
+        """For each week that was billed again, what is now due against what was billed first."""
+        return PartitionedTable(self.spark, f"{self.folder}/adjustments", ADJUSTMENTS, ["merchant"])
+
+    @property
+    def billed_revisions(self) -> PartitionedTable:
+        """The revision billed for each sheet. One that is not in here was billed as first sent."""
+        return PartitionedTable(self.spark, f"{self.folder}/billed_revisions", REVISIONS, DAY)
+
+    @scratch_scope()
+    def rebill(self, warehouse: Warehouse) -> list[date]:
+        """Track and bill again the days with a sheet newer than the one billed; return those days.
+
+        Whole days, because merchants who share an order id share its postage. The first figures are
+        saved before anything is replaced and the revisions are noted last, so a stopped run can be repeated.
+        """
+        days = distinct_days(newer_revisions(warehouse.resent_lines, self.billed_revisions.read()))
+        if days:
+            corrected = warehouse.corrected()
+            charges, rebilled = _charges(corrected, days)
+            charges = staged(charges)
+            self.statements.recover()
+            self.adjustments.merge(lambda stored: _adjusted(stored, self.statements.read(), charges, rebilled))
+            _restate(self.statements, charges, rebilled)
+            track(corrected, self.tracked.folder, days=days)
+            self.billed_revisions.upsert(highest_revisions(corrected.only(days).order_lines), SHEET)
+        return days
+
+
+def _charges(warehouse: Warehouse, weeks: Sequence[date] | None) -> tuple[DataFrame, Column]:
+    """The charges of the weeks that hold these days, and the test for a row of those weeks."""
     rebilled = F.lit(True)
     if weeks is not None:
         mondays = sorted({day - timedelta(day.weekday()) for day in weeks})
         warehouse = warehouse.only([day + timedelta(n) for day in mondays for n in range(7)])
         rebilled = on_days(mondays, "week_start")
     allocated = allocate_costs(warehouse.lines, warehouse.returned_labels(), warehouse.order_lines)
-    charges = weekly_charges(allocated, warehouse.rules)
+    return weekly_charges(allocated, warehouse.rules), rebilled
 
-    def restated(stored: DataFrame) -> DataFrame:
+
+def _restate(table: PartitionedTable, charges: DataFrame, rebilled: Column) -> None:
+    def changed(stored: DataFrame) -> DataFrame:
         others = stored.where(~rebilled).select(*charges.columns)
-        return with_running_total(others.unionByName(charges))
+        return with_running_total(others.unionByName(charges)).subtract(stored)
 
-    table = PartitionedTable(warehouse.spark, folder, STATEMENTS, ["merchant", "week_start"])
-    table.merge(restated)
-    return table
+    table.recover()
+    if table.exists():
+        charges = staged(charges)
+        without_lines = table.read().where(rebilled).join(charges, WEEK, "left_anti")
+        table.replace(no_rows(table.spark, STATEMENTS), covering=without_lines)
+    table.merge(changed)
+
+
+def _adjusted(adjustments: DataFrame, statements: DataFrame, charges: DataFrame, rebilled: Column) -> DataFrame:
+    """All adjustments, with those of the rebilled weeks brought up to the new charges."""
+    saved = adjustments.select(*WEEK, "lines_before", "cents_before")
+    untouched = statements.join(saved, WEEK, "left_anti").select(*WEEK, "lines", "total_cents")
+    after = charges.select(*WEEK, F.col("lines").alias("lines_after"), F.col("total_cents").alias("cents_after"))
+    weeks = saved.union(untouched).where(rebilled).join(after, WEEK, "full").fillna(0)
+    weeks = weeks.withColumn("adjustment_cents", F.col("cents_after") - F.col("cents_before"))
+    return adjustments.where(~rebilled).unionByName(weeks)

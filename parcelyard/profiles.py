@@ -6,7 +6,7 @@ who carries them, which checks are made and how the files for the brokers look.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 # The columns that identify a shipping day, a sheet, an order and a tracking file.
@@ -64,6 +64,7 @@ class Profile:
     resolves_sku_aliases: bool = True
     issues: tuple[str, ...] = ALL_ISSUES
     buys_labels: bool = True
+    file_mark: str | None = None
 
     @property
     def shared(self) -> bool:
@@ -83,6 +84,9 @@ ALL_MERCHANTS = Profile(
     hand_marks=HandMarks.REPLACE_RULE_FOR_DAY,
 )
 
+# Second uploads for failed labels. The mark in their names keeps them and their replies apart from the first.
+FOLLOW_UP_UPLOADS = replace(ALL_MERCHANTS, file_mark="follow_up")
+
 SINGLE_MERCHANT = Profile(
     name="single",
     batch=SHEET,

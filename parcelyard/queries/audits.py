@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.analytics import catalog, reconciliation
-from parcelyard.operators.revisions import revision_changes
+from parcelyard.operators.revisions import superseded_rows
 from parcelyard.plans.catalog_store import catalog_table, insert_missing_skus
-from parcelyard.queries.orders import (
-    BOTH_FEEDS_SQL,
-    CLEAN_ORDER_LINES_SQL,
-    RESENT_SHEET_CHANGES_SQL,
-    folded_sql,
-)
+from parcelyard.queries.orders import BOTH_FEEDS_SQL, CLEAN_ORDER_LINES_SQL, folded_sql
 from parcelyard.queries.tracking import (
     CONFORM_TRACKING_FEEDS_SQL,
     LIVE_LABELS_SQL,
@@ -102,18 +97,34 @@ MANGLED_LABEL_IDS_SQL = f"""
 
 
 def labels_to_void(spark: SparkSession, tables: str) -> DataFrame:
-    """Paid labels of orders that a corrected sheet removed or changed, to ask for their refund."""
+    """Paid labels that a corrected sheet has left without a parcel, to ask for their refund."""
     warehouse = Warehouse(spark, tables)
+    superseded = warehouse.with_tables(order_lines=superseded_rows(warehouse.order_lines, warehouse.resent_lines))
+    shown = ("recipient", "address1", "zip", "rubber_stamp")
     return reconciliation.labels_to_void(
-        revision_changes(warehouse.order_lines, warehouse.resent_lines),
-        warehouse.live_labels("batch_date", "merchant", "order_id", "cost"),
+        warehouse.live_labels("batch_date", "merchant", "order_id", "cost", *shown),
+        superseded.lines_with("order_id"),
+        warehouse.corrected().lines_with("order_id"),
     )
 
 
 LABELS_TO_VOID_SQL = f"""
-    SELECT tracking_number, batch_date, c.merchant, order_id, change, cost::DOUBLE AS cost
-    FROM ({LIVE_LABELS_SQL}) l JOIN ({RESENT_SHEET_CHANGES_SQL}) c USING (batch_date, order_id)
-    WHERE change IN ('removed', 'changed') AND (l.merchant IS NULL OR l.merchant = c.merchant)
+    WITH sent AS (
+        SELECT *, revision = max(revision) OVER (PARTITION BY batch_date, merchant) AS stands
+        FROM (SELECT *, 1 AS revision FROM order_lines UNION ALL BY NAME FROM resent_lines)),
+    lines AS (WITH order_lines AS (FROM sent) {CLEAN_ORDER_LINES_SQL}),
+    void AS (
+        SELECT tracking_number, batch_date, min(o.merchant) AS merchant, order_id, cost
+        FROM ({LIVE_LABELS_SQL}) l JOIN lines o USING (batch_date, order_id)
+        WHERE {folded_sql("l.recipient")} IS NOT DISTINCT FROM {folded_sql("o.recipient")}
+            AND {folded_sql("l.address1")} IS NOT DISTINCT FROM {folded_sql("o.address1")}
+            AND l.zip[:5] IS NOT DISTINCT FROM o.zip[:5] AND coalesce(l.merchant = o.merchant, true)
+            AND coalesce(ends_with(' ' || rubber_stamp, ' ' || if(quantity >= 2, sku || ' x' || quantity, sku)), true)
+        GROUP BY ALL HAVING NOT bool_or(stands))
+    SELECT tracking_number, batch_date, merchant, order_id, coalesce(change, 'removed') AS change,
+        cost::DOUBLE AS cost
+    FROM void LEFT JOIN (SELECT DISTINCT batch_date, merchant, order_id, 'changed' AS change FROM lines WHERE stands)
+        USING (batch_date, merchant, order_id)
 """
 
 

@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelyard.analytics import demand
+from parcelyard.functions.dates import on_days
 from parcelyard.models.forecast import forecast_units
 from parcelyard.models.predictor import first_held_out_day, split_at
 from parcelyard.operators.totals import units_by_sku
 from parcelyard.queries.orders import CLEAN_ORDER_LINES_SQL
 from parcelyard.queries.totals import UNITS_BY_SKU_SQL, UNITS_SQL
+from parcelyard.scratch import staged
+from parcelyard.sinks.tables import distinct_days
 from parcelyard.warehouse import Warehouse
 
 
 def sku_rolling_demand(spark: SparkSession, tables: str) -> DataFrame:
     """Daily and seven-day demand for every product, for restocking."""
     warehouse = Warehouse(spark, tables)
-    return demand.rolling_demand(units_by_sku(warehouse.lines_with("sku")), warehouse.lines)
+    sold = staged(units_by_sku(warehouse.lines_with("sku")))
+    # Only on a day without any SKU does it take all the cells to tell whether there were lines.
+    quiet_days = distinct_days(warehouse.order_lines.select("batch_date").subtract(sold.select("batch_date")))
+    quiet_lines = warehouse.lines.where(on_days(quiet_days))
+    return demand.rolling_demand(sold, sold.select("batch_date").union(quiet_lines.select("batch_date")))
 
 
 SKU_ROLLING_DEMAND_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.analytics import orders
 from parcelyard.operators import revisions, validation
-from parcelyard.operators.cleaning import drop_blank_rows
+from parcelyard.operators.cleaning import drop_blank_rows, filled_rows
 from parcelyard.plans.order_store import merge_revisions, revision_table
 from parcelyard.plans.shipping import store_findings
 from parcelyard.profiles import SHEET
@@ -50,8 +50,8 @@ CLEAN_ORDER_LINES_SQL = f"""
 
 def duplicate_order_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Every line whose order id repeats within a day, found before two labels are bought."""
-    lines = drop_blank_rows(Warehouse(spark, tables).order_lines)
-    return validation.duplicate_order_ids(lines.select("row_id", *SHEET, "order_id"))
+    lines = filled_rows(Warehouse(spark, tables).order_lines, "row_id", *SHEET, "order_id")
+    return validation.duplicate_order_ids(lines)
 
 
 DUPLICATE_ORDER_IDS_SQL = f"""
@@ -119,7 +119,8 @@ VALIDATION_REPORT_SQL = f"""
 
 def sheet_validation_flags(spark: SparkSession, tables: str) -> DataFrame:
     """A pass or warn verdict on each merchant's daily sheet, judged alone."""
-    return validation.validation_flags(drop_blank_rows(Warehouse(spark, tables).order_lines))
+    lines = filled_rows(Warehouse(spark, tables).order_lines, *SHEET, "order_id", *validation.RECIPIENT_KEY)
+    return validation.validation_flags(lines)
 
 
 SHEET_VALIDATION_FLAGS_SQL = f"""

@@ -20,7 +20,7 @@ from parcelyard.warehouse import Warehouse
 
 PICK_ORDER_SQL = """
     list_position(['special', 'signature', 'priority', 'postal', 'default'], lane),
-    quantity NULLS LAST, sku NULLS LAST, order_time NULLS LAST, row_id
+    quantity NULLS LAST, sku NULLS LAST, order_time NULLS LAST, row_id, merchant
 """
 
 

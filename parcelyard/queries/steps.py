@@ -135,15 +135,13 @@ def handling_surcharges(spark: SparkSession, tables: str) -> DataFrame:
     """The lines on which handling is due, with the flat fee and the fee by unit side by side."""
     warehouse = Warehouse(spark, tables)
     merchant, sku, quantity = map(F.col, ("merchant", "sku", "quantity"))
-    fees = warehouse.lines_with("sku").select(
+    fees = pricing.with_unit_surcharge(warehouse.lines_with("sku"), warehouse.rules).select(
         "row_id",
         *SHEET,
         sku,
         quantity,
         pricing.flat_surcharge(merchant, sku, warehouse.rules).cast("double").alias("flat_surcharge"),
-        pricing.unit_surcharge(merchant, sku, quantity, warehouse.rules)
-        .cast("double")
-        .alias("unit_surcharge"),
+        F.col("handling").cast("double").alias("unit_surcharge"),
     )
     return fees.where("flat_surcharge != 0 OR unit_surcharge IS DISTINCT FROM 0")
 

@@ -7,17 +7,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_ENTRIES = 2_000
+from parcelyard.operators.joins import attach, broadcast_if_small
+from parcelyard.scratch import staged
 
-# Every fragment is searched for in every row, so a longer list of them is taken for a mistake.
-MOST_FRAGMENTS = 10_000
+INLINE_ENTRIES = 2_000
 
 
 class RuleLists:
     """Tests of a column against the ``(list_name, entry)`` rows of the rule table.
 
     The lists are kept by hand and are short, so they are compiled into the plan as literals and
-    cost no join. A table of more than ``inline_entries`` rows is consulted by subquery instead.
+    cost no join. A table of more than ``inline_entries`` rows is joined instead.
     """
 
     def __init__(self, table: DataFrame, inline_entries: int = INLINE_ENTRIES):
@@ -28,15 +28,21 @@ class RuleLists:
         """Whether ``value`` is exactly an entry of the list. Null is in no list."""
         return F.coalesce(value.isin(self._entries(list_name)), F.lit(False))
 
-    def fragments_in(self, list_name: str, text: Column) -> Column:
-        """How many entries of the list occur literally in ``text``. Null contains none."""
+    def with_fragments(self, rows: DataFrame, list_name: str, column: str) -> DataFrame:
+        """Add ``fragments``: how many entries of the list occur literally in the column. Null has none."""
         entries = self._entries(list_name)
-        if isinstance(entries, DataFrame):
-            entries = [entry for (entry,) in entries.distinct().take(MOST_FRAGMENTS + 1)]
-        if len(entries) > MOST_FRAGMENTS:
-            raise ValueError(f"The list {list_name} has more than {MOST_FRAGMENTS} fragments.")
-        fragments = F.lit(entries).cast("array<string>")
-        return F.size(F.filter(fragments, lambda fragment: text.contains(fragment)))
+        if isinstance(entries, list):
+            found = F.filter(F.lit(entries).cast("array<string>"), lambda entry: F.col(column).contains(entry))
+            return rows.withColumn("fragments", F.size(found))
+        # Each distinct text is cut into all its pieces that are as long as some entry, and those are joined.
+        sizes = entries.agg(F.collect_set(F.length("entry"))).scalar()
+        texts = rows.select(column).distinct().withColumn("size", sizes).withColumn("size", F.explode("size"))
+        last = F.length(column) - F.col("size") + 1
+        starts = texts.withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
+        pieces = starts.select(column, F.substr(column, "start", "size").alias("entry"))
+        found = pieces.join(broadcast_if_small(entries), "entry", "left_semi")
+        counts = staged(found.groupBy(column).agg(F.count_distinct("entry").cast("int").alias("fragments")))
+        return attach(rows, broadcast_if_small(counts), [column]).fillna(0, ["fragments"])
 
     def _entries(self, list_name: str) -> list[str] | DataFrame:
         if self._inlined is None:

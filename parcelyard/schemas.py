@@ -46,7 +46,6 @@ CELLS = tuple(SHEET_HEADERS)
 # A pick list: the sheet, with the carrier and an empty column for the tracking number.
 PICK_LIST_HEADERS = {
     **SHEET_HEADERS,
-    "extra": "extra",
     "merchant": "merchant_name",
     "carrier": "承运物流",
     "tracking_no": "快递单号",
@@ -136,12 +135,13 @@ CATALOG_HEADERS = {
     "height": "Height",
 }
 
-# ``extra`` holds the filled cells of columns that we do not know, by header.
+# ``extra`` holds the cells of columns that we do not know, by header.
 SHEET_ROW = f"has_broker_column boolean, {text_columns(CELLS)}, extra map<string,string>"
 ORDER_LINES = (
     f"row_id bigint, batch_date date, merchant string, received_at timestamp_ntz, {SHEET_ROW}"
 )
 RESENT_LINES = f"{ORDER_LINES}, revision int"
+REVISIONS = "batch_date date, merchant string, revision int"
 
 _READ_CELLS = {"order_time": "timestamp_ntz", "ship_by": "timestamp_ntz", "quantity": "int"}
 CLEAN_LINES = (

@@ -4,7 +4,8 @@
 
     <folder>/batch_date=2024-03-01/part-*.parquet            the batch's rows
     <folder>/batch_date=2024-03-01/_files/<kind>/<name>.csv  the files made from them
-    <folder>/_runs/log/                                      batches started and finished
+    <folder>/_runs/log/                                      batches started, and how they ended
+    <folder>/_runs/revisions/                                the corrected sheets that each run used
 
 The files lie inside the partition that they were made from. Writing the batch's rows again thus
 supersedes its files too, and no upload of an earlier run survives to be bought by mistake.
@@ -17,9 +18,10 @@ import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,6 +29,8 @@ from parcelyard.filesystem import exists
 from parcelyard.functions.paths import partition_folder, partition_value, path_segment
 from parcelyard.operators.groups import all_groups_fit, rows_per_task
 from parcelyard.operators.joins import attach, broadcast_if_small, estimated_bytes
+from parcelyard.profiles import SHEET
+from parcelyard.schemas import REVISIONS
 from parcelyard.scratch import staged
 from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sinks.files import Files, FileTree
@@ -39,6 +43,9 @@ log = logging.getLogger(__name__)
 MakeFiles = Callable[[DataFrame], Iterable[tuple[str, Files]]]
 Progress = Callable[[str], None]
 
+# How a run ended: with everything, with all files for only some merchants, or without the brokers' files.
+FINISHED, SOME_MERCHANTS, PREVIEW = "finished", "some_merchants", "preview"
+
 _RUN = StructField("run", LongType())
 _BYTES_PER_SHEET_ROW = 256
 
@@ -56,7 +63,6 @@ class BatchOutput:
         self.batch = batch
         self._schema = as_struct(schema)
         self._table = PartitionedTable(spark, folder, StructType([*self._schema, _RUN]), batch)
-        self._log = f"{folder}/_runs/log"
 
     def replace(
         self,
@@ -65,39 +71,55 @@ class BatchOutput:
         make_files: MakeFiles | None = None,
         progress: Progress = log_progress,
         clustered: bool = False,
+        keeping: Column | None = None,
+        ending: str = FINISHED,
     ) -> None:
         """Put ``rows`` and their files in place of all that is stored for the batches of ``sheet_rows``.
 
         They count as unfinished from before the first change until after the last. The files are
         made from the rows as stored, so those are computed once and no executor has to keep them.
-        ``progress`` is told each kind of file before it is written.
+        ``progress`` is told each kind of file before it is written. The batches' stored rows that
+        meet ``keeping`` stay, and outlast a stop at any point.
         """
+        self._table.recover()
         run, rerun = time.time_ns(), self._table.exists()
         # In a small run, opening files costs more than moving rows, so it keeps its files few.
         small = estimated_bytes(sheet_rows) < rows_per_task(self.spark) * _BYTES_PER_SHEET_ROW
         batches = self._record(sheet_rows.select(*self.batch).distinct(), run, "started")
-        self._table.replace(rows.withColumn("run", F.lit(run)), clustered=clustered and not small)
+        if keeping is not None and rerun:
+            rows = self._rows_of(batches).where(keeping).unionByName(rows, allowMissingColumns=True)
+            self._table.merge(lambda _: rows.withColumn("run", F.lit(run)))
+        else:
+            self._table.replace(rows.withColumn("run", F.lit(run)), clustered=clustered and not small)
         if rerun:
             self._empty_what_is_left(batches, run)
         if make_files:
             stored = self._rows_of(batches)
             in_tiny_files = small and "merchant" in self.batch
             self._write_files(staged(stored) if in_tiny_files else stored, make_files, progress)
-        self._record(batches, run, "finished")
-
-    def finished(self) -> DataFrame:
-        """The batches whose latest run got to its end."""
-        keys = no_rows(self.spark, self._schema).select(*self.batch)
-        if not exists(self.spark, self._log):
-            return keys
-        schema = f"{keys.schema.toDDL()}, run bigint, state string"
-        records = self.spark.read.schema(schema).parquet(self._log)
-        last_finished = F.max(F.when(F.col("state") == "finished", F.col("run")))
-        verdicts = records.groupBy(*self.batch).agg((last_finished == F.max("run")).alias("done"))
-        return verdicts.where("done").drop("done")
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("run")
+        if "revision" in sheet_rows.columns:
+            self.note("revisions", sheet_rows.select(*SHEET, "revision", F.lit(run).alias("run")).distinct())
+        self._record(batches, run, ending)
+
+    def finished(self, *other_endings: str) -> DataFrame:
+        """The batches whose latest run left nothing out, or else ended in one of the other ways given."""
+        return self._latest_runs(FINISHED, *other_endings).drop("run")
+
+    def revisions(self) -> DataFrame:
+        """The ``revision`` of each sheet in the finished batches that were run on corrected sheets."""
+        used = self.noted("revisions", f"{REVISIONS}, run bigint")
+        return used.join(self._latest_runs(FINISHED), [*self.batch, "run"], "left_semi").drop("run")
+
+    def note(self, topic: str, rows: DataFrame) -> None:
+        """Add rows to a record that no rerun replaces."""
+        rows.write.mode("append").parquet(f"{self.folder}/_runs/{topic}")
+
+    def noted(self, topic: str, schema: str) -> DataFrame:
+        path = f"{self.folder}/_runs/{topic}"
+        return self.spark.read.schema(schema).parquet(path) if exists(self.spark, path) else no_rows(self.spark, schema)
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        return self._table.read(days).drop("run")
 
     def read_csv(self, kind: str, headers: Mapping[str, str]) -> DataFrame:
         """The data rows of one kind of CSV file, as text, with their batch and place in the file."""
@@ -107,8 +129,15 @@ class BatchOutput:
         """The lines of one kind of text file, as ``value``, with their batch and place in the file."""
         return self._with_batch(self._files(kind).lines())
 
+    def _latest_runs(self, *endings: str) -> DataFrame:
+        keys = StructType([self._schema[key] for key in self.batch])
+        records = self.noted("log", f"{keys.toDDL()}, run bigint, state string")
+        last_ended = F.max(F.when(F.col("state").isin(*endings), F.col("run")))
+        runs = records.groupBy(*self.batch).agg(F.max("run").alias("run"), last_ended.alias("ended"))
+        return runs.where(F.col("run") == F.col("ended")).drop("ended")
+
     def _record(self, batches: DataFrame, run: int, state: str) -> DataFrame:
-        path = f"{self._log}/run={run}/state={state}"
+        path = f"{self.folder}/_runs/log/run={run}/state={state}"
         batches.write.parquet(path)
         return self.spark.read.schema(batches.schema).parquet(path)
 

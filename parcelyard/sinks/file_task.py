@@ -1,52 +1,91 @@
-"""The part of writing files that runs inside a task: storing finished lines under a name."""
+"""The part of handling files that runs inside a task: storing lines under a name, and reading footers."""
 
 from __future__ import annotations
 
 import itertools
 import posixpath
 import re
+import shutil
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 # Sent to the executors with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_COPY_BYTES = 8 << 20
+
+
+def open_uri(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop and Arrow differ only in what they call S3.
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(uri, safe=":/@%")))
+
+
+@contextmanager
+def new_file(filesystem: FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name only when complete, so a lost executor leaves at most a hidden draft."""
+    folder = posixpath.dirname(target)
+    draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    filesystem.move(draft, target)
+
 
 def store_lines(
     root_uri: str, header: bytes, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write ``(path, line)`` rows that arrive grouped by path, and yield the number of files.
+    """Write ``(path, line)`` rows that arrive grouped by path, and yield the paths.
 
-    A file gets its name only when it is complete, and a repeated task writes the same bytes, so a
-    lost executor leaves at most a hidden draft behind.
+    A column ``header`` gives each file its own in place of the common one. A repeated task writes
+    the same bytes.
     """
-    # Hadoop and Arrow differ only in what they call S3.
-    filesystem, root = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root_uri))
-    written = 0
-    for path, chunks in itertools.groupby(_chunks(batches), key=lambda chunk: chunk[0]):
-        target = posixpath.join(root, path)
-        folder = posixpath.dirname(target)
-        draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
-        filesystem.create_dir(folder)
-        with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(header)
-            for _, text in chunks:
+    filesystem, root = open_uri(root_uri)
+    written = []
+    for (path, own_header), chunks in itertools.groupby(_chunks(batches), key=lambda chunk: chunk[:2]):
+        with new_file(filesystem, posixpath.join(root, path)) as stream:
+            stream.write(own_header.encode() or header)
+            for *_, text in chunks:
                 stream.write(text)
-        filesystem.move(draft, target)
-        written += 1
-    yield pa.record_batch({"files": [written]})
+        written.append(path)
+    yield pa.record_batch({"path": pa.array(written, pa.string())})
+
+
+def join_pieces(pieces_uri: str, root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream the ``header`` and then the ``pieces`` of each row into the one file at its ``path``."""
+    (source, pieces_root), (filesystem, root) = open_uri(pieces_uri), open_uri(root_uri)
+    for batch in batches:
+        for file in batch.to_pylist():
+            with new_file(filesystem, posixpath.join(root, file["path"])) as stream:
+                stream.write(file["header"].encode())
+                for piece in file["pieces"]:
+                    with source.open_input_stream(posixpath.join(pieces_root, piece), compression=None) as part:
+                        shutil.copyfileobj(part, stream, _COPY_BYTES)
+        yield batch.select(["path"])
+
+
+def describe_parquet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``uri``, the file's ``layout`` as text and its number of ``data_rows``, from its footer."""
+    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+        filesystem, path = open_uri(uri)
+        footer = pq.read_metadata(path, filesystem=filesystem)
+        layout = repr([(column.path, column.physical_type, str(column.logical_type)) for column in footer.schema])
+        yield pa.record_batch({"uri": [uri], "layout": [layout], "data_rows": [footer.num_rows]})
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each run of rows with one path, as the path and the run's lines joined."""
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, pa.Buffer]]:
+    """Each run of rows with one path, as the path, its own header if any, and the run's lines joined."""
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
-        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
-        texts = pc.binary_join(lines, pa.scalar("", batch["line"].type))
-        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
+        bounds = [0, *runs.run_ends.to_pylist()]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), pa.scalar("", batch["line"].type))
+        for path, start, text in zip(runs.values.to_pylist(), bounds, texts):
+            yield path, batch["header"][start].as_py() if "header" in batch.schema.names else "", text.as_buffer()

@@ -4,8 +4,8 @@ The name matters: the label broker names its reply after the upload, and the man
 name. Spark's writers choose their own names, so here Spark only groups, sorts and formats the
 lines, and each task stores the files that it was dealt.
 
-A file with more rows than one task should handle, which is also more than a spreadsheet opens, is
-written by several tasks as ``<stem>.part=<number>``. The parts' names sort in row order.
+A file with more rows than one task should handle is sorted and formatted in pieces by many tasks.
+One task then only streams those pieces' bytes together, so its size changes neither name nor content.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import quote
 
@@ -21,19 +21,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.filesystem import qualified
-from parcelyard.functions.paths import PART_MARK, safe_name
+from parcelyard.functions.paths import safe_name
 from parcelyard.operators.groups import Groups, Order, OversizedGroups, split_by_size
-from parcelyard.operators.joins import key_hash
-from parcelyard.scratch import staged
+from parcelyard.operators.joins import attach, broadcast_if_small, key_hash
+from parcelyard.scratch import scratch_folder, scratch_scope, staged
 from parcelyard.session import MANY_SMALL_FILES, preferring
-from parcelyard.sinks.file_task import store_lines
+from parcelyard.sinks.file_task import join_pieces, store_lines
+
+_PIECE_FOLDER = "%07d/"
 
 
 @dataclass(frozen=True)
 class Files:
     """One file for each value of ``keys``, named ``stem``, holding a ``line`` per row in ``order``.
 
-    Large files read their rows several times, so ``costly`` rows are stored first.
+    A ``header`` that is a column may differ from file to file. Large files read their rows several
+    times, so ``costly`` rows are stored first. ``arranged`` rows already lie file by file, each in order
+    and within one task.
     """
 
     rows: DataFrame
@@ -41,15 +45,16 @@ class Files:
     stem: Column
     order: Order
     line: Column
-    header: str = ""
+    header: str | Column = ""
     extension: str = ".txt"
     costly: bool = False
+    arranged: bool = False
 
 
 def csv_files(
     rows: DataFrame, keys: Sequence[str], stem: Column, order: Order, headers: Mapping[str, str]
 ) -> Files:
-    """CSV files of the columns in ``headers``. Null is an empty cell, and a map is JSON.
+    """CSV files of the columns in ``headers``. Null is an empty cell.
 
     All text is quoted. That is several times cheaper than ``to_csv``, which looks at each character
     to decide, and it keeps empty text apart from null.
@@ -62,14 +67,35 @@ def csv_files(
     return Files(rows, keys, stem, order, line, header.getvalue(), ".csv")
 
 
+def with_unknown_columns(files: Files) -> Files:
+    """Close each CSV file with one more column for every header in its own rows' map ``extra``."""
+    unknown = files.rows.select(*files.keys, F.posexplode(F.map_keys("extra")).alias("place", "header"))
+    if unknown.isEmpty():
+        return files
+    places = unknown.groupBy(*files.keys, "header").agg(F.min("place").alias("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "header")))["header"]
+    layouts = broadcast_if_small(staged(places.groupBy(*files.keys).agg(in_order.alias("_unknown"))))
+    cells = F.expr(f"transform(_unknown, name -> {_csv_cell('try_element_at(extra, name)', 'string')})")
+    names = F.expr(f"transform(_unknown, name -> {_csv_cell('name', 'string')})")
+    return replace(
+        files,
+        rows=attach(files.rows, layouts, files.keys),
+        line=F.concat_ws(",", files.line, cells),
+        header=F.concat(F.concat_ws(",", F.lit(files.header.removesuffix("\n")), names), F.lit("\n")),
+    )
+
+
 def _csv_cell(name: str, data_type: str) -> str:
-    if data_type.startswith("map"):
-        return _csv_cell(f"to_json({name})", "string")
     if data_type == "string":
         return f"""coalesce('"' || replace({name}, '"', '""') || '"', '')"""
     return f"coalesce(cast({name} AS string), '')"
 
 
+def folder_uri(spark: SparkSession, path: str) -> str:
+    """The folder as the URI by which a task opens it."""
+    return quote(qualified(spark, path), safe=":/@")
+
+
 class FileTree:
     """A folder to write files into, each under ``root/<subfolders>``, over any of the same name.
 
@@ -77,31 +103,56 @@ class FileTree:
     """
 
     def __init__(self, spark: SparkSession, root: str, subfolders: Sequence[Column] = ()):
-        self._root_uri = quote(qualified(spark, root), safe=":/@")
+        self._spark = spark
+        self._root_uri = folder_uri(spark, root)
         self._subfolders = subfolders
         self._safe_stem = safe_name(F.col("_stem"))
 
     def write(self, files: Files, leaf: str | None = None, known_to_fit: bool = False) -> None:
         """Write the files, in a last folder ``leaf`` if given.
 
-        ``known_to_fit`` spares measuring them, where the caller knows that none needs parts.
+        ``known_to_fit`` spares measuring them, where the caller knows that none needs pieces.
         """
-        task = partial(store_lines, self._root_uri, files.header.encode())
-        stem = F.concat_ws("/", *self._subfolders, F.lit(leaf), self._safe_stem)
-        if known_to_fit:
+        path = F.concat(F.concat_ws("/", *self._subfolders, F.lit(leaf), self._safe_stem), F.lit(files.extension))
+        if known_to_fit or files.arranged:
             by_size = [(files.rows, Groups(files.keys))]
         else:
             by_size = split_by_size(staged(files.rows) if files.costly else files.rows, files.keys)
         for rows, groups in by_size:
             if isinstance(groups, OversizedGroups):
-                rows = groups.sliced(rows, files.order)
-                ending = F.format_string(f"{PART_MARK}%07d{files.extension}", "_slice")
+                self._write_in_pieces(replace(files, rows=rows), path, groups)
             else:
-                rows = rows.repartition(*files.keys).withColumn("_hash", key_hash(files.keys))
-                rows = rows.sortWithinPartitions("_hash", *files.keys, *files.order)
-                ending = F.lit(files.extension)
-            lines = rows.withColumn("_stem", files.stem).select(
-                F.concat(stem, ending).alias("path"), F.concat(files.line, F.lit("\n")).alias("line")
-            )
-            with preferring(rows.sparkSession, MANY_SMALL_FILES):
-                lines.mapInArrow(task, "files bigint").write.format("noop").mode("append").save()
+                self._write_whole(replace(files, rows=rows), path)
+
+    def _write_whole(self, files: Files, path: Column) -> None:
+        rows = files.rows
+        if not files.arranged:
+            rows = rows.repartition(*files.keys).withColumn("_hash", key_hash(files.keys))
+            rows = rows.sortWithinPartitions("_hash", *files.keys, *files.order)
+        columns = [path.alias("path"), _whole_line(files)]
+        if isinstance(common_header := files.header, Column):
+            columns, common_header = [*columns, files.header.alias("header")], ""
+        task = partial(store_lines, self._root_uri, common_header.encode())
+        self._run(rows.withColumn("_stem", files.stem).select(columns).mapInArrow(task, "path string"))
+
+    @scratch_scope()
+    def _write_in_pieces(self, files: Files, path: Column, groups: OversizedGroups) -> None:
+        pieces_uri = folder_uri(self._spark, scratch_folder(self._spark, "pieces").path)
+        sliced = groups.sliced(files.rows, files.order).withColumn("_stem", files.stem)
+        piece = F.concat(F.format_string(_PIECE_FOLDER, "_slice"), path)
+        lines = sliced.select(piece.alias("path"), _whole_line(files))
+        pieces = lines.mapInArrow(partial(store_lines, pieces_uri, b""), "path string").toDF("piece")
+        whole = F.substr("piece", F.lit(len(_PIECE_FOLDER % 0) + 1))
+        pieces = pieces.groupBy(whole.alias("path")).agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        headers = files.rows.select(*files.keys, F.lit(files.header).alias("header")).distinct()
+        headers = headers.withColumn("_stem", files.stem).select(path.alias("path"), "header")
+        orders = pieces.join(headers, "path").repartition(groups.slices, "path")
+        self._run(orders.mapInArrow(partial(join_pieces, pieces_uri, self._root_uri), "path string"))
+
+    def _run(self, tasks: DataFrame) -> None:
+        with preferring(self._spark, MANY_SMALL_FILES):
+            tasks.write.format("noop").mode("append").save()
+
+
+def _whole_line(files: Files) -> Column:
+    return F.concat(files.line, F.lit("\n")).alias("line")

@@ -16,6 +16,8 @@ from parcelyard.operators.joins import attach
 from parcelyard.session import MANY_SMALL_FILES, preferring
 from parcelyard.sources.folders import Schema, as_struct, no_rows, quick_listing
 
+_JOURNAL, _PENDING = "_merge/rows", "_merge/pending"
+
 
 def distinct_days(rows: DataFrame, day: str = "batch_date") -> list[date]:
     """The days that occur, as a list for partition filters. The calendar bounds its length."""
@@ -30,6 +32,7 @@ class PartitionedTable:
     path: str
     schema: Schema
     partition_by: Sequence[str]
+    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any partition was ever written."""
@@ -68,6 +71,8 @@ class PartitionedTable:
         if not clustered:
             # This gathers a small partition into one file, and spreads a large one over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.partitionBy(*self.partition_by)
         with preferring(rows.sparkSession, MANY_SMALL_FILES):
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -76,21 +81,17 @@ class PartitionedTable:
         """Replace partitions by what ``rewritten`` makes of the stored rows; return the new rows.
 
         The new partitions are derived from the ones they replace, so a stop in between could lose
-        both. They are therefore saved aside first, and the next merge completes a broken one.
+        both. They are therefore saved aside first, and :meth:`recover` completes a broken one.
         """
-        journal, pending = f"{self.path}/_merge/rows", f"{self.path}/_merge/pending"
-
-        def apply_journal() -> DataFrame:
-            saved = self.spark.read.schema(self.schema).parquet(journal)
-            self.replace(saved)
-            write_flag(self.spark, pending, False)
-            return saved
+        self.recover()
+        self._conformed(rewritten(self.read())).write.mode("overwrite").parquet(f"{self.path}/{_JOURNAL}")
+        write_flag(self.spark, f"{self.path}/{_PENDING}", True)
+        return self._apply_journal()
 
-        if read_flag(self.spark, pending):
-            apply_journal()
-        self._conformed(rewritten(self.read())).write.mode("overwrite").parquet(journal)
-        write_flag(self.spark, pending, True)
-        return apply_journal()
+    def recover(self) -> None:
+        """Complete the last merge if it was stopped halfway."""
+        if read_flag(self.spark, f"{self.path}/{_PENDING}"):
+            self._apply_journal()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, in place of those with the same key, into a table partitioned by day."""
@@ -103,6 +104,12 @@ class PartitionedTable:
 
         self.merge(rewritten)
 
+    def _apply_journal(self) -> DataFrame:
+        saved = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_JOURNAL}")
+        self.replace(saved)
+        write_flag(self.spark, f"{self.path}/{_PENDING}", False)
+        return saved
+
     def _folders(self, pattern: str) -> list[str]:
         return expand(self.spark, f"{self.path}/{self.partition_by[0]}={pattern}")
 

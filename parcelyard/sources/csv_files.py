@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import look_up
@@ -12,46 +12,72 @@ from parcelyard.schemas import text_columns
 from parcelyard.scratch import staged
 from parcelyard.sources.folders import FileSet
 
-_USUAL_WIDTH = 32
-_SPARE_COLUMNS = 8
+# As many as a spreadsheet can have. The parser makes room for more only where a header has more.
+_SPREADSHEET_COLUMNS = 16_384
 
 
-def read_csv(
-    files: FileSet,
-    headers: Mapping[str, str],
-    types: Mapping[str, str] | None = None,
-    keep_empty_text: bool = False,
-) -> DataFrame:
-    """The data rows of files that all have this layout. Columns are text unless ``types`` says not.
+def read_csv(files: FileSet, headers: Mapping[str, str], keep_empty_text: bool = False) -> DataFrame:
+    """The data rows, as text, of files that this library wrote and that start with these columns.
 
     An empty cell is null. With ``keep_empty_text``, one in quotes is empty text.
     """
-    types = types or {}
-    schema = ", ".join(f"`{header}` {types.get(name, 'string')}" for name, header in headers.items())
-    reader = _reader(files).options(header=True, nullValue="\0" if keep_empty_text else "")
-    rows = files.scan(reader, schema)
+    schema = ", ".join(f"`{header}` string" for header in headers.values())
+    rows = files.scan(_reader(files, len(headers), keep_empty_text).option("header", True), schema)
     return rows.toDF(*headers, *rows.columns[len(headers) :])
 
 
+def read_by_header(files: FileSet, headers: Mapping[str, str], keep_empty_text: bool = False) -> DataFrame:
+    """These columns, as text, wherever each file has them. A file that lacks one raises ``ValueError``."""
+    found = MixedCsv(files, keep_empty_text)
+    missing = missing_headers(headers.values())
+    if faulty := found.files.select("uri", missing.alias("missing")).where(F.size("missing") > 0).first():
+        raise ValueError(f"{faulty.uri} lacks the columns {', '.join(faulty.missing)}")
+    return found.rows(found.files, headers).select(*headers)
+
+
+def missing_headers(needed: Iterable[str]) -> Column:
+    """Those of the headers that a file's ``header`` lacks, which for an empty file is all."""
+    return F.array_except(F.lit(list(needed)), "header")
+
+
 class MixedCsv:
     """CSV files whose columns differ from file to file.
 
     Spark binds the columns of many files by position. So the files are parsed once, as rows of
     numbered cells, and each row then looks up where its own file keeps each column.
 
-    ``files`` has a row per file: its ``uri``, its ``header`` cells and its number of ``data_rows``.
+    ``files`` has a row per file, even an empty one: its ``uri``, its ``header`` cells and its number
+    of ``data_rows``. An empty line gives no row, but counts as one in that number and in positions.
     """
 
-    def __init__(self, files: FileSet):
-        width = _USUAL_WIDTH
-        while not self._parse(files, width):
-            width *= 4
+    def __init__(self, files: FileSet, keep_empty_text: bool = False):
+        lines = files.lines()
+        shapes = staged(_shapes(lines))
+        width, gaps, tall = shapes.agg(F.max("width"), F.bool_or("has_gaps"), F.bool_or("tall_header")).first()
+        names = [f"cell{place}" for place in range(width or 1)]
+        rows = files.scan(_reader(files, len(names), keep_empty_text), text_columns(names))
+        rows = rows.select("uri", "row", F.array(*names).alias("cells"), F.lit(0).alias("gap"))
+        self._cells = _without_stray_returns(staged(rows), shapes) if tall else staged(rows)
+        if gaps:
+            gapped = shapes.where("has_gaps").select("uri")
+            records, lines = (look_up(table, gapped, "uri", "left_semi") for table in (self._cells, lines))
+            counted = staged(_count_empty_lines(records, lines))
+            self._cells = look_up(self._cells, gapped, "uri", "left_anti").unionByName(counted)
+        spans = self._cells.groupBy("uri").agg(
+            F.min("row").alias("header_row"), (F.max(F.col("row") + F.col("gap")) - F.min("row")).alias("data_rows")
+        )
+        headers = look_up(self._cells, staged(spans), "uri", "inner").where(F.col("row") == F.col("header_row"))
+        self.files = staged(
+            files.listing()
+            .join(headers, "uri", "left")
+            .select("uri", _told_apart(F.coalesce("cells", F.array())).alias("header"), "header_row", "data_rows")
+        )
 
     def rows(self, files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         """The data rows of some of the ``files``, with any columns that were added to those.
 
-        ``position`` counts a file's rows from 1. A column that a file lacks is null, and the filled
-        cells under unknown headers go into the map ``extra``.
+        ``position`` counts a file's rows from 1. A column that a file lacks is null, and the cells under
+        unknown headers go into the map ``extra``, in the file's order.
         """
         known = F.lit(list(headers.values()))
         layouts = files.withColumns(
@@ -63,35 +89,76 @@ class MixedCsv:
         rows = look_up(self._cells, layouts.drop("header"), "uri", "inner")
         cells = {name: F.get("cells", F.col("known_at")[index]) for index, name in enumerate(headers)}
         unknown = F.map_from_arrays("unknown", F.transform("unknown_at", lambda at: F.get("cells", at)))
-        filled = F.map_filter(unknown, lambda _, cell: cell.isNotNull())
         return (
             rows.withColumns(cells)
-            .withColumn("extra", F.when(F.size(filled) > 0, filled))
+            .withColumn("extra", F.when(F.size("unknown") > 0, unknown))
             .withColumn("position", F.col("row") - F.col("header_row"))
             .where(F.col("position") > 0)
         )
 
-    def _parse(self, files: FileSet, width: int) -> bool:
-        """Parse the first ``width`` columns, and tell whether every header ended well before that."""
-        names = [f"cell{place}" for place in range(width)]
-        rows = files.scan(_reader(files), text_columns(names))
-        self._cells = staged(rows.select("uri", "row", F.array(*names).alias("cells")))
-        spans = self._cells.groupBy("uri").agg(
-            F.min("row").alias("row"), (F.count("*") - 1).alias("data_rows")
-        )
-        headers = look_up(self._cells, staged(spans.drop("uri")), "row", "inner")
-        self.files = staged(headers.withColumnsRenamed({"cells": "header", "row": "header_row"}))
-        last_cells = F.slice("header", -_SPARE_COLUMNS, _SPARE_COLUMNS)
-        return self.files.where(F.exists(last_cells, F.isnotnull)).isEmpty()
 
-
-def _reader(files: FileSet) -> DataFrameReader:
+def _reader(files: FileSet, width: int, keep_empty_text: bool) -> DataFrameReader:
     # The parser allocates both buffers anew for every file, and the defaults suit few, large files.
-    return files.spark.read.format("csv").options(
-        multiLine=True, escape='"', inputBufferSize=16_384, maxColumns=16_384
+    buffers = {"inputBufferSize": 16_384, "maxColumns": width + _SPREADSHEET_COLUMNS}
+    null = "\0" if keep_empty_text else ""
+    return files.spark.read.format("csv").options(multiLine=True, escape='"', nullValue=null, **buffers)
+
+
+def _shapes(lines: DataFrame) -> DataFrame:
+    """For each file, a ``width`` that its header does not exceed, and whether it ``has_gaps``: empty lines."""
+
+    def times(character: str) -> Column:
+        return F.octet_length("value") - F.octet_length(F.replace("value", F.lit(character)))
+
+    early = F.when((F.col("block") == 0) & (F.col("value") != ""), F.col("row"))
+    commas, quotes = (F.min_by(times(character), early) for character in ',"')
+    # A header with a line break in one of its cells goes on below its first line. Such a file comes
+    # from a spreadsheet, and the return that is left on its empty lines makes the parser count them.
+    tall = quotes % 2 == 1
+    further = F.when(tall, F.least(F.sum(times(",")), F.lit(_SPREADSHEET_COLUMNS))).otherwise(0)
+    has_gaps = F.bool_or(F.col("value") == "") & ~tall
+    return lines.groupBy("uri").agg(
+        (commas + further + 1).alias("width"), has_gaps.alias("has_gaps"), tall.alias("tall_header")
     )
 
 
+def _without_stray_returns(records: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The parser learns a file's line end from its first line break, and one inside a cell has no return."""
+    last = F.array_max(F.transform("cells", lambda cell, place: F.when(cell.isNotNull(), place)))
+
+    def cleaned(cell: Column, place: Column) -> Column:
+        return F.when(place == F.col("last"), F.nullif(F.regexp_replace(cell, r"\r\z", ""), F.lit(""))).otherwise(cell)
+
+    rows = look_up(records, shapes, "uri").withColumn("last", F.when(F.col("tall_header"), last))
+    return rows.withColumn("cells", F.transform("cells", cleaned)).select(records.columns)
+
+
+def _count_empty_lines(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each record the ``gap`` of empty lines after it, and move its ``row`` past those before it.
+
+    The parser skips such lines. Counting the filled lines on both sides shows where they stood, and
+    leaves out those inside a cell, since no record ends just before them.
+    """
+    in_text, in_records = (Window.partitionBy("uri").orderBy(*order) for order in (["block", "row"], ["row"]))
+    lines = lines.withColumn("filled", F.count_if(F.col("value") != "").over(in_text))
+    gaps = lines.where(F.col("value") == "").groupBy("uri", "filled").agg(F.count("*").alias("gap"))
+    own_lines = 1 + F.regexp_count(F.array_join("cells", ","), F.lit(r"[\r\n]+"))
+    records = records.drop("gap").withColumn("filled", F.sum(own_lines).over(in_records))
+    records = records.join(gaps, ["uri", "filled"], "left").fillna(0, ["gap"])
+    row = F.col("row") + F.sum("gap").over(in_records) - F.col("gap")
+    return records.select("uri", row.alias("row"), "cells", "gap")
+
+
+def _told_apart(header: Column) -> Column:
+    """The header, with its column's number after each name that an earlier column has too."""
+
+    def named(name: Column, place: Column) -> Column:
+        repeated = F.array_position(header, name) <= place
+        return F.when(repeated, F.format_string("%s (%d)", name, place + 1)).otherwise(name)
+
+    return F.transform(header, named)
+
+
 def _place_of(header: Column) -> Column:
-    """Where the file has this header first, from 0; -1 if nowhere."""
+    """Where the file has this header, from 0; -1 if nowhere."""
     return (F.array_position("header", header) - 1).cast("int")

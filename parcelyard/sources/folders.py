@@ -7,11 +7,12 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelyard.filesystem import expand
+from parcelyard.filesystem import expand, input_uris
 from parcelyard.session import preferring
 
 Schema = StructType | str
@@ -71,9 +72,7 @@ class FileSet:
         if not paths:
             origin = StructType.fromDDL("uri string, block bigint, row bigint")
             return no_rows(self.spark, StructType([*schema, *origin]))
-        with quick_listing(self.spark):
-            rows = reader.load(paths, schema=schema, pathGlobFilter=self.names, recursiveFileLookup=True)
-        return (rows if self.wanted is None else rows.where(self.wanted)).select(
+        return self._only_wanted(self._load(reader, schema, paths)).select(
             "*",
             F.col(FILE_URI).alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -83,3 +82,18 @@ class FileSet:
     def lines(self) -> DataFrame:
         """:meth:`scan` for text files; a line is ``value``."""
         return self.scan(self.spark.read.format("text"), "value string")
+
+    def listing(self) -> DataFrame:
+        """The ``uri`` of each file, even of one without a byte. None of them is opened."""
+        paths = expand(self.spark, self.folders)
+        uris = input_uris(self._load(self.spark.read.format("text"), "value string", paths)) if paths else []
+        files = self.spark.createDataFrame(pa.table({"file_path": pa.array(uris, pa.string())}))
+        files = self._only_wanted(files.withColumn("_metadata", F.struct("file_path")))
+        return files.select(F.col("file_path").alias("uri"))
+
+    def _load(self, reader: DataFrameReader, schema: Schema, paths: list[str]) -> DataFrame:
+        with quick_listing(self.spark):
+            return reader.load(paths, schema=schema, pathGlobFilter=self.names, recursiveFileLookup=True)
+
+    def _only_wanted(self, rows: DataFrame) -> DataFrame:
+        return rows if self.wanted is None else rows.where(self.wanted)

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.analytics.billing import spend_figures
-from parcelyard.filesystem import exists
 from parcelyard.functions.dates import on_days
 from parcelyard.operators import tracking
 from parcelyard.operators.cleaning import all_filled
 from parcelyard.plans.label_store import label_table, merge_labels
 from parcelyard.plans.tracking import tracked_schema
 from parcelyard.profiles import ALL_MERCHANTS, DAY, FILE, ORDER
+from parcelyard.scratch import scratch_scope
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 from parcelyard.sources.folders import no_rows
 from parcelyard.streaming.jobs import ArrivalLog, StreamJob
@@ -39,8 +39,8 @@ def late_tracking(
     Days that the table does not hold yet are stored at once, so lines show before their labels.
     """
     spark, rules = warehouse.spark, warehouse.rules
-    labels = tracking.conform_feeds(label_rows, special_rows, warehouse.manifests, rules, ALL_MERCHANTS)
-    log = ArrivalLog(spark, f"{folder}/labels", labels.schema)
+    both = label_rows.unionByName(special_rows.withColumn("special", F.lit(True)), allowMissingColumns=True)
+    log = ArrivalLog(spark, f"{folder}/labels", tracking.conform_label_feed(label_rows).schema)
     table = PartitionedTable(spark, f"{folder}/tracked", tracked_schema(ALL_MERCHANTS), DAY)
 
     def retrack(days: Sequence[date]) -> None:
@@ -48,12 +48,14 @@ def late_tracking(
             lines = warehouse.lines.where(on_days(days))
             table.replace(tracking.tracked_orders(lines, log.read(days), rules, ALL_MERCHANTS))
 
+    @scratch_scope()
     def on_batch(rows: DataFrame, arrival: int) -> None:
-        log.record(rows, arrival)
+        feeds = rows.where(F.isnull("special")), rows.where("special")
+        log.record(tracking.conform_feeds(*feeds, warehouse.manifests, rules, ALL_MERCHANTS), arrival)
         retrack(log.days_of(arrival))
 
     retrack(sorted(set(distinct_days(warehouse.order_lines)) - set(table.days())))
-    return StreamJob(labels.writeStream.foreachBatch(on_batch), folder, table.read)
+    return StreamJob(both.writeStream.foreachBatch(on_batch), folder, table.read)
 
 
 def order_label_pairs(sheet_rows: DataFrame, label_rows: DataFrame, folder: str) -> StreamJob:
@@ -109,19 +111,29 @@ def label_spend(label_rows: DataFrame, folder: str) -> StreamJob:
 
 
 def manifest_progress(label_rows: DataFrame, manifests: DataFrame, folder: str) -> StreamJob:
-    """Keep, per day, how many of the expected tracking files have come. The state is a row per file."""
-    spark, path = label_rows.sparkSession, f"{folder}/progress"
-    arrived = label_rows.groupBy(*FILE).agg(F.max("received_at").alias("received_at"))
-
-    def store(files: DataFrame, _: int | None = None) -> None:
-        _progress(files, manifests).write.mode("overwrite").parquet(path)
-
-    nothing = no_rows(spark, arrived.schema)
-    if not exists(spark, path):
-        store(nothing)
-    reader = spark.read.schema(_progress(nothing, manifests).schema)
-    writer = arrived.writeStream.outputMode("complete").foreachBatch(store)
-    return StreamJob(writer, folder, lambda: reader.parquet(path))
+    """Keep, per day, how many of the expected tracking files have come.
+
+    The files seen lie in a table by day, and a batch rewrites only the days that it brings files for.
+    Days whose manifests are new, or have grown or shrunk, are stored at once.
+    """
+    spark, files = label_rows.sparkSession, label_rows.select(*FILE, "received_at")
+    seen = ArrivalLog(spark, f"{folder}/files", files.schema)
+    table = PartitionedTable(spark, f"{folder}/progress", _progress(no_rows(spark, files.schema), manifests).schema, DAY)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*FILE).agg(F.max("received_at").alias("received_at"))
+
+    def recount(days: Sequence[date]) -> None:
+        if days:
+            table.replace(_progress(latest(seen.read(days)), manifests.where(on_days(days))))
+
+    def on_batch(rows: DataFrame, arrival: int) -> None:
+        seen.record(latest(rows), arrival)
+        recount(seen.days_of(arrival))
+
+    expected = manifests.groupBy("batch_date").agg(F.count_distinct("file_name"))
+    recount(distinct_days(expected.subtract(table.read().select("batch_date", "expected_files"))))
+    return StreamJob(files.writeStream.foreachBatch(on_batch), folder, table.read)
 
 
 def _progress(arrived: DataFrame, manifests: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from parcelyard.operators.routing import route
 from parcelyard.operators.totals import units
 from parcelyard.profiles import ALL_MERCHANTS, DAY, HandMarks
 from parcelyard.sinks.tables import PartitionedTable
-from parcelyard.streaming.jobs import StreamJob, upserting
+from parcelyard.streaming.jobs import ArrivalLog, StreamJob, upserting
 from parcelyard.warehouse import Warehouse
 
 # A day's other sheets may not have landed yet, so each sheet decides about hand marks for itself.
@@ -31,19 +31,31 @@ def route_orders(sheet_rows: DataFrame, warehouse: Warehouse, folder: str) -> St
 def duplicate_alerts(sheet_rows: DataFrame, folder: str) -> StreamJob:
     """Store an alert in the batch that brings an order id's second line of a day, and count on.
 
-    Lines without an id share one alert, which has ``id_missing`` and empty text as its id.
+    Lines without an id share one alert, which has ``id_missing`` and empty text as its id. Each batch
+    adds its counts to a table by day and sums up only the days that it touches, so there is no state.
     """
     key = ["batch_date", "order_id", "id_missing"]
     lines = drop_blank_rows(sheet_rows).withColumns(
         {"id_missing": F.isnull("order_id"), "order_id": F.coalesce("order_id", F.lit(""))}
     )
-    seen = lines.groupBy(*key).agg(
-        F.count("*").alias("copies"),
-        F.min("row_id").alias("first_row_id"),
-        F.max("row_id").alias("last_row_id"),
+    seen = lines.select(
+        *key,
+        F.lit(1).cast("bigint").alias("copies"),
+        F.col("row_id").alias("first_row_id"),
+        F.col("row_id").alias("last_row_id"),
     )
+    counts = ArrivalLog(seen.sparkSession, f"{folder}/seen", seen.schema)
     table = PartitionedTable(seen.sparkSession, f"{folder}/alerts", seen.schema, DAY)
-    return StreamJob(upserting(seen.where(F.col("copies") > 1), table, key), folder, table.read)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        figures = {"copies": F.sum, "first_row_id": F.min, "last_row_id": F.max}
+        return rows.groupBy(*key).agg(*(combine(name).alias(name) for name, combine in figures.items()))
+
+    def on_batch(rows: DataFrame, arrival: int) -> None:
+        counts.record(summed(rows), arrival)
+        table.replace(summed(counts.read(counts.days_of(arrival))).where(F.col("copies") > 1))
+
+    return StreamJob(seen.writeStream.foreachBatch(on_batch), folder, table.read)
 
 
 def sku_demand(sheet_rows: DataFrame, warehouse: Warehouse, folder: str) -> StreamJob:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parcelyard import schemas
 from parcelyard.filesystem import exists
 from parcelyard.functions.dates import on_days
-from parcelyard.operators import cleaning, labels, routing, tracking
+from parcelyard.operators import cleaning, labels, revisions, routing, tracking
 from parcelyard.profiles import ALL_MERCHANTS, Profile
 from parcelyard.rules import RuleLists
 from parcelyard.sources.folders import no_rows, quick_listing
@@ -82,6 +82,10 @@ class Warehouse:
             tables["order_lines"] = sheets.where(F.col("merchant").isin(list(merchants)))
         return self.with_tables(**tables) if tables else self
 
+    def corrected(self) -> Warehouse:
+        """The warehouse with every sheet in its highest revision, for any job to run on."""
+        return self.with_tables(order_lines=revisions.with_corrections(self.order_lines, self.resent_lines))
+
     @cached_property
     def rules(self) -> RuleLists:
         return RuleLists(self.rule_lists)
@@ -104,11 +108,11 @@ class Warehouse:
         filled = self.order_lines.where(cleaning.all_filled(*cells))
         return cleaning.read_cells(filled, self.sku_aliases)
 
-    def routed_lines(self, profile: Profile = ALL_MERCHANTS) -> DataFrame:
-        """The cleaned lines with lane, broker and carrier."""
-        lines = (
-            self.lines if profile.resolves_sku_aliases else cleaning.clean_orders(self.order_lines)
-        )
+    def routed_lines(self, profile: Profile = ALL_MERCHANTS, filled: Sequence[str] = ()) -> DataFrame:
+        """The cleaned lines, or those in which some cells are ``filled``, with lane, broker and carrier."""
+        rows = self.order_lines
+        rows = rows.where(cleaning.all_filled(*filled)) if filled else cleaning.drop_blank_rows(rows)
+        lines = cleaning.read_cells(rows, self.sku_aliases if profile.resolves_sku_aliases else None)
         return routing.route(lines, self.surcharge_zips, self.rules, profile, self.order_lines)
 
     def returned_labels(self, profile: Profile = ALL_MERCHANTS) -> DataFrame:

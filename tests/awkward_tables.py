@@ -152,6 +152,13 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         orders.append(orders[0] | alone | {"row_id": row_ids.pop(), "sku": "MUG", "quantity": "1"})
         label = {"feed_row_id": number, "tracking_number": f"T{number}", "status": "Purchased"}
         labels.append(labels[-1] | alone | label | {"weight_oz": Decimal(ounces)})
+    # Labels made out to the very lines of sheets that were corrected later.
+    corrected = [row for row in orders if any((row["batch_date"], row["merchant"]) == sheet[:2] for sheet in revisions)]
+    for number, line in enumerate(corrected, 2_000):
+        same = {name: line.get(name) for name in ("batch_date", "order_id", "recipient", "address1", "zip")}
+        stamp = make.choice([None, f"SHOP {line.get('sku')}"])
+        label = {"feed_row_id": number, "tracking_number": f"T{number}", "merchant": None, "rubber_stamp": stamp}
+        labels.append(labels[-1] | same | label)
     rules = {
         "special_merchant": ["Alder", "007", "007", ""],
         "surcharge_merchant": ["Alder", "商行 "],

@@ -175,6 +175,10 @@ def write_export(path: Path, *rows: Mapping) -> None:
     write_csv(path, [headers, *([row.get(header) for header in headers] for row in rows)])
 
 
+def file_contents(folder: Path, pattern: str = "*") -> dict[Path, bytes]:
+    return {path.relative_to(folder): path.read_bytes() for path in folder.glob(pattern)}
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """Every file under the folder with its time of change, to show that nothing touched it."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -36,7 +36,8 @@ def test_times_must_be_real_and_written_in_a_known_way(spark):
 
 
 def test_only_rows_without_any_cell_are_blank(spark):
-    rows = sheet_rows(spark, BLANK, BLANK | {"note": ""}, BLANK | {"extra": [("gift", "yes")]})
+    gifts = (BLANK | {"extra": [("gift", cell)]} for cell in ("yes", None))
+    rows = sheet_rows(spark, BLANK, BLANK | {"note": ""}, *gifts)
     assert values(clean_orders(rows), "row_id") == [2, 3]
 
 
@@ -46,20 +47,25 @@ def test_an_alias_is_applied_once_and_only_to_its_exact_spelling(spark):
     assert values(clean_orders(rows, aliases), "sku") == ["b", "c", "A", "a ", None]
 
 
+def as_sheet(cells, merchant):
+    return cells.select(F.lit(merchant).alias("merchant"), F.struct("*").alias("cells"))
+
+
 def test_frames_with_different_columns_and_types_stack_as_text(spark):
-    numeric = frame(spark, "row_id long, `订单号` double, `邮编` int", [(1, 6.1e15, 1026), (2, 7, 10260001)])
-    textual = frame(spark, "row_id long, order_id string, broker string, gift int", [(3, "007", None, 1)])
-    stacked = union_merchants({"Alder": numeric, "Birch": textual})
-    assert values(stacked, "merchant", "order_id", "zip", "has_broker_column", "gift") == [
-        ("Alder", "6100000000000000", "01026", False, None),
-        ("Alder", "7", "010260001", False, None),
-        ("Birch", "007", None, True, 1),
+    numeric = frame(spark, "`订单号` double, `邮编` int", [(6.1e15, 1026), (7, 10260001), (7.5, None)])
+    textual = frame(spark, "`订单号` string, `承运中介` string, gift int", [("007", None, 1)])
+    stacked = union_merchants([as_sheet(numeric, "Alder"), as_sheet(textual, "Birch")], ["Birch", "Alder"])
+    assert values(stacked, "merchant_rank", "order_id", "zip", "has_broker_column", "extra", by="order_id") == [
+        (1, "007", None, True, {"gift": "1"}),
+        (2, "6100000000000000", "01026", False, None),
+        (2, "7", "010260001", False, None),
+        (2, "7.5", None, False, None),
     ]
 
 
 def test_a_frame_with_every_cell_renamed_is_cleaned(spark):
     columns = ", ".join(f"`{header}` string" for header in schemas.SHEET_HEADERS.values())
-    rows = union_merchants({"Alder": staged(frame(spark, columns, [{"型号": "a"}, {}]))})
+    rows = union_merchants([as_sheet(staged(frame(spark, columns, [{"型号": "a"}, {}])), "Alder")], ["Alder"])
     aliases = frame(spark, schemas.SKU_ALIASES, [("a", "b")])
     assert values(clean_orders(rows, aliases), "sku", by="sku") == ["b"]
 

@@ -16,7 +16,7 @@ def test_a_day_from_csv_files_to_tracked_orders(spark, small_tables, tmp_path):
     (upload,) = tmp_path.glob("out/shipping/*/_files/label_uploads/*")
     assert dict(zip(*csv_records(upload)[:2]))["Pounds"] == "1.500"
 
-    reply = tmp_path / "replies/2024_03_04" / f"{upload.stem} - Tracking Numbers.xlsx.csv"
+    reply = tmp_path / "replies/2024_03_04" / f"{upload.stem} - Tracking Numbers.csv"
     write_export(reply, {"Order ID": "007", "Tracking Number": "T1", "Cost": "4.25"})
     main(["load-sheets", f"{tmp_path}/sheets", f"{tmp_path}/loaded"])
     main([*cycle, "--loaded-sheets", f"{tmp_path}/loaded", "--tracking-only"])

@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import BROADCAST_BYTES, attach, left_join_many
-from parcelyard.queries.orders import sheet_preview
+from parcelyard.plans.broker_uploads import write_label_uploads
+from parcelyard.queries.demand import sku_rolling_demand
+from parcelyard.queries.orders import duplicate_order_ids, sheet_preview, sheet_validation_flags
 from parcelyard.queries.routing import route_order_lines
 from parcelyard.queries.steps import join_sku_catalog
 from parcelyard.queries.totals import units_by_sku
 from parcelyard.scratch import staged
+from parcelyard.sinks.files import FileTree
+from parcelyard.warehouse import Warehouse
 from tests.support import configured
 
 NO_BROADCASTS_UNASKED = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -70,3 +74,17 @@ def test_totals_by_sku_read_three_columns(spark, small_tables):
 
 def test_first_rows_are_limited_before_the_shuffle(spark, small_tables):
     assert re.search("WindowGroupLimit.*Partial", plan(sheet_preview(spark, small_tables)))
+
+
+@pytest.mark.parametrize("query", [duplicate_order_ids, sheet_validation_flags, sku_rolling_demand])
+def test_reports_on_a_few_cells_do_not_scan_the_notes_again(spark, small_tables, query):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        assert "note:string" not in plan(query(spark, small_tables))
+
+
+def test_uploads_are_written_from_the_sort_that_numbers_them(spark, small_tables, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(FileTree, "_run", lambda _, tasks: plans.append(plan(tasks)))
+    write_label_uploads(Warehouse(spark, small_tables), str(tmp_path))
+    ((after_numbering, numbering),) = [text.split("InMemoryRelation") for text in plans if "InMemoryRelation" in text]
+    assert "row_number" in numbering and not re.search("Sort|Exchange", after_numbering)

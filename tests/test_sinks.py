@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from parcelyard.filesystem import TemporaryFolder, exists
 from parcelyard.functions.paths import safe_name, unescaped
 from parcelyard.operators.groups import ROWS_PER_TASK
-from parcelyard.scratch import CHECKPOINT_DIR, scratch_scope, staged
+from parcelyard.scratch import CHECKPOINT_DIR, keeping_only_result, scratch_scope, staged, staged_in_turn
 from parcelyard.sinks.file_task import store_lines
-from parcelyard.sinks.files import FileTree, csv_files
+from parcelyard.sinks.files import FileTree, csv_files, with_unknown_columns
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.sources.csv_files import read_csv
 from parcelyard.sources.folders import FileSet
@@ -20,6 +20,7 @@ from tests.support import (
     bag,
     configured,
     csv_records,
+    file_contents,
     file_stamps,
     frame,
     values,
@@ -43,16 +44,16 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
     assert csv_records(tmp_path / "f.csv") == [list(headers.values()), *by_other_tools]
 
 
-def test_only_an_oversized_file_comes_in_parts_and_they_sort_in_order(spark, tmp_path):
-    rows = frame(spark, "file string, n int", [("big" if n % 10 else "small", n) for n in range(200)])
+def test_a_files_size_changes_neither_its_name_nor_its_bytes(spark, tmp_path):
+    rows = [("big" if n % 10 else "small", n, [(f"only {n % 10 > 0}", str(n))]) for n in range(200)]
+    rows = frame(spark, "file string, n int, extra map<string,string>", rows)
+    files = with_unknown_columns(csv_files(rows, ["file"], F.col("file"), [F.desc("n")], {"n": "n"}))
+    whole, pieced = tmp_path / "whole", tmp_path / "a b%"
+    FileTree(spark, str(whole)).write(files)
     with configured(spark, {ROWS_PER_TASK: 50}):
-        files = csv_files(rows, ["file"], F.col("file"), [F.desc("n")], {"n": "n"})
-        FileTree(spark, str(tmp_path / "a b%")).write(files)
-    *parts, small = sorted((tmp_path / "a b%").iterdir())
-    assert small.name == "small.csv"
-    assert all(part.name.startswith("big.part=") and len(csv_records(part)) <= 51 for part in parts)
-    numbers = [int(n) for part in parts for (n,) in csv_records(part)[1:]]
-    assert numbers == [n for n in reversed(range(200)) if n % 10]
+        FileTree(spark, str(pieced)).write(files)
+    assert file_contents(pieced) == file_contents(whole)
+    assert csv_records(pieced / "big.csv") == [["n", "only True"], *([str(n)] * 2 for n in range(199, 0, -1) if n % 10)]
 
 
 def test_a_lost_task_leaves_no_half_file_and_its_repeat_finishes_the_work(tmp_path):
@@ -112,10 +113,30 @@ def test_a_merge_that_stops_after_the_old_rows_are_gone_loses_nothing(spark, tmp
     assert bag(table.read()) == bag([(MONDAY, "a", 1), (MONDAY, None, 2)])
 
 
-def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark):
-    files = staged(spark.range(3)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {CHECKPOINT_DIR: str(tmp_path)}):
+            files = staged(spark.range(3)).inputFiles()
+    assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_staging_without_a_checkpoint_folder_does_not_set_one(spark, monkeypatch):
+    monkeypatch.setattr("parcelyard.scratch.CHECKPOINT_DIR", "spark.parcelyard.neverSet")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert staged(spark.range(3)).count() == 3
+
+
+def test_steps_in_turn_keep_only_the_last_result(spark):
+    seen = []
+
+    @keeping_only_result
+    def step(rows):
+        seen.extend([*rows.inputFiles(), *staged(rows).inputFiles()])
+        return rows.select((F.col("id") + 1).alias("id"))
+
+    assert staged_in_turn(spark.range(1), [step] * 3).collect() == [(3,)]
+    assert seen and not any(exists(spark, file) for file in seen)
 
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark, tmp_path):

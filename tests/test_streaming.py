@@ -1,6 +1,7 @@
 """Each step lands a file, then builds the job anew and lets it catch up, as after a restart."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.support import (
     MORNING,
     TUESDAY,
     bag,
+    file_stamps,
     frame,
     label_rows,
     sheet_rows,
@@ -149,3 +151,25 @@ def test_a_file_counts_once_towards_its_manifest(spark, feed, folder):
     caught_up(job())
     feed.land(label_rows(spark, {}, {"file_name": "reply (1).xlsx", "received_at": LATER}))
     assert bag(caught_up(job())) == bag([(MONDAY, 1, 1, 0, 1, MORNING)])
+
+
+@pytest.mark.parametrize("name", ["duplicate_alerts", "label_spend", "manifest_progress"])
+def test_a_batch_leaves_other_days_alone_and_executors_keep_no_state(spark, sheets, feed, folder, name):
+    inbox, rows, job = {
+        "duplicate_alerts": (sheets, sheet_rows, orders.duplicate_alerts),
+        "label_spend": (feed, label_rows, labels.label_spend),
+        "manifest_progress": (
+            feed, label_rows, lambda stream, out: labels.manifest_progress(stream, small_warehouse(spark).manifests, out)
+        ),
+    }[name]
+
+    def files_of(day):
+        return {path: stamp for path, stamp in file_stamps(Path(folder)).items() if f"={day}" in str(path)}
+
+    inbox.land(rows(spark, *[{"order_id": "a"}] * 2))
+    job(inbox.stream, folder).catch_up()
+    monday = files_of(MONDAY)
+    inbox.land(rows(spark, *[{"order_id": "a", "batch_date": TUESDAY}] * 2, first_row_id=3))
+    job(inbox.stream, folder).catch_up()
+    assert files_of(TUESDAY) and files_of(MONDAY) == monday != {}
+    assert not Path(folder, "checkpoint/state").exists()

@@ -9,6 +9,7 @@ from parcelyard.plans.label_store import label_table, merge_labels
 from parcelyard.plans.tracking import retrack, track
 from parcelyard.profiles import ALL_MERCHANTS, SINGLE_MERCHANT
 from parcelyard.rules import RuleLists
+from parcelyard.sinks.tables import PartitionedTable
 from tests.support import (
     MONDAY,
     MORNING,
@@ -66,7 +67,7 @@ def test_late_files_replace_only_their_day_and_applying_them_twice_is_harmless(s
     assert run.without_tracking == [(MONDAY,), (TUESDAY,)]
     assert values(run.output.read(), "trk_number", "cost") == [(None, None)] * 3
 
-    tuesday, late = file_stamps(tmp_path / "batch_date=2024-03-05"), label_rows(spark, {}, {})
+    tuesday, late = file_stamps(tmp_path / "batch_date=2024-03-05"), label_rows(spark, {}, {"merchant": "Alder"})
     for _ in range(2):
         assert retrack(warehouse.with_tables(label_tracking=late), str(tmp_path), [late]) == [MONDAY]
         assert values(run.output.read(), "trk_number") == ["label-1", "label-2", None]
@@ -77,6 +78,7 @@ def test_late_files_replace_only_their_day_and_applying_them_twice_is_harmless(s
     files = tmp_path / "batch_date=2024-03-04/_files/tracked_orders"
     row = dict(zip(*csv_records(files / "2024_03_04_Alder_with_tracking.csv")))
     assert (row["订单号"], row["Tracking Number"], row["Cost"]) == ("order-2", "label-2", "8.00")
+    assert (row["Broker"], row["folder"]) == ("pirateship", "Alder")
 
 
 def test_a_merchant_shipped_alone_is_tracked_only_with_a_manifest(spark, tmp_path):
@@ -103,3 +105,27 @@ def test_the_label_table_keeps_the_newest_row_whatever_the_order_of_loads(spark,
         merge_labels(table, load)
     shown = ("status", "cost", "batch_date", "received_at", "first_received_at")
     assert values(table.read(), *shown, by="status") == [("Refunded", None, TUESDAY, later, MORNING)]
+
+
+def test_any_number_of_fragments_is_matched(spark):
+    entries = [("surcharge_fragment", f"F{number}-") for number in range(10_001)] + [("other", "F")]
+    rows = frame(spark, "row_id int, sku string", enumerate(["F7-F10000-F7-", "F10001-", "", None]))
+    counted = RuleLists(frame(spark, schemas.RULE_LISTS, entries)).with_fragments(rows, "surcharge_fragment", "sku")
+    assert values(counted, "fragments") == [2, 0, 0, 0]
+
+
+def test_a_stopped_run_for_one_merchant_loses_no_rows_of_the_others(spark, tmp_path, monkeypatch):
+    warehouse = small_warehouse(spark, order_lines=sheet_rows(spark, {}, {"merchant": "Alder"}))
+    output = track(warehouse.with_tables(label_tracking=label_rows(spark, {}, {})), str(tmp_path)).output
+    replace = PartitionedTable.replace
+
+    def stop_once_the_old_rows_are_gone(table, rows, **_):
+        replace(table, rows.limit(0), covering=rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "replace", stop_once_the_old_rows_are_gone)
+        track(warehouse, str(tmp_path), merchants=["Birch"])
+    assert output.read().isEmpty() and output.finished().isEmpty()
+    track(warehouse, str(tmp_path), merchants=["Birch"])
+    assert values(output.read(), "merchant", "trk_number") == [("Birch", None), ("Alder", "label-2")]
