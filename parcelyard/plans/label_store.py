@@ -54,7 +54,8 @@ def merge_labels(table: PartitionedTable, load: DataFrame) -> DataFrame:
     news = staged(current_labels(load, *_LATEST, **firsts))
 
     def merged(stored: DataFrame) -> DataFrame:
-        known = look_up(stored.where(_in_ranges_of(news)), news.select("tracking_number"), "tracking_number", "left_semi")
+        possible = stored.where(_in_ranges_of(news))
+        known = look_up(possible, news.select("tracking_number"), "tracking_number", "left_semi")
         days = distinct_days(known.select("home_date").union(news.select("first_date")), "home_date")
         touched = stored.where(on_days(days, "home_date"))
         return current_labels(

@@ -118,7 +118,8 @@ def manifest_progress(label_rows: DataFrame, manifests: DataFrame, folder: str)
     """
     spark, files = label_rows.sparkSession, label_rows.select(*FILE, "received_at")
     seen = ArrivalLog(spark, f"{folder}/files", files.schema)
-    table = PartitionedTable(spark, f"{folder}/progress", _progress(no_rows(spark, files.schema), manifests).schema, DAY)
+    schema = _progress(no_rows(spark, files.schema), manifests).schema
+    table = PartitionedTable(spark, f"{folder}/progress", schema, DAY)
 
     def latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*FILE).agg(F.max("received_at").alias("received_at"))

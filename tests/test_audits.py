@@ -28,9 +28,10 @@ def test_postage_is_spread_by_quantity_and_spare_cents_go_to_the_largest_remaind
 
 
 def test_an_orphan_points_to_the_last_earlier_day_of_its_order(spark):
-    sightings = [{"batch_date": FRIDAY_BEFORE}, {"batch_date": SUNDAY_BEFORE, "merchant": "Alder"}, {"batch_date": TUESDAY}]
+    sheets = [(FRIDAY_BEFORE, "Birch"), (SUNDAY_BEFORE, "Alder"), (TUESDAY, "Birch")]
+    sightings = [{"batch_date": day, "merchant": merchant, "order_id": "late"} for day, merchant in sheets]
     labels = [{}, {"order_id": "late"}, {"order_id": "unknown"}, {"order_id": "failed", "tracking_number": None}]
-    warehouse = warehouse_of(spark, [{}, *(row | {"order_id": "late"} for row in sightings)], labels)
+    warehouse = warehouse_of(spark, [{}, *sightings], labels)
     orphans = reconciliation.orphan_labels(warehouse.returned_labels(), warehouse.order_lines)
     assert values(orphans, "order_id", "order_date", "order_merchant", by="order_id") == [
         ("late", SUNDAY_BEFORE, "Alder"), ("unknown", None, None)
@@ -55,7 +56,7 @@ def test_a_mangled_id_is_matched_only_where_one_order_is_meant(spark):
 
 def test_bundles_are_pairs_that_share_two_orders(spark):
     baskets = {"1": "AAB", "2": "ABC", "3": "BC", "4": "AD", "5": "D"}
-    lines = sheet_rows(spark, *({"order_id": order_id, "sku": sku} for order_id, skus in baskets.items() for sku in skus))
+    lines = sheet_rows(spark, *({"order_id": order, "sku": sku} for order in baskets for sku in baskets[order]))
     bundles = demand.bundle_candidates(lines, frame(spark, schemas.SKU_CATALOG, [("B A",)]))
     assert bag(bundles) == bag([("A", "B", 2, 3, 3, 10 / 9, True), ("B", "C", 2, 3, 2, 10 / 6, False)])
 
@@ -68,11 +69,11 @@ def test_only_labels_without_a_standing_parcel_are_voided(spark):
     resent = sheet_rows(spark, *(change | {"revision": 2} for change in changes), first_row_id=2)
     bought = [{"recipient": f"Buyer {number}", "address1": f"{number}  MAIN ST"} for number in range(1, 5)]
     stamps = ["SHOP MUG", "SHOP MUG", "SHOP MUG x2", "SHOP MUG", None, None]
-    printed = (label | {"zip": "75001-0001", "rubber_stamp": stamp} for label, stamp in zip([*bought, clash, moved], stamps))
-    warehouse = small_warehouse(spark, order_lines=first, resent_lines=resent, label_tracking=label_rows(spark, *printed))
+    printed = (row | {"zip": "75001-0001", "rubber_stamp": text} for row, text in zip([*bought, clash, moved], stamps))
+    standing = small_warehouse(spark, order_lines=first, resent_lines=resent).corrected().lines
 
-    labels = warehouse.live_labels("batch_date", "merchant", "order_id", "cost", "recipient", "address1", "zip", "rubber_stamp")
-    void = reconciliation.labels_to_void(labels, read_cells(superseded_rows(first, resent)), warehouse.corrected().lines)
+    superseded = read_cells(superseded_rows(first, resent))
+    void = reconciliation.labels_to_void(label_rows(spark, *printed), superseded, standing)
     assert values(void, "tracking_number", "change", by="tracking_number") == [
         ("label-1", "removed"), ("label-2", "changed"), ("label-4", "changed")
     ]

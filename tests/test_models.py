@@ -73,8 +73,10 @@ def test_the_last_weeks_marks_affect_no_score(spark, medium_tables, tmp_path):
         if path.stem != "order_lines":
             (tmp_path / path.name).symlink_to(path)
     turned = f"if({LAST_ORDERS} AND sku NOTNULL, if(broker = '水', NULL, '水'), broker) AS broker"
-    run_sql(medium_tables, f"SELECT * REPLACE ({turned}) FROM order_lines").write_parquet(f"{tmp_path}/order_lines.parquet")
-    real, changed = (sorted(predictions.predict_manual_override(spark, str(t)).collect()) for t in (medium_tables, tmp_path))
+    lines = run_sql(medium_tables, f"SELECT * REPLACE ({turned}) FROM order_lines")
+    lines.write_parquet(f"{tmp_path}/order_lines.parquet")
+    folders = medium_tables, str(tmp_path)
+    real, changed = (sorted(predictions.predict_manual_override(spark, tables).collect()) for tables in folders)
     assert [row.marked for row in real] != [row.marked for row in changed]
     assert [row.score for row in real] == pytest.approx([row.score for row in changed], abs=1e-4)
 

@@ -155,12 +155,11 @@ def test_a_file_counts_once_towards_its_manifest(spark, feed, folder):
 
 @pytest.mark.parametrize("name", ["duplicate_alerts", "label_spend", "manifest_progress"])
 def test_a_batch_leaves_other_days_alone_and_executors_keep_no_state(spark, sheets, feed, folder, name):
+    manifests = small_warehouse(spark).manifests
     inbox, rows, job = {
         "duplicate_alerts": (sheets, sheet_rows, orders.duplicate_alerts),
         "label_spend": (feed, label_rows, labels.label_spend),
-        "manifest_progress": (
-            feed, label_rows, lambda stream, out: labels.manifest_progress(stream, small_warehouse(spark).manifests, out)
-        ),
+        "manifest_progress": (feed, label_rows, lambda stream, out: labels.manifest_progress(stream, manifests, out)),
     }[name]
 
     def files_of(day):
