@@ -11,18 +11,15 @@ import gzip
 import io
 import posixpath
 import re
-import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +31,8 @@ from parcelyard.llm.arc import ArcReader
 from parcelyard.llm.tasks import SLICE_BYTES
 from parcelyard.operators.joins import attach, broadcast_if_small
 from parcelyard.scratch import keeping_only_result, staged
+from parcelyard.sinks.file_task import new_file, open_uri
+from parcelyard.sinks.files import folder_uri
 
 # The columns of a table of records that are WARC fields.
 FIELDS = {
@@ -50,7 +49,9 @@ RECORDS = (
 )
 REPORT = "source string, target string, records bigint, revisits bigint, damaged bigint"
 
-# Records are too short for the slower levels to gain more than a few hundredths.
+_Numbered = Iterator[tuple[int, warc.WarcRecord]]
+
+# The last of zlib's fast levels.
 _GZIP_LEVEL = 3
 
 
@@ -63,26 +64,15 @@ class Folder:
     @contextmanager
     def reading(self, name: str) -> Iterator[BinaryIO]:
         """The file's content, unpacked if it is gzip."""
-        filesystem, root = FileSystem.from_uri(self.uri)
+        filesystem, root = open_uri(self.uri)
         with filesystem.open_input_stream(posixpath.join(root, name), compression=None) as raw:
             stream = io.BufferedReader(raw, 1 << 20)
             yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
 
-    @contextmanager
-    def writing(self, name: str) -> Iterator[BinaryIO]:
-        """A file that gets its name only when complete, so a lost task leaves at most a hidden draft."""
-        filesystem, root = FileSystem.from_uri(self.uri)
-        target = posixpath.join(root, name)
-        draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
-        filesystem.create_dir(posixpath.dirname(target))
-        with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-            yield stream
-        filesystem.move(draft, target)
-
-
-def folder_at(spark: SparkSession, path: str) -> Folder:
-    # Hadoop and Arrow differ only in what they call S3.
-    return Folder(re.sub(r"\As3[an]:", "s3:", quote(qualified(spark, path), safe=":/@")))
+    def writing(self, name: str) -> AbstractContextManager[BinaryIO]:
+        """A file that gets its name only when complete."""
+        filesystem, root = open_uri(self.uri)
+        return new_file(filesystem, posixpath.join(root, name))
 
 
 @keeping_only_result
@@ -102,7 +92,7 @@ def convert_archives(
     files = _list_files(spark, source, "arc")
     if clash := files.groupBy(F.regexp_replace("file", r"\.gz$", "")).count().where("count > 1").first():
         raise ValueError(f"{clash[0]} is there both packed and unpacked, and would be converted twice.")
-    old, new = folder_at(spark, source), folder_at(spark, target)
+    old, new = Folder(folder_uri(spark, source)), Folder(folder_uri(spark, target))
     responses = _records(files, partial(_whole_responses, old), with_payload=False)
     revisits = _revisits(responses.where(F.col("payload_bytes") >= revisit_from), first_by)
     orders = files.unionByName(revisits, allowMissingColumns=True)
@@ -115,7 +105,7 @@ def convert_archives(
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the ``.warc`` and ``.warc.gz`` files under the folder, as :data:`RECORDS`."""
-    stored = partial(_stored_records, folder_at(spark, folder))
+    stored = partial(_stored_records, Folder(folder_uri(spark, folder)))
     return _records(_list_files(spark, folder, "warc"), stored, with_payload=True)
 
 
@@ -131,7 +121,7 @@ def _list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return found.select(name.alias("file"))
 
 
-def _records(files: DataFrame, read, with_payload: bool) -> DataFrame:
+def _records(files: DataFrame, read: Callable[[str], _Numbered], with_payload: bool) -> DataFrame:
     """A task for each file, which turns the numbered records from ``read(file)`` into rows."""
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
@@ -152,7 +142,7 @@ def _records(files: DataFrame, read, with_payload: bool) -> DataFrame:
     return files.repartition(max(files.count(), 1)).mapInArrow(as_rows, RECORDS)
 
 
-def _whole_responses(folder: Folder, file: str) -> Iterator[tuple[int, warc.WarcRecord]]:
+def _whole_responses(folder: Folder, file: str) -> _Numbered:
     with folder.reading(file) as stream:
         for old in ArcReader(stream):
             record = warc.from_arc(old, file)
@@ -160,7 +150,7 @@ def _whole_responses(folder: Folder, file: str) -> Iterator[tuple[int, warc.Warc
                 yield old.number, record
 
 
-def _stored_records(folder: Folder, file: str) -> Iterator[tuple[int, warc.WarcRecord]]:
+def _stored_records(folder: Folder, file: str) -> _Numbered:
     with folder.reading(file) as stream:
         yield from enumerate(warc.read_records(stream, file))
 

@@ -80,7 +80,8 @@ def _places(rows: DataFrame, shards: int) -> DataFrame:
     groups = attach(numbered(groups, "size", "order", "group", "turn"), broadcast_if_small(staged(quotas)), ["size"])
     shard = F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("turn"))))
     rows = staged(attach(rows.drop("size"), groups.select("group", shard.alias("shard")), ["group"]))
-    return numbered(rows, "shard", "order", "group", "slot").groupBy("order", "group", "shard").agg(F.min("slot").alias("slot"))
+    slots = numbered(rows, "shard", "order", "group", "slot")
+    return slots.groupBy("order", "group", "shard").agg(F.min("slot").alias("slot"))
 
 
 def _quotas(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,8 +59,8 @@ def _composed(texts: DataFrame, counter: Broadcast[_Counter]) -> DataFrame:
     maps = maps.groupBy("row").agg(F.sort_array(F.collect_list("map"))["moves"].alias("maps"))
 
     def followed(so_far: Column, moves: Column) -> Column:
-        fitting = F.filter(moves, lambda move: move["entry"] == so_far["pending"])
-        return F.get(F.transform(fitting, lambda move: move.withField("emitted", move["emitted"] + so_far["emitted"])), 0)
+        fitting = F.get(F.filter(moves, lambda move: move["entry"] == so_far["pending"]), 0)
+        return fitting.withField("emitted", fitting["emitted"] + so_far["emitted"])
 
     start = F.struct(F.lit(""), F.lit(0), F.lit(""), F.lit(0)).cast(_MOVE)
     return maps.select("row", F.aggregate("maps", start, followed, lambda end: end["emitted"] + end["closing"]))

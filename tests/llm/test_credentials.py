@@ -93,7 +93,8 @@ def test_on_the_sample_corpus(spark, medium_tables):
     def expected(text: str) -> tuple:
         spans = strong_spans(text)
         spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        return *(sum(span[0] == kind for span in spans) for kind in STRONG), hashlib.sha256(spelled.encode()).hexdigest()
+        counts = (sum(span[0] == kind for span in spans) for kind in STRONG)
+        return *counts, hashlib.sha256(spelled.encode()).hexdigest()
 
     found = sorted(row[:5] for row in secret_spans(spark, medium_tables).collect())
     assert found == sorted((row["doc_id"], *expected(row["text"])) for row in table_rows(medium_tables, "documents"))

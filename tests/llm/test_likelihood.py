@@ -32,12 +32,12 @@ def segmentations(rest: bytes):
 def expected_word_scores(training: list[str | None], texts: list[str | None]) -> list[tuple]:
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total()
-    return [
-        (len(own), sum(token in counts for token in own), total, pytest.approx(
-            sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in own), abs=1e-9, rel=1e-9
-        ))
-        for own in map(tokens, texts)
-    ]
+
+    def score(own: list[bytes]):
+        chances = ((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1)) for token in own)
+        return pytest.approx(sum(map(math.log10, chances)), abs=1e-9, rel=1e-9)
+
+    return [(len(own), sum(token in counts for token in own), total, score(own)) for own in map(tokens, texts)]
 
 
 def word_scores(rows) -> list[tuple]:
@@ -93,7 +93,8 @@ def test_word_scores_do_not_depend_on_what_is_broadcast(spark, frequent_words):
 def test_an_empty_corpus_teaches_nothing(spark):
     counts = count_words(documents(spark, []))
     assert MODEL.fitted(counts).log_chances == pytest.approx(MODEL.log_chances)
-    assert word_scores(score_by_words(frame(spark, DOCUMENTS, [(None, "a b")]), counts)) == [(3, 0, 0, pytest.approx(0))]
+    without_id = frame(spark, DOCUMENTS, [(None, "a b")])
+    assert word_scores(score_by_words(without_id, counts)) == [(3, 0, 0, pytest.approx(0))]
     assert score_by_words(MODEL.score(documents(spark, [])), counts).collect() == []
 
 

@@ -8,8 +8,15 @@ import pytest
 from parcelyard.llm.minhash import CirculantMinHash, shingle_hashes
 from parcelyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from parcelyard.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_clashing_columns_kept, documents, edited, prose
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_equals_sql, bag, frame
 
 

@@ -41,7 +41,8 @@ def test_recall_holds_across_many_cells(spark):
     table = frame(spark, VECTORS, vectors.items())
     found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), cell_rows=300, sample_rows=1000)
     assert recall(found, frame(spark, FOUND, by_brute_force(vectors, range(0, 4000, 50)))) >= 0.98
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id])) for row in found.collect())
+    for row in found.collect():
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]))
 
 
 @pytest.mark.usefixtures("as_if_huge")

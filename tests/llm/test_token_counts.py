@@ -7,8 +7,14 @@ from parcelyard.llm.queries import PIECE_MODEL, token_counts
 from parcelyard.llm.token_counts import count_tokens
 from parcelyard.llm.transducer import Transducer
 from parcelyard.llm.vocabulary import Vocabulary, tokenizer_file
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_clashing_columns_kept, documents, prose
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import bag, frame, table_rows
 
 MODEL = tokenizer_file(PIECE_MODEL)

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from parcelyard.llm.block_max import BlockMaxIndex
 from parcelyard.llm.queries import toxicity_model, toxicity_scores
 from parcelyard.llm.toxicity import fit_toxicity
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_clashing_columns_kept, documents, plan, prose
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    plan,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame, table_rows, values
 
 LABELS = "doc_id bigint, toxic int"
