@@ -20,6 +20,7 @@ from parcelyard.scratch import persisted, staged
 
 ROWS_PER_TASK = "spark.parcelyard.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
+_DRAWS_AT_LIMIT = 1_000
 
 Order = Sequence[Column | str]
 
@@ -166,5 +167,12 @@ def sole_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > rows_per_task(rows.sparkSession))
+    """The keys and ``_size`` of the groups beyond the limit.
+
+    Sizes only choose between plans with equal results, so they are estimated to a few hundredths, and
+    countless small groups cost no shuffle.
+    """
+    limit = rows_per_task(rows.sparkSession)
+    one_in = max(limit // _DRAWS_AT_LIMIT, 1)
+    sizes = rows.select(*keys).sample(1 / one_in, seed=0).groupBy(*keys).agg((F.count("*") * one_in).alias("_size"))
+    return sizes.where(F.col("_size") > limit)

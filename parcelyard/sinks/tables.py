@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +68,10 @@ class PartitionedTable:
         """
         rows = self._conformed(rows)
         if covering is not None and self.exists():
-            for folder in self._folders_left_empty(rows, covering):
-                rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            empty = inheritable_thread_target(self.spark)(lambda folder: nothing.write.parquet(folder, "overwrite"))
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(empty, self._folders_left_empty(rows, covering)))
         if not clustered:
             # This gathers a small partition into one file, and spreads a large one over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
