@@ -121,8 +121,10 @@ class _Linker:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those pairs of ``pivot`` and ``node`` whose full sets are similar enough, as ``(a, b)``."""
-        pairs = look_up(pairs.select("pivot", "node").distinct(), self.texts, "node", "inner")
-        pairs = look_up(pairs, self.texts.toDF("pivot", "pivot_text"), "pivot", "inner")
+        # Only the texts of these pairs move, and none of them through a broadcast.
+        pairs = broadcast_if_small(staged(pairs.select("pivot", "node").distinct()))
+        pivots = self.texts.toDF("pivot", "pivot_text").join(pairs, "pivot", "left_semi")
+        pairs = self.texts.join(pairs, "node").join(pivots, "pivot")
         compare = partial(_similar, self.percent, self.width)
         similar = F.arrow_udf(lambda pivots, others: compare(pivots, others), "boolean")
         texts = (F.col(name).cast("binary") for name in ("pivot_text", "text"))
