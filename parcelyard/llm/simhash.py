@@ -1,20 +1,26 @@
 """SimHash fingerprints of windows of words, and multi-index keys for them, as Spark expressions.
 
 Each bit of a fingerprint is the majority of that bit over the hashes of the words (Charikar,
-"Similarity estimation techniques from rounding algorithms", 2002).
+"Similarity estimation techniques from rounding algorithms", 2002). A word's hash is masked anew for
+each stretch of eight places. Otherwise a few repeats of "the" would decide a window's fingerprint and
+make it look like countless others, while this way an inserted word still moves only one in eight.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from hashlib import sha256
 from itertools import batched, combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDEST = 63
+_VALUES_PER_METHOD = 32
 _BLOCKS, _BLOCK_BITS = 4, 16
 
+MASKS = [int.from_bytes(sha256(bytes([place // 8])).digest()[:8], signed=True) for place in range(WIDEST)]
+
 
 def with_fingerprint(rows: DataFrame, window: str) -> DataFrame:
     """Replace the column ``window``, an odd number of at most 63 word hashes, by ``fingerprint``.
@@ -24,11 +30,16 @@ def with_fingerprint(rows: DataFrame, window: str) -> DataFrame:
     higher-order function, this compiles to straight-line code.
     """
     others = [name for name in rows.columns if name != window]
-    names = (f"bits_{number}" for number in count())
-    # A shorter window is filled up with as many votes for every bit as against it.
-    layer = {next(names): (1, f"coalesce(get({window}, {place}), {-(place % 2)}L)") for place in range(WIDEST)}
+    names, layer = (f"bits_{number}" for number in count()), {}
+    for places in batched(enumerate(MASKS), _VALUES_PER_METHOD):
+        # A shorter window is filled up with as many votes for every bit as against it.
+        votes = {next(names): f"coalesce(get({window}, {at}), {mask ^ -(at % 2)}L) ^ {mask}L" for at, mask in places}
+        rows = _in_new_method(rows.selectExpr("*", *(f"{vote} AS {name}" for name, vote in votes.items())))
+        layer |= {name: (1, name) for name in votes}
     while True:
         rows = rows.selectExpr(*others, *(f"{value} AS {name}" for name, (_, value) in layer.items()))
+        if _VALUES_PER_METHOD < len(layer) < WIDEST:
+            rows = _in_new_method(rows)
         by_weight = defaultdict(list)
         for name, (weight, _) in layer.items():
             by_weight[weight].append(name)
@@ -45,6 +56,11 @@ def with_fingerprint(rows: DataFrame, window: str) -> DataFrame:
                 layer[next(names)] = (2 * weight, f"({a} & {b}) | ({c} & ({a} | {b}))")
 
 
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark starts a new method after a generator, and the JVM compiles none over 8,000 bytes."""
+    return rows.select("*", F.explode(F.lit([True])).alias("once")).drop("once")
+
+
 def block_keys(fingerprint: Column, width: Column) -> Column:
     """A key for each block of the fingerprint, which also says the block's place and the window's width."""
     blocks = (

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -7,9 +8,15 @@ from pyspark.sql import functions as F
 
 from parcelyard.llm.decontamination import drop_contaminated, find_contamination
 from parcelyard.llm.queries import benchmark_leaks
-from parcelyard.llm.simhash import block_keys, nearby_block_keys, with_fingerprint
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_clashing_columns_kept, documents, prose
-from tests.llm.support import with_clashing_columns
+from parcelyard.llm.simhash import MASKS, block_keys, nearby_block_keys, with_fingerprint
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import bag, frame, table_rows, values
 
 pytestmark = pytest.mark.usefixtures("without_python_tasks")
@@ -30,12 +37,17 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_the_words(spark):
     windows = [[signed(dice.getrandbits(64)) for _ in range(width)] for width in range(1, 64, 2)]
     majorities = [
         signed(sum(1 << bit for bit in range(64) if 2 * sum(word >> bit & 1 for word in window) > len(window)))
-        for window in windows
+        for window in ([word ^ mask for word, mask in zip(window, MASKS)] for window in windows)
     ]
     rows = frame(spark, "row_id int, window array<bigint>", enumerate(windows))
     assert values(with_fingerprint(rows, "window"), "fingerprint") == majorities
 
 
+def test_the_fingerprint_circuit_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    with_fingerprint(spark.range(9).select(F.sequence("id", F.lit(9)).alias("window")), "window").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 6000
+
+
 @pytest.mark.parametrize("radius", [3, 7, 9])
 def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
     dice = random.Random(radius)
@@ -102,6 +114,6 @@ def test_on_the_sample_corpus(spark, medium_tables):
         rows = table_rows(medium_tables, table)
         return {row[key]: "".join(filter(str.isalnum, row["text"].lower())) for row in rows}
 
-    items = plain("benchmark", "item_id")
-    copies = {(doc, item) for doc, text in plain("documents", "doc_id").items() for item in items if items[item] in text}
+    items, texts = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    copies = {(doc, item) for doc in texts for item in items if items[item] in texts[doc]}
     assert {row[:2] for row in benchmark_leaks(spark, medium_tables).collect()} == copies != set()
