@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelyard.llm.tasks import slices
+from parcelyard.llm.tasks import give_back_memory, slices
 from parcelyard.operators.joins import broadcast_if_small
 
 FOLDS = 5
@@ -68,7 +68,9 @@ def per_text(function: Callable[[pa.Array], pa.Array], schema: str, text: Column
     """A column that ``function`` computes from a few megabytes of texts at a time."""
 
     def in_slices(texts):
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        give_back_memory()
+        return results
 
     return F.arrow_udf(in_slices, schema)(readable_text() if text is None else text)
 

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from parcelyard.llm.corpus import doc_id, numbered, readable_text, spare_name
 from parcelyard.llm.swap_search import best_fit, improve
-from parcelyard.llm.tasks import WordCache, Words, lists, offsets_of, ranges, shared, slices
+from parcelyard.llm.tasks import WordCache, Words, give_back_memory, lists, offsets_of, ranges, shared, slices
 from parcelyard.operators.joins import look_up
 from parcelyard.scratch import keeping_only_result, staged
 
@@ -123,20 +123,25 @@ def _improved(pool: pa.Table, sequence_ids: np.ndarray, capacity: int) -> pa.Tab
 def _pieces(
     encoder: Broadcast[_Encoder], capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        ids, bounds = encoder.value.encode(part["text"])
-        ids, totals = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False), np.diff(bounds) + 1
-        counts = -(-totals // capacity)
-        owners, numbers = np.repeat(np.arange(len(part)), counts), ranges(np.zeros_like(counts), counts)
-        lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
-        ends = (offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
-        yield pa.record_batch({
-            "doc_id": part["doc_id"].take(owners),
-            "piece": numbers.astype(np.int32),
-            "start": numbers * capacity,
-            "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(ids)]),
-        })
+    for batch in batches:
+        yield from (_cut(batch[rows], encoder.value, capacity, end_id) for rows in slices(batch["text"]))
+        give_back_memory()
+
+
+def _cut(docs: pa.RecordBatch, encoder: _Encoder, capacity: int, end_id: int) -> pa.RecordBatch:
+    ids, bounds = encoder.encode(docs["text"])
+    ids, totals = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False), np.diff(bounds) + 1
+    counts = -(-totals // capacity)
+    owners, numbers = np.repeat(np.arange(len(docs)), counts), ranges(np.zeros_like(counts), counts)
+    lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
+    ends = (offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
+    return pa.record_batch({
+        "doc_id": docs["doc_id"].take(owners),
+        "piece": numbers.astype(np.int32),
+        "start": numbers * capacity,
+        "length": lengths,
+        "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(ids)]),
+    })
 
 
 class _Encoder:

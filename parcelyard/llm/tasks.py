@@ -35,6 +35,12 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*run) for run in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. A worker outlives its tasks, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
