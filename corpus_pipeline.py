@@ -9,6 +9,8 @@ the one before it kept, reread from Parquet under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,22 +24,43 @@ from parcelyard.llm.queries import CONTEXT_TOKENS, toxicity_model, training_piec
 from parcelyard.scratch import staged_in_turn
 from parcelyard.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Spark's default of 64 MB leaves several buffers of that size in every executor for the stages that follow.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8000000"
+
+
+def _stage(step: Stage) -> Stage:
+    """Make a step hand texts to Python in small batches, unless the session has chosen their size."""
+
+    @wraps(step)
+    def in_small_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return step(spark, docs, sf_dir)
+
+    return in_small_batches
+
+
+@_stage
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Without labels, all stay."""
     return toxicity_model(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
+@_stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the least id. Blank texts form no group."""
     return drop_near_duplicates(docs)
 
 
+@_stage
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat an item of the benchmark. Without items, all stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its secrets and credentials masked and ``n_chars`` changed by as much as its text."""
     if "n_chars" not in docs.columns:
@@ -48,6 +71,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return masked.withColumn("n_chars", F.col("n_chars") + growth).drop(before)
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece of each document, with its token ``ids`` and its place in a sequence."""
     return pack_pieces(training_pieces(docs), CONTEXT_TOKENS)
