@@ -60,14 +60,15 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     search = _Search(k, math.sqrt(chi_square_quantile(confidence, dimensions)))
-    points, queries = (staged(_projected(rows, dimensions)) for rows in (vectors, queries))
+    points = _projected(vectors, dimensions)
+    queries = _projected(queries.select("vec_id", "embedding").distinct(), dimensions)
     top = shared(spark, _top_of_tree(points, dimensions, cell_rows, sample_rows))
     own_cell = F.arrow_udf(lambda points: pa.array(top.value.boxes_of(_matrix(points))), "bigint")("point")
     cells_in_reach = F.arrow_udf(lambda *query: search.cells_in_reach(top.value, *query), "array<bigint>")
 
     points, queries = points.withColumn("cell", own_cell), queries.withColumn("home", own_cell)
     cells = broadcast_if_small(staged(points.groupBy(*_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("parts"))))
-    points = points.join(cells, _CELL).withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), "parts"))
+    points = points.join(cells, _CELL).withColumn("part", F.pmod("lot", "parts"))
 
     def visit(visitors: DataFrame) -> DataFrame:
         visits = visitors.join(cells, _CELL).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -104,19 +105,22 @@ def chi_square_quantile(chance: float, freedom: int) -> float:
 
 
 def _projected(rows: DataFrame, dimensions: int) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"))
-    finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)).distinct()
-    point = F.arrow_udf(lambda vectors: _project(vectors, dimensions), "array<double>")("vector")
-    return rows.withColumns({"point": point, "size": F.size("vector"), "row": F.monotonically_increasing_id()})
+    """The usable rows, stored with their projected ``point``, a ``row`` number and a ``lot`` that repeats share."""
+    rows = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector")).dropna()
+    added = {
+        "point": F.arrow_udf(lambda vectors: _project(vectors, dimensions), "array<double>")("vector"),
+        "size": F.size("vector"),
+        "lot": F.xxhash64("vec_id", "vector"),
+        "row": F.monotonically_increasing_id(),
+    }
+    return staged(rows.withColumns(added)).where(F.size("point") > 0)
 
 
 def _top_of_tree(points: DataFrame, dimensions: int, cell_rows: int, sample_rows: int) -> Splits:
     count = points.count()
     # Cells aim at well under the limit, because the medians of a sample halve the points only roughly.
     depth = min(3 * count // (2 * cell_rows), sample_rows // (2 * _SAMPLE_PER_CELL)).bit_length()
-    lot = F.xxhash64("vector", "vec_id")
-    drawn = points.where(F.pmod(lot, F.lit(count // sample_rows + 1)) == 0).orderBy(lot).limit(sample_rows)
+    drawn = points.where(F.pmod("lot", F.lit(count // sample_rows + 1)) == 0).orderBy("lot").limit(sample_rows)
     sample = drawn.select("point").toArrow()["point"].combine_chunks()
     return Splits(sample.flatten().to_numpy().reshape(-1, dimensions), depth)
 
@@ -132,7 +136,7 @@ def _search_parts(points: DataFrame, visits: DataFrame, search: _Search) -> Data
         return rows.select(F.concat_ws("/", *_PART, "block").alias("task"), *columns).groupBy("task")
 
     both = ("vec_id", "vector", "point")
-    tasks = by_task(points, *both).cogroup(by_task(visits, *both, "row", "bound"))
+    tasks = by_task(points, *both, "lot").cogroup(by_task(visits, *both, "row", "bound"))
     return tasks.applyInArrow(lambda points, visits: search.part(points, visits), _FOUND)
 
 
@@ -156,6 +160,7 @@ class _Search:
         return pa.array(cells, pa.list_(pa.int64()))
 
     def part(self, points: pa.Table, visits: pa.Table) -> pa.Table:
+        points = points.take(np.unique(points["lot"].to_numpy(), return_index=True)[1])
         ids, vectors = points["vec_id"].to_numpy(), _matrix(points["vector"])
         tree, found = KdTree(_matrix(points["point"])), []
         for visit in visits.to_pylist():
@@ -185,12 +190,16 @@ def _growing_batches(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[
 
 
 def _project(vectors: pa.Array, dimensions: int) -> pa.Array:
+    """Each vector's point, which is empty for a vector that takes no part. Null components arrive as NaN."""
     sizes, points = vectors.value_lengths().to_numpy(), np.empty((len(vectors), dimensions))
-    for size in np.unique(sizes):
-        directions = np.random.RandomState(size).standard_normal((size, dimensions))
-        points[sizes == size] = _matrix(vectors.filter(sizes == size)) @ directions
-    return lists(offsets_of(np.full(len(vectors), dimensions)), points.ravel())
+    usable = np.zeros(len(vectors), bool)
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        matrix = _matrix(vectors.take(rows))
+        usable[rows] = sound = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+        points[rows[sound]] = matrix[sound] @ np.random.RandomState(size).standard_normal((size, dimensions))
+    return lists(offsets_of(usable * dimensions), points[usable].ravel())
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
