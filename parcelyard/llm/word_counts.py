@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from parcelyard.llm.corpus import per_text, readable_text, spare_name
 from parcelyard.llm.tasks import Words, lists, offsets_of, places, shared, slices, structs
-from parcelyard.operators.joins import look_up
 from parcelyard.scratch import staged
 
 # The end token, spelled as no word can be.
@@ -50,7 +49,7 @@ def score_by_words(docs: DataFrame, word_counts: DataFrame, frequent_words: int
     schema = "struct<words: bigint, known: bigint, logs: double, others: array<string>>"
     rows = docs.withColumn(found, per_text(look_here, schema)).drop("text")
     rows = staged(rows.withColumn(row, F.monotonically_increasing_id()))
-    others = look_up(rows.select(row, F.explode(f"{found}.others").alias("word")), word_counts, "word", "inner")
+    others = rows.select(row, F.explode(f"{found}.others").alias("word")).join(word_counts, "word")
     sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(1 + F.col("count") / _SMOOTHING)).alias("logs"))
     rows = rows.withColumn(found, F.col(found).dropFields("others"))
     rows = rows.join(others.groupBy(row).agg(sums.alias(joined)), row, "left")
