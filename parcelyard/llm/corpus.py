@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelyard.llm.tasks import give_back_memory, slices
+from parcelyard.llm.tasks import SLICE_BYTES, give_back_memory, slices
 from parcelyard.operators.joins import broadcast_if_small
 
 FOLDS = 5
@@ -64,11 +64,13 @@ def spare_name(rows: DataFrame, purpose: str) -> str:
     return name
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], schema: str, text: Column | None = None) -> Column:
-    """A column that ``function`` computes from a few megabytes of texts at a time."""
+def per_text(
+    function: Callable[[pa.Array], pa.Array], schema: str, text: Column | None = None, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """A column that ``function`` computes from about ``slice_bytes`` of whole texts at a time."""
 
     def in_slices(texts):
-        results = pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
         give_back_memory()
         return results
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.llm.corpus import listed, per_text, readable_text, row_key, spare_name
 from parcelyard.llm.minhash import SKETCH, CirculantMinHash, shingle_hashes, shingle_set
-from parcelyard.llm.tasks import lists, offsets_of, shared
+from parcelyard.llm.tasks import SMALL_SLICE_BYTES, lists, offsets_of, shared
 from parcelyard.operators.components import connected_components
 from parcelyard.operators.joins import attach, broadcast_if_small, look_up
 from parcelyard.scratch import keeping_only_result, staged
@@ -59,7 +59,7 @@ def drop_near_duplicates(
 @keeping_only_result
 def _groups(docs: DataFrame, percent: int, minhash: CirculantMinHash) -> DataFrame:
     hasher = shared(docs.sparkSession, minhash)
-    sketch = per_text(lambda texts: hasher.value.sketch(texts), SKETCH)
+    sketch = per_text(lambda texts: hasher.value.sketch(texts), SKETCH, slice_bytes=SMALL_SLICE_BYTES)
     sketches = staged(docs.select(row_key(), sketch.alias("sketch")).select("key", "sketch.*"))
     nodes = staged(
         sketches.where(F.col("n_shingles") > 0)
@@ -136,7 +136,8 @@ class _Linker:
         ``size`` counts its shingles, and ``rest`` those from this one to the most frequent.
         """
         texts = self.texts.join(broadcast_if_small(members.select("node")), "node", "left_semi")
-        sets = staged(texts.select("node", per_text(partial(_hash_lists, self.width), "array<bigint>").alias("set")))
+        hashes = per_text(partial(_hash_lists, self.width), "array<bigint>", slice_bytes=SMALL_SLICE_BYTES)
+        sets = staged(texts.select("node", hashes.alias("set")))
         shingles = sets.select("node", F.size("set").cast("bigint").alias("size"), "set")
         shingles = shingles.select("node", "size", F.explode("set").alias("bucket"))
         repeated = staged(shingles.groupBy("bucket").count().where(F.col("count") > 1))

@@ -13,6 +13,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
+# For splitting into terms or shingles, which takes about 25 times the text in memory.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def shared[T](spark: SparkSession, value: T) -> Broadcast[T]:

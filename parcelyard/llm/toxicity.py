@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from parcelyard.llm.block_max import BlockMaxIndex
 from parcelyard.llm.corpus import doc_id, per_text, readable_text
 from parcelyard.llm.minhash import SKETCH, CirculantMinHash
-from parcelyard.llm.tasks import Words, lists, offsets_of, ranges, shared, slices, structs
+from parcelyard.llm.tasks import SMALL_SLICE_BYTES, Words, lists, offsets_of, ranges, shared, slices, structs
 from parcelyard.scratch import scratch_scope, staged
 
 VERDICT = (
@@ -32,6 +32,8 @@ VERDICT = (
 _SPLITS = 5
 _STEM_LETTERS = 5
 
+_per_text = partial(per_text, slice_bytes=SMALL_SLICE_BYTES)
+
 
 @dataclass(frozen=True)
 class _Counts:
@@ -90,13 +92,13 @@ class ToxicityModel:
         neighbours and the score of a vote of nought.
         """
         model = shared(docs.sparkSession, self)
-        verdict = per_text(lambda texts: model.value.verdicts(texts), VERDICT)
+        verdict = _per_text(lambda texts: model.value.verdicts(texts), VERDICT)
         return docs.withColumns({name: verdict[name] for name in ("score", "terms", "neighbours")})
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score less than the threshold, unchanged."""
         model = shared(docs.sparkSession, self)
-        return docs.where(per_text(lambda texts: model.value.verdicts(texts).field("score"), "double") < threshold)
+        return docs.where(_per_text(lambda texts: model.value.verdicts(texts).field("score"), "double") < threshold)
 
     def verdicts(self, texts: pa.Array) -> pa.StructArray:
         rows, _ = _count_terms(texts, self.vocabulary)
@@ -128,7 +130,7 @@ def fit_toxicity(
         examples = _examples(docs, labels, max_examples)
         chosen = _telling_terms(examples, min_evidence).toArrow().sort_by("term")
         vocabulary = chosen["term"].combine_chunks().cast(pa.string())
-        counted = per_text(partial(_count_lists, vocabulary), "array<struct<term: bigint, count: bigint>>")
+        counted = _per_text(partial(_count_lists, vocabulary), "array<struct<term: bigint, count: bigint>>")
         table = examples.select("doc_id", "toxic", "split", counted.alias("counts")).toArrow().sort_by("doc_id")
     idf = _inverse_frequencies(docs, vocabulary)
     counts = table["counts"].combine_chunks()
@@ -158,7 +160,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     sample = staged(
         texts.groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
-        .withColumn("buckets", per_text(lambda texts: hasher.value.sketch(texts), SKETCH)["buckets"])
+        .withColumn("buckets", _per_text(lambda texts: hasher.value.sketch(texts), SKETCH)["buckets"])
     )
     # Every word of a much-copied toxic text would otherwise look like a sign of toxicity.
     members = sample.select("doc_id", "toxic", F.explode("buckets").alias("bucket"))
@@ -250,7 +252,7 @@ def _count_lists(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
 
 def _tally_terms(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term, the clean and the toxic examples of each split that have it."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], SMALL_SLICE_BYTES)):
         rows, vocabulary = _count_terms(part["text"])
         column = 2 * part["split"].to_numpy() + part["toxic"].to_numpy(zero_copy_only=False)
         tallies = np.zeros((len(columns), len(vocabulary)), np.int32)
@@ -261,7 +263,7 @@ def _tally_terms(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Itera
 def _document_frequencies(vocabulary: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's documents with each term, and after the last term the number of all its documents."""
     documents = np.zeros(len(vocabulary) + 1, np.int64)
-    for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
+    for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], SMALL_SLICE_BYTES)):
         documents += np.bincount(_count_terms(texts, vocabulary)[0].terms, minlength=len(documents))
         documents[-1] += len(texts)
     yield pa.record_batch({"term": np.arange(len(documents)), "documents": documents})
