@@ -57,10 +57,12 @@ class CirculantMinHash:
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
         """The first permutation, and for each place the second one's values under all the shifts."""
-        random = np.random.RandomState(self.seed)
-        first, second = (random.permutation(1 << _UNIVERSE_BITS).astype(np.uint32) for _ in range(2))
-        shifts = self.bands * self.rows
-        return first, sliding_window_view(np.concatenate([second, second[:shifts]]), shifts)
+        random, size, shifts = np.random.RandomState(self.seed), 1 << _UNIVERSE_BITS, self.bands * self.rows
+        first, second = np.arange(size, dtype=np.uint32), np.arange(size + shifts, dtype=np.uint32)
+        random.shuffle(first)
+        random.shuffle(second[:size])
+        second[size:] = second[:shifts]
+        return first, sliding_window_view(second, shifts)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         first, shifted = self._permutations

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -42,6 +43,26 @@ def test_signatures_agree_about_as_often_as_the_sets_do():
     assert np.mean(a == b) == pytest.approx(0.5, abs=0.04)
 
 
+def test_each_coordinate_is_the_least_value_under_one_more_circular_shift():
+    size, dice = 1 << 22, np.random.RandomState(0)
+    first, second = dice.permutation(size), dice.permutation(size)
+    # The shingle scattered to the last place wraps round at the first shift.
+    places = np.array([0, 77, first.argmax()], np.uint64)
+    expected = [second[(first[places] + shift) % size].min() for shift in range(240)]
+    assert CirculantMinHash().signature(places << np.uint64(42)).tolist() == expected
+
+
+def test_the_permutations_are_made_without_copies():
+    tracemalloc.start()
+    try:
+        minhash = CirculantMinHash()
+        minhash.signature(np.zeros(1, np.uint64))
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.1 * kept
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_crowded_buckets_lose_no_link(spark):
     dice = random.Random(6)
