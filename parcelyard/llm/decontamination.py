@@ -1,34 +1,30 @@
 """Passages of documents that repeat the items of a benchmark. Everything here is built-in Spark.
 
-Words are runs of letters and digits in lower case, so layout and punctuation hide nothing.
-
-1. Items are put into classes of similar length. Each class has a window nearly as long as its items,
-   and a stride so short that a copy of an item always covers one whole window of the document.
-2. All windows of the items, and the strided windows of every document, get a SimHash fingerprint.
-3. A join on blocks of the fingerprints finds every pair of windows within the Hamming radius.
-4. Each pair says where the item would start. The passage there, exactly as long as the item, is
-   compared with it by weighted Jaccard similarity of their shingles.
+Words are runs of letters and digits in lower case, so layout and punctuation hide nothing. A passage is
+as long as the item, or shorter where the text begins or ends. The two are compared by weighted Jaccard
+similarity of their shingles, counting a shingle as often as it occurs.
+
+1. Each item's rarest shingles are indexed, so many that the others together weigh too little to reach
+   the threshold. Every passage that is similar enough therefore has an indexed shingle.
+2. The shingle at every word of every document is looked up in that index.
+3. All passages that cover a hit are compared with the item, by running sums over that stretch of text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelyard.llm.corpus import digest, listed, row_key, whole_text
-from parcelyard.llm.simhash import block_keys, nearby_block_keys, with_fingerprint
 from parcelyard.operators.joins import attach, broadcast_if_small, look_up
 from parcelyard.scratch import keeping_only_result, staged
 
-# The width and stride of each class's windows. Its items have at least width + stride - 1 words.
-WINDOWS = ((1, 1), (3, 1), (5, 1), (7, 2), (9, 2), (11, 3), (15, 3), (19, 4), (25, 5), (31, 8), (41, 10), (63, 12))
-
 # Scripts that are written without spaces count a word for each character.
 _WORD = r"[\x{3040}-\x{9FFF}]|(?:[a-z0-9]++|[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]])++"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, radius: int = 7, shingle_words: int = 5
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, *, shingle_words: int = 5
 ) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, passage`` for each document and item that it repeats.
 
@@ -36,29 +32,34 @@ def find_contamination(
     equals the first; ``first_word`` counts from 0. A shingle weighs less the more items have it, so
     their common wording counts for little. An item shorter than a shingle must be repeated exactly.
 
-    A copy of all of an item's words is always found. An edited one is found if one of its windows stays
-    within the ``radius``. Texts without words, null ones too, match nothing. Null ids are passed on, and
-    rows with the same id and text are reported once.
+    No passage that reaches a positive ``threshold`` is missed, however it was edited. Texts without words,
+    null ones too, match nothing. Null ids are passed on, and rows with the same id and text are reported once.
     """
-    found = _matches(docs, benchmark, threshold, radius, shingle_words)
+    found = _matches(docs, benchmark, threshold, shingle_words)
     return found.select("key.doc_id", "item_id", "similarity", "first_word", "passage")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, radius: int = 7, shingle_words: int = 5
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, *, shingle_words: int = 5
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, unchanged."""
-    return listed(docs, _matches(docs, benchmark, threshold, radius, shingle_words), "left_anti")
+    return listed(docs, _matches(docs, benchmark, threshold, shingle_words), "left_anti")
 
 
 @keeping_only_result
-def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, radius: int, shingle_words: int) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     named = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     named = staged(named.withColumn("item", F.xxhash64("words")).distinct())
-    items = staged(named.select("item", "words").distinct())
-    passages = staged(_passages(docs, staged(_candidates(docs, items, radius))))
-    similar = _similarities(passages, items, shingle_words).where(F.col("similarity") >= threshold)
-    found = attach(passages, broadcast_if_small(staged(similar)), ["item", "wording"], "inner")
+    items = named.select("item", "words", F.size("words").alias("length")).distinct()
+    items = staged(items.withColumn("width", F.least("length", F.lit(shingle_words))))
+    n_items = items.count()
+    shingles = staged(_weighed_shingles(items, n_items))
+    stretches = staged(_stretches(docs, staged(_candidates(docs, shingles, threshold, shingle_words))))
+    similar = _best_passages(stretches, shingles, n_items).where(F.col("similarity") >= threshold)
+    found = attach(stretches, broadcast_if_small(staged(similar)), ["item", "wording"], "inner")
+    first = F.greatest("start", F.lit(0))
+    words = F.slice("words", first + 1, F.col("start") + F.col("length") - first)
+    found = found.withColumns({"first_word": F.col("offset") + first, "words": words})
     best = F.struct((-F.col("similarity")).alias("rank"), "first_word", "similarity", "words")
     found = found.groupBy("key", "item").agg(F.min(best).alias("best")).select("key", "item", "best.*")
     found = attach(found, broadcast_if_small(named.select("item", "item_id")), ["item"], "inner")
@@ -73,64 +74,103 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
 
 
-def _fingerprints(rows: DataFrame, stride: Column) -> DataFrame:
-    """Replace ``hashes`` by a row with ``start`` and ``fingerprint`` for each window of the row's ``width``."""
-    last = F.size("hashes") - F.col("width")
-    rows = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, stride))))
-    return with_fingerprint(rows.withColumn("hashes", F.slice("hashes", F.col("start") + 1, F.col("width"))), "hashes")
-
-
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """For the hash of each suspect text, the ``item``, its ``length`` and ``first_word`` of all its ``places``."""
-    widths = [F.when(F.size("words") >= width + stride - 1, width) for width, stride in WINDOWS]
-    items = items.select("item", F.size("words").alias("length"), F.greatest(*widths).alias("width"), _hashes("words"))
-    used = {row.width for row in items.select("width").distinct().collect()}
-    fingerprint, width = F.col("fingerprint"), F.col("width")
-    index = _fingerprints(items, F.lit(1)).select(
-        "item",
-        "length",
-        F.col("start").alias("offset"),
-        fingerprint.alias("item_fingerprint"),
-        F.explode(nearby_block_keys(fingerprint, width, radius)).alias("block"),
-    )
-
-    classes = F.array(*(F.struct(*map(F.lit, window)) for window in WINDOWS if window[0] in used))
+def _starts(words: str) -> Column:
+    """A row for the place of each shingle of the row's ``width``."""
+    last = F.size(words) - F.col("width")
+    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+
+
+def _first_to_cover(place: Column) -> Column:
+    """Where the first passage starts that holds the shingle at ``place``. That may be before the text does."""
+    return place + F.col("width") - F.col("length")
+
+
+def _weight(n_items: int, spread: Column) -> Column:
+    """A decimal, so that sums are exact and their order decides nothing."""
+    return F.log1p(n_items / spread).cast("decimal(18, 15)")
+
+
+def _share(part: Column, whole: Column) -> Column:
+    return F.round(part.cast("double") / whole.cast("double"), 9)
+
+
+def _shingles(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by a row for each distinct ``shingle``, with its ``places`` in order."""
+    others = [name for name in rows.columns if name != "words"]
+    shingle = F.array_join(F.slice("words", F.col("start") + 1, F.col("width")), " ").alias("shingle")
+    rows = rows.withColumn("start", _starts("words")).select(*others, "start", shingle)
+    return rows.groupBy(*others, "shingle").agg(F.sort_array(F.collect_list("start")).alias("places"))
+
+
+def _weighed_shingles(items: DataFrame, n_items: int) -> DataFrame:
+    """Each item's shingles with their ``weight``, their count ``in_item``, and the item's ``total`` weight."""
+    rows = staged(_shingles(items).withColumn("in_item", F.size("places")))
+    weights = staged(rows.groupBy("shingle").agg(_weight(n_items, F.count("*")).alias("weight")))
+    total = F.sum(F.col("weight") * F.col("in_item")).over(Window.partitionBy("item"))
+    return look_up(rows, weights, "shingle").withColumn("total", total.cast("decimal(28, 15)"))
+
+
+def _probes(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace ``hashes`` by a row for each shingle, with its ``start`` and its hash as ``probe``."""
+    words = (F.when(F.col("width") > at, F.get("hashes", F.col("start") + at)) for at in range(shingle_words))
+    return rows.withColumn("start", _starts("hashes")).withColumn("probe", F.xxhash64(*words)).drop("hashes")
+
+
+def _candidates(docs: DataFrame, shingles: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """For the hash of each suspect text, ``ranges`` from the ``earliest`` to the ``latest`` start of an ``item``."""
+    commonest_first = Window.partitionBy("item").orderBy("weight", F.col("places")[0])
+    up_to_here = F.sum(F.col("weight") * F.col("in_item")).over(commonest_first)
+    rare = shingles.withColumn("share", _share(up_to_here, F.col("total"))).where(F.col("share") >= threshold)
+    rare = rare.select("item", "length", "width", _hashes(F.split("shingle", " ")))
+    index = staged(_probes(rare, shingle_words).drop("start"))
+
+    widths = F.array(*(F.lit(row.width) for row in index.select("width").distinct().collect()))
     texts = docs.select(F.xxhash64(whole_text()).alias("text_hash"), _hashes(_words()))
-    texts = texts.select("*", F.inline(classes.cast("array<struct<width: int, stride: int>>")))
-    probes = _fingerprints(texts, F.col("stride")).withColumn("block", F.explode(block_keys(fingerprint, width)))
-    near = probes.join(broadcast_if_small(staged(index)), "block").where(
-        F.bit_count(fingerprint.bitwiseXOR(F.col("item_fingerprint"))) <= radius
-    )
-    places = near.select("text_hash", "item", "length", (F.col("start") - F.col("offset")).alias("first_word"))
-    place = F.struct("item", "length", "first_word")
-    return places.distinct().groupBy("text_hash").agg(F.collect_list(place).alias("places"))
-
-
-def _passages(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``words`` at each place, as far as the text reaches, and their digest as ``wording``."""
+    probes = _probes(texts.withColumn("width", F.explode(widths.cast("array<int>"))), shingle_words).drop("width")
+    hits = probes.join(broadcast_if_small(index), "probe")
+    # Hits are gathered in bins as long as the item, so the text between distant ones is not compared.
+    hits = hits.groupBy("text_hash", "item", "length", "width", F.floor(F.col("start") / F.col("length")))
+    ranges = hits.agg(_first_to_cover(F.min("start")).alias("earliest"), F.max("start").alias("latest"))
+    facts = F.struct("item", "length", "width", "earliest", "latest")
+    return ranges.groupBy("text_hash").agg(F.collect_list(facts).alias("ranges"))
+
+
+def _stretches(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``words`` of each range, which now counts from their ``offset``, and a digest of both as ``wording``."""
     texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
-    texts = look_up(texts, candidates, "text_hash", "inner").select(row_key(), _words().alias("all"), "places")
-    first = F.greatest("first_word", F.lit(0))
-    words = F.slice("all", first + 1, F.col("first_word") + F.col("length") - first)
-    rows = texts.select("key", "all", F.inline("places"))
-    rows = rows.select("key", "item", first.alias("first_word"), words.alias("words"))
-    return rows.withColumn("wording", digest(F.array_join("words", " ")))
-
-
-def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``similarity`` of each distinct ``wording`` and ``item``, counting a shingle as often as it occurs."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, shingle_words), " "))
-    spread = staged(items.select(F.explode(F.array_distinct(shingles)).alias("shingle")).groupBy("shingle").count())
-
-    pairs = passages.select("item", "wording", "words").distinct()
-    pairs = look_up(pairs, items.withColumnRenamed("words", "item_words"), "item", "inner")
-    sides = pairs.select("item", "wording", F.posexplode(F.array("words", "item_words")).alias("side", "words"))
-    tallies = sides.withColumn("shingle", F.explode(shingles)).groupBy("item", "wording", "shingle").agg(
-        F.count_if(F.col("side") == 0).alias("in_passage"), F.count_if(F.col("side") == 1).alias("in_item")
-    )
-    weight = F.log1p(items.count() / F.coalesce("count", F.lit(1)))
-    both, either = (F.sum(weight * pick("in_passage", "in_item")) for pick in (F.least, F.greatest))
-    weighed = look_up(tallies, spread, "shingle").groupBy("item", "wording")
-    # Rounded, so that the order of the sums decides nothing at the threshold.
-    return weighed.agg(F.round(both / either, 9).alias("similarity"))
+    texts = look_up(texts, candidates, "text_hash", "inner").select(row_key(), _words().alias("all"), "ranges")
+    rows = texts.select("key", "all", F.inline("ranges")).withColumn("offset", F.greatest("earliest", F.lit(0)))
+    rows = rows.withColumns({name: F.col(name) - F.col("offset") for name in ("earliest", "latest")})
+    rows = rows.withColumn("words", F.slice("all", F.col("offset") + 1, F.col("latest") + F.col("length")))
+    return rows.withColumn("wording", digest(F.concat_ws(" ", "earliest", "latest", "words"))).drop("all")
+
+
+def _best_passages(stretches: DataFrame, shingles: DataFrame, n_items: int) -> DataFrame:
+    """The ``start`` and ``similarity`` of the best passage of each distinct ``wording`` and ``item``.
+
+    As the passage slides on, a shingle enters it as ``surplus``. It turns ``shared`` as soon as fewer of its
+    repeats stand before it in the passage than the item has, which is mostly at once. Then it leaves.
+    """
+    pair = ["item", "wording", "earliest", "latest"]
+    rows = _shingles(stretches.drop("key", "offset").distinct().repartition("item", "wording"))
+    rows = look_up(rows, staged(shingles.select("shingle", "weight").distinct()), "shingle")
+    rows = attach(rows, broadcast_if_small(shingles.select("item", "shingle", "in_item")), ["item", "shingle"])
+    rows = rows.withColumn("weight", F.coalesce("weight", _weight(n_items, F.lit(1))))
+
+    def changes(place: Column, turn: Column) -> Column:
+        enters = _first_to_cover(place)
+        counts = F.greatest(enters, F.get("places", turn - F.coalesce("in_item", F.lit(0))) + 1)
+        return F.array(*(
+            F.struct(start.alias("start"), F.lit(shared).alias("shared"), F.lit(surplus).alias("surplus"))
+            for start, shared, surplus in ((enters, 0, 1), (counts, 1, -1), (place + 1, -1, 0))
+        ))
+
+    sides, so_far = ("shared", "surplus"), Window.partitionBy("item", "wording").orderBy("start")
+    rows = rows.select(*pair, "weight", F.inline(F.flatten(F.transform("places", changes))))
+    rows = rows.groupBy(*pair, "start").agg(*(F.sum(F.col("weight") * F.col(side)).alias(side) for side in sides))
+    rows = rows.withColumns({side: F.sum(side).over(so_far).cast("decimal(28, 15)") for side in sides})
+    rows = rows.where(F.col("start").between(F.col("earliest"), F.col("latest")))
+    rows = look_up(rows, staged(shingles.select("item", "total").distinct()), "item", "inner")
+    similarity = _share(F.col("shared"), F.col("total") + F.col("surplus"))
+    best = F.min(F.struct((-similarity).alias("rank"), "start", similarity.alias("similarity"))).alias("best")
+    return rows.groupBy("item", "wording").agg(best).select("item", "wording", "best.start", "best.similarity")

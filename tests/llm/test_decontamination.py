@@ -14,6 +14,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
     documents,
+    edited,
     prose,
     with_clashing_columns,
 )
@@ -91,6 +92,43 @@ def test_edited_copies_are_judged_by_exact_weighted_similarity(spark):
     assert len(found) >= 0.9 * len(similar) > 80
 
 
+@pytest.mark.parametrize("threshold", [0.75, 0.4])
+def test_the_search_finds_all_that_trying_every_passage_does(spark, threshold):
+    # The items and their damaged copies are made up for the test. Some share wording or repeat their own.
+    dice = random.Random(12)
+    common = prose(dice, 20)
+    items = [prose(dice, length) for length in [2, 5, 6, *range(15, 60, 3), 90]]
+    items += [common + prose(dice, 6) for _ in range(3)] + [prose(dice, 6) * 5, prose(dice, 40, vocabulary=3)]
+    texts = []
+    for words in items:
+        place, cut = dice.randrange(len(words)), len(words) // 9 + 1
+        inserted, deleted = words[:place] + ["added"] + words[place:], words[:place] + words[place + 1 :]
+        for copy in (inserted, deleted, words[cut:], words[:-cut], edited(dice, words * 2, 2)):
+            texts.append(prose(dice, dice.choice([0, 1, 7, 30])) + copy + prose(dice, dice.choice([0, 2, 30])))
+    spread = Counter(shingle for words in items for shingle in shingles(words))
+
+    def weight(side: Counter) -> float:
+        return sum(count * math.log1p(len(items) / spread.get(shingle, 1)) for shingle, count in side.items())
+
+    def passages(text: list[str], item: list[str]):
+        wanted = shingles(item)
+        for start in range(1 - len(item), len(text)):
+            words = text[max(start, 0) : start + len(item)]
+            if both := shingles(words) & wanted:
+                yield round(weight(both) / weight(shingles(words) | wanted), 9), max(start, 0), " ".join(words)
+
+    best = {
+        (doc, item): max(passages(text, words), key=lambda passage: passage[0], default=(0,))
+        for doc, text in enumerate(texts)
+        for item, words in enumerate(items)
+    }
+    expected = [(*pair, pytest.approx(own[0]), *own[1:]) for pair, own in best.items() if own[0] >= threshold]
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    found = find_contamination(documents(spark, map(" ".join, texts)), benchmark, threshold).collect()
+    assert len(found) == len(expected) > 50
+    assert sorted(map(tuple, found)) == expected
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_only_contaminated_rows_go(spark):
     question = "Which made-up river runs through the made-up town of Lomi, and in which direction does it flow?"
