@@ -1,9 +1,9 @@
-"""Secrets in text, and the credentials that they form with an identifier and an endpoint nearby.
+"""Secrets in text, and the credentials that they form with the identifiers and endpoints around them.
 
 A *strong* part is reported wherever it stands. A *weak* one, such as a short password, a user name or
-a host, is too common for that: it is reported only as part of a credential. An interval join gives
-each secret the nearest identifier and the nearest endpoint within reach in its scope, which is its
-paragraph or its section of a configuration file. Everything here is a built-in Spark expression.
+a host, is too common for that: it is reported only as part of a credential. A secret links to all
+identifiers and endpoints in its scope, which is its paragraph or its section of a configuration file,
+however far away they stand. Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
@@ -68,19 +68,20 @@ SPAN = "struct<start: bigint, end: bigint, kind: string, strong: boolean>"
 CREDENTIAL = f"struct<secret: {SPAN}, identifier: {SPAN}, endpoint: {SPAN}>"
 
 
-def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``spans``, all that is reported, and ``credentials``, the secrets that have other parts.
 
     Both are in the order of the text. Positions count code points from 0, and ends are exclusive. Parts
-    link if at most ``reach`` characters lie between them; of two equally near, the earlier one does.
+    of one scope link unless they overlap, and all that link to a reported secret are among the spans. Its
+    credential names the nearest identifier and the nearest endpoint; of two equally near, the earlier one.
     Every row is judged by its own text and comes back once. A null or empty text has no spans.
     """
     found = spare_name(docs, "found")
     results = {name: F.col(found)[name] for name in ("spans", "credentials")}
-    return _with_findings(docs, found, reach).withColumns(results).drop(found)
+    return _with_findings(docs, found).withColumns(results).drop(found)
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 300) -> DataFrame:
+def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """The same rows, with ``mask`` for each run of overlapping spans. Other texts, null too, are unchanged."""
     found = spare_name(docs, "found")
     spans = F.col(found)["spans"]
@@ -95,15 +96,15 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 300)
     # Split once and sliced, because each substring would count its way from the start of the text.
     masked = F.array_join(F.transform(F.array(F.split("text", "")), uncovered)[0], mask)
     text = F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
-    return _with_findings(docs, found, reach).withColumn("text", text).drop(found)
+    return _with_findings(docs, found).withColumn("text", text).drop(found)
 
 
-def _with_findings(docs: DataFrame, found: str, reach: int) -> DataFrame:
+def _with_findings(docs: DataFrame, found: str) -> DataFrame:
     """Add the findings as one struct. Texts without any possible secret are never stored or shuffled."""
     row = spare_name(docs, "row")
     suspects = staged(docs.where(_is_suspect()).withColumn(row, F.monotonically_increasing_id()))
     parts = staged(_parts(suspects.select(F.col(row).alias("row"), whole_text())))
-    findings = _findings(_linked(parts, reach)).toDF(row, found)
+    findings = _findings(_linked(parts)).toDF(row, found)
     nothing = F.struct(
         F.array().cast(f"array<{SPAN}>").alias("spans"), F.array().cast(f"array<{CREDENTIAL}>").alias("credentials")
     )
@@ -139,35 +140,37 @@ def _parts(texts: DataFrame) -> DataFrame:
     return rows.select("row", "scope", "part", (F.col("end") - F.col("length")).alias("start"), "end")
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """Each secret or strong part that is reported, as ``anchor``, with its ``identifier`` and ``endpoint``.
+def _linked(parts: DataFrame) -> DataFrame:
+    """Each part that is reported, as ``anchor``, and for a secret its nearest ``identifier`` and ``endpoint``.
 
-    Intervals meet in bins as wide as the reach. Matches of one part do not overlap, so a bin holds few
-    of them, however many the scope has.
+    Each scope is swept once in either direction, so its parts are never paired up, however many it has.
     """
     role, place = _of_part("role"), F.struct("start", "part", "end")
-
-    def bins(margin: int) -> Column:
-        first, last = (F.floor(edge / max(reach, 1)) for edge in (F.col("start") - margin, F.col("end") + margin))
-        return F.explode(F.sequence(first, last)).alias("bin")
-
-    anchors = parts.where((role == SECRET) | _of_part("strong"))
-    anchors = anchors.select("row", "scope", "part", place.alias("anchor"), bins(reach))
-    others = parts.where(role != SECRET).select("row", "scope", role.alias("role"), place.alias("other"), bins(0))
-    distance = F.greatest(F.col("other.start") - F.col("anchor.end"), F.col("anchor.start") - F.col("other.end"))
+    start, end, is_secret = F.col("start"), F.col("end"), role == SECRET
+    scope = Window.partitionBy("row", "scope")
+    # A sweep meets a secret at its near edge and other parts at their far one, which leaves out overlaps.
+    forwards = scope.orderBy(F.when(is_secret, start).otherwise(end))
+    backwards = scope.orderBy(F.when(is_secret, end).otherwise(start).desc())
 
     def nearest(wanted: str) -> Column:
-        fits = (role == SECRET) & (F.col("role") == wanted) & distance.between(0, reach)
-        return F.min(F.when(fits, F.struct(distance, "other")))["other"].alias(wanted)
-
-    pairs = anchors.join(others, ["row", "scope", "bin"], "left")
-    linked = pairs.groupBy("row", "part", "anchor").agg(nearest(IDENTIFIER), nearest(ENDPOINT))
+        sides = []
+        for sweep, their_edge, own_edge in ((forwards, -end, -start), (backwards, start, end)):
+            met = F.min(F.when(role == wanted, F.struct(their_edge.alias("edge"), place.alias("other")))).over(sweep)
+            gap = F.struct((met["edge"] - own_edge).alias("distance"), met["other"].alias("other"))
+            sides.append(F.when(is_secret & met.isNotNull(), gap))
+        return F.least(*sides)["other"].alias(wanted)
+
+    linked = parts.select("*", place.alias("anchor"), nearest(IDENTIFIER), nearest(ENDPOINT))
     completed = (
         (F.col("part") == number) & F.col(needed).isNotNull()
         for number, part in enumerate(PARTS)
         for needed in part.needs
     )
-    return linked.where(reduce(or_, completed, _of_part("strong")))
+    counts = reduce(or_, completed, _of_part("strong"))
+    follows_secret = F.min(F.when(is_secret & counts, end)).over(scope) <= start
+    precedes_secret = F.max(F.when(is_secret & counts, start)).over(scope) >= end
+    linked = linked.withColumn("reported", counts | (~is_secret & (follows_secret | precedes_secret)))
+    return linked.where("reported").select("row", "anchor", IDENTIFIER, ENDPOINT)
 
 
 def _findings(linked: DataFrame) -> DataFrame:
@@ -177,8 +180,8 @@ def _findings(linked: DataFrame) -> DataFrame:
 
     members = ("anchor", IDENTIFIER, ENDPOINT)
     has_partner = F.coalesce(IDENTIFIER, ENDPOINT).isNotNull()
-    rows = linked.withColumn("place", F.explode(F.array(*members))).groupBy("row").agg(
-        F.sort_array(F.collect_set("place")).alias("places"),
+    rows = linked.groupBy("row").agg(
+        F.sort_array(F.collect_set("anchor")).alias("places"),
         F.sort_array(F.collect_set(F.when(has_partner, F.struct(*members)))).alias("links"),
     )
     credentials = F.transform("links", lambda link: F.struct(*(span(link[name]) for name in members)).cast(CREDENTIAL))

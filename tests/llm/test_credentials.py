@@ -35,9 +35,17 @@ LINKED = {
     "user: ann\npassword: long-enough": [("account", "ann"), ("assign", "long-enough")],
     "user: ann\r\n \r\npassword: abc": [],
     "[one]\nuser = ann\n[two]\npassword = abc": [],
-    "user=far user=near pwd=abc user=later": [("account", "near"), ("password", "abc")],
+    "user=far user=near pwd=abc user=later": [
+        ("account", "far"), ("account", "near"), ("password", "abc"), ("account", "later")
+    ],
+    "host=a.example host=b.example pwd=abc\n\nhost=c.example": [
+        ("endpoint", "a.example"), ("endpoint", "b.example"), ("password", "abc")
+    ],
+    f"user={BLOB}": [],
+    f"user={HEX}": [("hex", HEX)],
     f"user=ann{' ' * 296}pwd=abc": [("account", "ann"), ("password", "abc")],
-    f"user=ann{' ' * 297}pwd=abc": [],
+    f"user=ann{' ' * 297}pwd=abc": [("account", "ann"), ("password", "abc")],
+    f"{BLOB}{' ' * 50_000}{ACCESS}": [("blob", BLOB), ("access", ACCESS)],
     f"😀 pwd=abc{' ' * 295}user=ann": [("password", "abc"), ("account", "ann")],
 }
 
@@ -67,6 +75,17 @@ def test_weak_parts_count_only_beside_their_complements(spark):
     assert [part.kind for part in login] == ["password", "account", "endpoint"]
 
 
+def test_a_credential_spans_its_whole_section(spark):
+    # A configuration file that is made up for the test.
+    layout = "[db]\nuser={}\nuser={}\n{gap}pwd={}\n{gap}{gap}user={}\nhost={}\nhost={}\n[mail]\nuser=eve"
+    gap = "retries=3\n" * 100
+    text = layout.format("ann", "bo", "abc", "cy", "a.example", "b.example", gap=gap)
+    docs = documents(spark, [text])
+    (login,) = find_secrets(docs).first().credentials
+    assert [text[part.start : part.end] for part in login] == ["abc", "bo", "a.example"]
+    assert redact_secrets(docs, "#").first().text == layout.format(*"######", gap=gap)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_redaction_masks_the_spans_and_nothing_else(spark):
     masked = {
