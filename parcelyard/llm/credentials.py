@@ -26,7 +26,8 @@ class Part:
     """A kind of finding. The pattern's one group is the span, and ends where the match ends.
 
     A weak secret counts beside a part of one of the roles in ``needs``. A text is searched only if it
-    has a part with a ``cue``: a pattern that is quicker to rule out and that all its matches contain.
+    has a part with a ``cue``: a pattern that is quicker to rule out and that all its matches contain. A
+    ``named`` part also tells where its match began, before the span.
     """
 
     kind: str
@@ -36,6 +37,7 @@ class Part:
     strong: bool = False
     shortest: int = 1
     needs: tuple[str, ...] = ()
+    named: bool = False
 
 
 _NAMED, _LONG = "[:=]", "[A-Za-z0-9+/]{20}"
@@ -49,7 +51,7 @@ _LOGIN = {"cue": _NAMED, "needs": (IDENTIFIER, ENDPOINT)}
 
 # Spans with the same start are listed in this order.
 PARTS = (
-    Part("assign", SECRET, f"(?i:{_SECRET_NAME}){_IS}({_PLAIN}+)", _NAMED, strong=True, shortest=6),
+    Part("assign", SECRET, f"(?i:{_SECRET_NAME}){_IS}({_PLAIN}+)", _NAMED, strong=True, shortest=6, named=True),
     Part("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})", _LONG, strong=True),
     Part("hex", SECRET, "([0-9a-f]{24,})", _LONG, strong=True),
     Part("password", SECRET, f"(?i:{_SECRET_NAME}){_IS}(?!{_PLAIN}{{6,999}}+(?!{_ANY}))({_ANY}+)", **_LOGIN),
@@ -64,7 +66,7 @@ PARTS = (
     Part("border", BORDER, r"(\n)(?=[ \t]*+(?:\[[^\[\]\n]*+\]|-{3,}+)?[ \t\r]*+\n)"),
 )
 
-SPAN = "struct<start: bigint, end: bigint, kind: string, strong: boolean>"
+SPAN = "struct<start: bigint, end: bigint, kind: string, strong: boolean, origin: bigint>"
 CREDENTIAL = f"struct<secret: {SPAN}, identifier: {SPAN}, endpoint: {SPAN}>"
 
 
@@ -75,6 +77,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     of one scope link unless they overlap, and all that link to a reported secret are among the spans. Its
     credential names the nearest identifier and the nearest endpoint; of two equally near, the earlier one.
     Every row is judged by its own text and comes back once. A null or empty text has no spans.
+
+    The span of an assignment is its value, and its ``origin`` is where the name before that begins. Any
+    other span's origin is its start.
     """
     found = spare_name(docs, "found")
     results = {name: F.col(found)[name] for name in ("spans", "credentials")}
@@ -121,14 +126,18 @@ def _is_suspect() -> Column:
 
 
 def _parts(texts: DataFrame) -> DataFrame:
-    """``row, scope, part, start, end`` of each part's leftmost matches, which do not overlap."""
+    """``row, scope, part, start, end, origin`` of each part's leftmost matches, which do not overlap."""
 
     def stretches(number: int, part: Part) -> Column:
         # Each stretch runs from the last match to the end of the next, so their lengths add up to positions.
-        pattern = F.lit(rf"\G(?s:.*?){part.pattern}")
-        whole, value = (F.regexp_extract_all("text", pattern, group) for group in (0, 1))
-        return F.zip_with(whole, value, lambda a, b: F.struct(
-            F.lit(number).alias("part"), F.length(a).alias("stretch"), F.length(b).alias("length")
+        pattern = F.lit(rf"\G(?s:.*?)({part.pattern})")
+        groups = {"stretch": 0, "length": 2} | ({"matched": 1} if part.named else {})
+        found = F.arrays_zip(*(F.regexp_extract_all("text", pattern, at).alias(name) for name, at in groups.items()))
+        return F.transform(found, lambda texts: F.struct(
+            F.lit(number).alias("part"),
+            F.length(texts["stretch"]).alias("stretch"),
+            F.length(texts["length"]).alias("length"),
+            F.length(texts["matched" if part.named else "length"]).alias("matched"),
         ))
 
     matches = F.concat(*(stretches(number, part) for number, part in enumerate(PARTS)))
@@ -137,7 +146,8 @@ def _parts(texts: DataFrame) -> DataFrame:
     scope = F.count_if(_of_part("role") == BORDER).over(Window.partitionBy("row").orderBy("end"))
     rows = rows.repartition("row").withColumn("end", end).withColumn("scope", scope)
     rows = rows.where((_of_part("role") != BORDER) & (F.col("length") >= _of_part("shortest")))
-    return rows.select("row", "scope", "part", (F.col("end") - F.col("length")).alias("start"), "end")
+    start, origin = (F.col("end") - F.col(length) for length in ("length", "matched"))
+    return rows.select("row", "scope", "part", start.alias("start"), "end", origin.alias("origin"))
 
 
 def _linked(parts: DataFrame) -> DataFrame:
@@ -145,7 +155,7 @@ def _linked(parts: DataFrame) -> DataFrame:
 
     Each scope is swept once in either direction, so its parts are never paired up, however many it has.
     """
-    role, place = _of_part("role"), F.struct("start", "part", "end")
+    role, place = _of_part("role"), F.struct("start", "part", "end", "origin")
     start, end, is_secret = F.col("start"), F.col("end"), role == SECRET
     scope = Window.partitionBy("row", "scope")
     # A sweep meets a secret at its near edge and other parts at their far one, which leaves out overlaps.
@@ -176,7 +186,7 @@ def _linked(parts: DataFrame) -> DataFrame:
 def _findings(linked: DataFrame) -> DataFrame:
     def span(place: Column) -> Column:
         facts = (_of_part(name, place["part"]) for name in ("kind", "strong"))
-        return F.when(place.isNotNull(), F.struct(place["start"], place["end"], *facts).cast(SPAN))
+        return F.when(place.isNotNull(), F.struct(place["start"], place["end"], *facts, place["origin"]).cast(SPAN))
 
     members = ("anchor", IDENTIFIER, ENDPOINT)
     has_partner = F.coalesce(IDENTIFIER, ENDPOINT).isNotNull()

@@ -75,10 +75,17 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the strong ones."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the strong ones.
+
+    An assignment is given whole, from its name to the end of its value.
+    """
+
+    def entry(span: Column, turn: Column) -> Column:
+        text = F.concat_ws(":", span.kind, span.origin, span.end)
+        return F.struct(span.origin, span.kind != "assign", turn, text.alias("text"))
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")

@@ -3,12 +3,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from parcelyard.llm.credentials import find_secrets, redact_secrets
 from parcelyard.llm.queries import secret_spans
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_clashing_columns_kept, documents, with_clashing_columns
-from tests.support import frame, table_rows, values
+from tests.support import arrow_table, frame, table_rows, values
 
 pytestmark = pytest.mark.usefixtures("without_python_tasks")
 
@@ -50,9 +51,9 @@ LINKED = {
 }
 
 
-def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
+def strong_spans(text: str | None, group: int = 1) -> list[tuple[str, int, int]]:
     matches = ((kind, m, least) for kind, (rule, least) in STRONG.items() for m in re.finditer(rule, text or ""))
-    return sorted(((kind, *m.span(1)) for kind, m, least in matches if len(m[1]) >= least), key=lambda s: s[1])
+    return sorted(((kind, *m.span(group)) for kind, m, least in matches if len(m[1]) >= least), key=lambda s: s[1])
 
 
 def scrambled_texts() -> list[str]:
@@ -110,10 +111,20 @@ def test_no_documents_have_no_secrets(spark):
 
 def test_on_the_sample_corpus(spark, medium_tables):
     def expected(text: str) -> tuple:
-        spans = strong_spans(text)
+        spans = strong_spans(text, group=0)
         spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in STRONG)
         return *counts, hashlib.sha256(spelled.encode()).hexdigest()
 
     found = sorted(row[:5] for row in secret_spans(spark, medium_tables).collect())
     assert found == sorted((row["doc_id"], *expected(row["text"])) for row in table_rows(medium_tables, "documents"))
+
+
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', "user=token=abcdef pwd=x", None]
+    pq.write_table(arrow_table(DOCUMENTS, enumerate(texts)), tmp_path / "documents.parquet")
+    strong = ["assign:2:43,hex:11:43", "assign:5:17", ""]
+    reported = [strong[0], "assign:5:17,account:5:17,password:22:23", ""]
+    digests = (hashlib.sha256(spans.encode()).hexdigest() for spans in strong)
+    found = values(secret_spans(spark, str(tmp_path)), "spans", "base_sha256", by="doc_id")
+    assert found == list(zip(reported, digests))
