@@ -9,11 +9,14 @@ from parcelyard.functions.text import folded, phone_key, zip5
 from parcelyard.operators.cleaning import all_filled, is_blank
 from parcelyard.operators.components import link_rows
 from parcelyard.operators.groups import first_rows
-from parcelyard.operators.joins import attach
+from parcelyard.operators.joins import attach, broadcast_if_small, key_hash
 from parcelyard.operators.similarity import MAX_EDITS, near_pairs
 from parcelyard.operators.validation import RECIPIENT_KEY
 from parcelyard.scratch import staged
 
+# Up to this many lines in a block, comparing them costs less than indexing their spellings.
+_COMPARED_LINES = 256
+
 
 def review_groups(order_lines: DataFrame) -> DataFrame:
     """The lines of a day that chains of equal order ids or equal recipients tie together."""
@@ -60,8 +63,8 @@ def near_duplicates(order_lines: DataFrame) -> DataFrame:
     That is a line of another order, from the same store on the same day to the same five-character
     ZIP, whose name and street are together within two edits but are not typed exactly alike.
 
-    Lines are never paired. Distinct spellings are, and each offers only the few earliest of its
-    lines that can be anyone's answer.
+    Such lines form a block. An ordinary block is compared where one shuffle brings it together, and a
+    crowded one is searched through an index. Both ways are exact.
     """
     lines = order_lines.where(all_filled("order_id", *RECIPIENT_KEY)).select(
         "row_id",
@@ -72,8 +75,41 @@ def near_duplicates(order_lines: DataFrame) -> DataFrame:
         folded("address1").alias("street"),
         F.struct("recipient", "address1", "zip").alias("typed"),
     )
-    shared_blocks = lines.groupBy("block").count().where(F.col("count") > 1)
-    lines = staged(attach(lines, shared_blocks, ["block"], "left_semi"))
+    lines = lines.withColumn("block_hash", key_hash(["block"]))
+    crowded = staged(lines.groupBy("block_hash").count().where(F.col("count") > _COMPARED_LINES).drop("count"))
+    if crowded.isEmpty():
+        matches = _compared(lines)
+    else:
+        crowded = broadcast_if_small(crowded)
+        searched = _searched(staged(lines.join(crowded, "block_hash", "left_semi").drop("block_hash")))
+        matches = _compared(lines.join(crowded, "block_hash", "left_anti")).unionByName(searched)
+    best = F.min(F.struct("distance", "match_row_id"))
+    return matches.groupBy("row_id", "batch_date").agg(
+        best["match_row_id"].alias("match_row_id"), best["distance"].alias("distance")
+    )
+
+
+def _compared(lines: DataFrame) -> DataFrame:
+    """Each line with every earlier one of its block that is near it."""
+    block, own = ["block_hash", "block"], ["row_id", "order_id", "name", "street", "typed"]
+    lines = lines.select(*block, *own)
+    others = lines.withColumnsRenamed({name: f"other_{name}" for name in own})
+    near = (
+        (F.col("other_row_id") < F.col("row_id"))
+        & (F.col("other_order_id") != F.col("order_id"))
+        & (F.col("other_typed") != F.col("typed"))
+        & _spelled_alike()
+    )
+    pairs = lines.join(others.hint("merge"), block).where(near)
+    return pairs.select("row_id", "block.batch_date", F.col("other_row_id").alias("match_row_id"), _distance())
+
+
+def _searched(lines: DataFrame) -> DataFrame:
+    """Each line with a few earlier ones that are near it, among them the closest.
+
+    Lines are never paired. Distinct spellings are, and each offers only the few earliest of its
+    lines that can be anyone's answer.
+    """
     spelling = ["block", "name", "street"]
     spellings = staged(lines.groupBy(*spelling).agg(F.min("row_id").alias("spelling")))
     lines = staged(attach(lines, spellings, spelling).drop(*spelling))
@@ -91,13 +127,8 @@ def near_duplicates(order_lines: DataFrame) -> DataFrame:
         & (F.col("match_order_id") != F.col("order_id"))
         & ~F.col("match_typed").eqNullSafe(F.col("typed"))
     )
-    best = F.min(F.struct("distance", "match_row_id"))
-    return (
-        attach(lines, offers, ["spelling"], "inner")
-        .where(acceptable)
-        .groupBy("row_id", "batch_date")
-        .agg(best["match_row_id"].alias("match_row_id"), best["distance"].alias("distance"))
-    )
+    matches = attach(lines, offers, ["spelling"], "inner").where(acceptable)
+    return matches.select("row_id", "batch_date", "match_row_id", "distance")
 
 
 def _earliest_lines(lines: DataFrame) -> DataFrame:
@@ -119,13 +150,24 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
         F.col("spelling").alias("id"), "block", F.concat_ws("|", "name", "street").alias("text")
     )
     fields = spellings.select("spelling", "block", "name", "street")
-    names = F.levenshtein("name", "other_name", MAX_EDITS)
-    streets = F.levenshtein("street", "other_street", MAX_EDITS)
     return (
         near_pairs(texts)
         .toDF("spelling", "neighbour")
         .join(fields, "spelling")
         .join(fields.toDF("neighbour", "block", "other_name", "other_street"), ["neighbour", "block"])
-        .where((names >= 0) & (streets >= 0) & (names + streets <= MAX_EDITS))
-        .select("spelling", "neighbour", (names + streets).alias("distance"))
+        .where(_spelled_alike())
+        .select("spelling", "neighbour", _distance())
     )
+
+
+def _edits(field: str) -> Column:
+    """How far the field is from the other line's, or -1 if too far."""
+    return F.levenshtein(field, f"other_{field}", MAX_EDITS)
+
+
+def _distance() -> Column:
+    return (_edits("name") + _edits("street")).alias("distance")
+
+
+def _spelled_alike() -> Column:
+    return (_edits("name") >= 0) & (_edits("street") >= 0) & (_distance() <= MAX_EDITS)

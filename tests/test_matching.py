@@ -116,6 +116,25 @@ def test_near_duplicates_in_one_crowded_block(spark):
     assert bag(recipients.near_duplicates(rows)) == bag(expected)
 
 
+def test_only_crowded_blocks_are_indexed(spark, monkeypatch):
+    # Made-up lines: one ZIP with many buyers, and ten with a few each.
+    make = random.Random(1)
+    changes = [
+        {
+            "order_id": make.choice("abc"),
+            "recipient": "".join(make.choices("aAb📦 ", k=make.randrange(4))),
+            "address1": make.choice(["1 Elm", "1  ELM", "1 Elk", "22 Oak"]),
+            "zip": code + make.choice(["", "-1"]),
+        }
+        for code in ["75001"] * 260 + [f"1000{n % 10}" for n in range(120)]
+    ]
+    indexed, near_pairs = [], recipients.near_pairs
+    monkeypatch.setattr(recipients, "near_pairs", lambda texts: indexed.append(texts) or near_pairs(texts))
+    rows = sheet_rows(spark, *changes)
+    assert bag(recipients.near_duplicates(rows)) == bag(closest_earlier_lines(rows.toArrow().to_pylist()))
+    assert {row.block.zip5 for texts in indexed for row in texts.collect()} == {"75001"}
+
+
 def test_catalog_gaps(spark, tables):
     known = [row["sku"] for row in table_rows(tables, "sku_catalog")]
     gaps = f"""
