@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelyard.operators.cleaning import all_filled
-from parcelyard.operators.joins import key_hash
+from parcelyard.operators.joins import broadcast_if_small, key_hash
+from parcelyard.scratch import staged
 
 PURCHASED = "Purchased"
 REFUNDED = "Refunded"
@@ -38,7 +39,8 @@ def live_labels(label_feed: DataFrame, *columns: str) -> DataFrame:
 def failed_orders(label_feed: DataFrame, special_feed: DataFrame) -> DataFrame:
     """Each day's order ids whose label was ``rejected`` or ``refunded``, as ``reason``, and that have none.
 
-    A label bought for the id from either broker, on whatever day, settles it.
+    A label bought for the id from either broker, on whatever day, settles it. The few ids that remain
+    are stored, so that lines can be joined to them unshuffled.
     """
     attempt = ("batch_date", "order_id", "status")
     attempts = current_labels(label_feed, *attempt).select(*attempt)
@@ -53,7 +55,8 @@ def failed_orders(label_feed: DataFrame, special_feed: DataFrame) -> DataFrame:
     # An id has one row per day here, however many attempts were made for it.
     outcomes = outcomes.withColumn("settled", F.bool_or(PURCHASED).over(Window.partitionBy("order_id")))
     reason = F.when(F.col(REFUNDED), "refunded").otherwise("rejected")
-    return outcomes.where(~F.col("settled")).select("batch_date", "order_id", reason.alias("reason"))
+    failed = outcomes.where(~F.col("settled")).select("batch_date", "order_id", reason.alias("reason"))
+    return broadcast_if_small(staged(failed))
 
 
 def label_times(label_feed: DataFrame, special_feed: DataFrame) -> DataFrame:

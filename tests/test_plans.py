@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import BROADCAST_BYTES, attach, left_join_many
+from parcelyard.operators.labels import failed_orders
 from parcelyard.plans.broker_uploads import write_label_uploads
 from parcelyard.queries.demand import sku_rolling_demand
 from parcelyard.queries.orders import duplicate_order_ids, sheet_preview, sheet_validation_flags
@@ -67,6 +68,13 @@ def test_a_lookup_beyond_the_size_limit_is_not_broadcast(spark, small_tables):
         assert "Broadcast" not in plan(join_sku_catalog(spark, small_tables))
 
 
+def test_lines_meet_their_failed_labels_unshuffled(spark, awkward_warehouse):
+    with configured(spark, NO_BROADCASTS_UNASKED):
+        failed = failed_orders(awkward_warehouse.label_tracking, awkward_warehouse.special_tracking)
+        due = attach(awkward_warehouse.order_lines, failed, ["batch_date", "order_id"], "inner")
+        assert "hashpartitioning" not in plan(due) and not due.isEmpty()
+
+
 def test_totals_by_sku_read_three_columns(spark, small_tables):
     text = plan(units_by_sku(spark, small_tables))
     assert "ReadSchema: struct<batch_date:date,sku:string,quantity:string>" in text
