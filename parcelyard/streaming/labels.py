@@ -16,6 +16,7 @@ from parcelyard.plans.label_store import label_table, merge_labels
 from parcelyard.plans.tracking import tracked_schema
 from parcelyard.profiles import ALL_MERCHANTS, DAY, FILE, ORDER
 from parcelyard.scratch import scratch_scope
+from parcelyard.session import JOINS_IN_PLACE, preferring
 from parcelyard.sinks.tables import PartitionedTable, distinct_days
 from parcelyard.sources.folders import no_rows
 from parcelyard.streaming.jobs import ArrivalLog, StreamJob
@@ -43,10 +44,13 @@ def late_tracking(
     log = ArrivalLog(spark, f"{folder}/labels", tracking.conform_label_feed(label_rows).schema)
     table = PartitionedTable(spark, f"{folder}/tracked", tracked_schema(ALL_MERCHANTS), DAY)
 
+    @scratch_scope()
     def retrack(days: Sequence[date]) -> None:
         if days:
-            lines = warehouse.lines.where(on_days(days))
-            table.replace(tracking.tracked_orders(lines, log.read(days), rules, ALL_MERCHANTS))
+            lines, sheet_rows = (rows.where(on_days(days)) for rows in (warehouse.lines, warehouse.order_lines))
+            tracked = tracking.tracked_orders(lines, log.read(days), rules, ALL_MERCHANTS, sheet_rows)
+            with preferring(spark, JOINS_IN_PLACE):
+                table.replace(tracked, clustered=True)
 
     @scratch_scope()
     def on_batch(rows: DataFrame, arrival: int) -> None:
