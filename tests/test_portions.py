@@ -5,6 +5,7 @@ import pytest
 from parcelyard import schemas
 from parcelyard.operators.groups import ROWS_PER_TASK
 from parcelyard.operators.portions import left_join_by_batch
+from parcelyard.plans.tracking import track
 from parcelyard.session import JOINS_IN_PLACE
 from parcelyard.sinks.tables import PartitionedTable
 from parcelyard.streaming.jobs import arriving
@@ -46,3 +47,9 @@ def test_late_labels_and_their_lines_are_shuffled_once_each(spark, awkward_wareh
         streams.append(arriving(spark, str(tmp_path / name), schema))
     late_tracking(*streams, awkward_warehouse, str(tmp_path / "job")).catch_up()
     assert tracked_shuffles == [1, 2]
+
+
+def test_a_tracking_run_stores_its_rows_where_they_were_joined(awkward_warehouse, tmp_path, tracked_shuffles):
+    track(awkward_warehouse, str(tmp_path))
+    assert tracked_shuffles == [2]
+    assert {len(list(day.glob("*.parquet"))) for day in tmp_path.glob("batch_date=*")} == {1}
