@@ -45,8 +45,8 @@ def store_lines(
 ) -> Iterator[pa.RecordBatch]:
     """Write ``(path, line)`` rows that arrive grouped by path, and yield the paths.
 
-    A column ``header`` gives each file its own in place of the common one. A repeated task writes
-    the same bytes.
+    A row without a path continues the file before it. A column ``header`` gives each file its own in
+    place of the common one. A repeated task writes the same bytes.
     """
     filesystem, root = open_uri(root_uri)
     written = []
@@ -83,9 +83,12 @@ def describe_parquet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, pa.Buffer]]:
     """Each run of rows with one path, as the path, its own header if any, and the run's lines joined."""
+    file = None
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
         bounds = [0, *runs.run_ends.to_pylist()]
         texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), pa.scalar("", batch["line"].type))
         for path, start, text in zip(runs.values.to_pylist(), bounds, texts):
-            yield path, batch["header"][start].as_py() if "header" in batch.schema.names else "", text.as_buffer()
+            if path is not None:
+                file = path, batch["header"][start].as_py() if "header" in batch.schema.names else ""
+            yield *file, text.as_buffer()

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.filesystem import qualified
@@ -37,7 +37,7 @@ class Files:
 
     A ``header`` that is a column may differ from file to file. Large files read their rows several
     times, so ``costly`` rows are stored first. ``arranged`` rows already lie file by file, each in order
-    and within one task.
+    and within one task, and ``seq`` counts each file's rows from 1.
     """
 
     rows: DataFrame
@@ -125,15 +125,18 @@ class FileTree:
                 self._write_whole(replace(files, rows=rows), path)
 
     def _write_whole(self, files: Files, path: Column) -> None:
-        rows = files.rows
-        if not files.arranged:
-            rows = rows.repartition(*files.keys).withColumn("_hash", key_hash(files.keys))
-            rows = rows.sortWithinPartitions("_hash", *files.keys, *files.order)
-        columns = [path.alias("path"), _whole_line(files)]
+        """Names and headers are costly to spell, so only the first row of each file carries them."""
+        if files.arranged:
+            rows, first = files.rows, F.col("seq") == 1
+        else:
+            in_file = Window.partitionBy("_hash", *files.keys).orderBy(*files.order)
+            rows = files.rows.withColumn("_hash", key_hash(files.keys)).withColumn("_seq", F.row_number().over(in_file))
+            rows, first = rows.sortWithinPartitions("_hash", *files.keys, *files.order), F.col("_seq") == 1
+        columns = [F.when(first, path).alias("path"), _whole_line(files)]
         if isinstance(common_header := files.header, Column):
-            columns, common_header = [*columns, files.header.alias("header")], ""
+            columns, common_header = [*columns, F.when(first, files.header).alias("header")], ""
         task = partial(store_lines, self._root_uri, common_header.encode())
-        self._run(rows.withColumn("_stem", files.stem).select(columns).mapInArrow(task, "path string"))
+        self._run(rows.withColumn("_stem", F.when(first, files.stem)).select(columns).mapInArrow(task, "path string"))
 
     @scratch_scope()
     def _write_in_pieces(self, files: Files, path: Column, groups: OversizedGroups) -> None:

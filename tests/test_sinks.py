@@ -71,6 +71,16 @@ def test_a_lost_task_leaves_no_half_file_and_its_repeat_finishes_the_work(tmp_pa
     assert [path.read_text() for path in sorted(tmp_path.glob("[!.]*"))] == ["1\n", "2\n3\n"]
 
 
+def test_only_the_first_row_of_a_file_carries_its_name(spark, tmp_path, monkeypatch):
+    rows = frame(spark, "file string, n int", [("ab"[n % 2], n) for n in range(10)])
+    sent, map_in_arrow = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda lines, *task: sent.append(lines) or map_in_arrow(lines, *task))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        FileTree(spark, str(tmp_path)).write(csv_files(rows, ["file"], F.col("file"), ["n"], {"n": "n"}))
+    assert [path.read_text() for path in sorted(tmp_path.iterdir())] == ["n\n0\n2\n4\n6\n8\n", "n\n1\n3\n5\n7\n9\n"]
+    assert bag(sent[0].select("path")) == {("a.csv",): 1, ("b.csv",): 1, (None,): 8}
+
+
 def test_safe_names_are_distinct_visible_and_short(spark):
     reversible = ["a/b", "a%2Fb", "..", "_a", "a+b c", "x.part=1", "中\n文", "a\\*?{}"]
     texts = [*reversible, "", "长" * 300, "长" * 301]
