@@ -7,10 +7,11 @@ from parcelyard.functions.addresses import (
     has_no_leading_number,
     has_no_space_after_number,
 )
+from parcelyard.operators import validation
 from parcelyard.operators.cleaning import clean_orders
 from parcelyard.operators.validation import validation_report
 from parcelyard.profiles import SINGLE_MERCHANT
-from tests.support import TUESDAY, bag, frame, sheet_rows, values
+from tests.support import TUESDAY, bag, frame, sheet_rows, small_warehouse, values
 
 # Made-up addresses, most of them broken on purpose.
 ADDRESSES = {
@@ -73,3 +74,13 @@ def test_a_line_with_a_repeated_id_is_no_duplicate_recipient(spark):
     assert bag(validation_report(lines).select("row_id", "issue")) == bag(both + by_day)
     alone = validation_report(lines, SINGLE_MERCHANT)
     assert bag(alone.select("row_id", "issue")) == bag(both + by_sheet)
+
+
+def test_the_report_groups_only_the_recipients_that_repeat(spark, monkeypatch):
+    grouped, sharing = [], validation._sharing_recipient
+    monkeypatch.setattr(validation, "_sharing_recipient", lambda rows, by: grouped.append(rows) or sharing(rows, by))
+    twin = {"recipient": None, "address1": "1 Elm St"}
+    lines = small_warehouse(spark, order_lines=sheet_rows(spark, twin, {}, twin, {})).lines
+    findings = values(validation.validation_report(lines), "row_id", "issue")
+    assert findings == [(1, "duplicate_recipient"), (3, "duplicate_recipient")]
+    assert values(grouped[0], "row_id") == [1, 3]
